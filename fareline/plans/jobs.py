@@ -22,7 +22,9 @@ from fareline import session
 from fareline.operators import clustering, flatten, requests, revenue
 from fareline.plans import reports
 from fareline.sinks import files
+from fareline.functions.zones import centroid_array
 from fareline.sources import lake, topic
+from fareline.streaming import delivery, pricing, rollups, runner, tables
 
 
 def _table(tables_dir: str, name: str) -> str:
@@ -285,3 +287,127 @@ def revenue_by_learned_zone(spark: SparkSession, tables_dir: str, k: int = 8) ->
     zones = clustering.zone_table(model, features)
     zoned = clustering.assign_learned_zone(model, features, zones)
     return revenue.revenue_by_cluster_comfort(zoned)
+
+
+# --- streams ------------------------------------------------------------------
+# Each stream job runs the stream over the whole topic in its own folder
+# (checkpoint and sinks), then returns what the sinks hold, read back.
+# ``bounded`` jobs use an available-now trigger and stop by themselves;
+# the others run a continuous trigger until every record is processed.
+
+_JOB_INTERVAL = "2 seconds"
+
+
+def _pricing(spark: SparkSession, tables_dir: str, *, bounded: bool,
+             max_records_per_trigger: int | None = None,
+             max_files_per_trigger: int | None = None) -> DataFrame:
+    _start(spark)
+    base = session.run_dir(spark, "pricing")
+    sinks = pricing.PricingSinks(published=f"{base}/published",
+                                 quarantine=f"{base}/quarantine")
+    query = pricing.start_pricing(
+        spark, sinks, checkpoint=f"{base}/checkpoint",
+        source_path=_table(tables_dir, "ride_requests"), available_now=bounded,
+        interval=_JOB_INTERVAL, max_records_per_trigger=max_records_per_trigger,
+        max_files_per_trigger=max_files_per_trigger)
+    runner.run_until_idle(query, bounded=bounded)
+    return pricing.read_published(spark, sinks)
+
+
+def pricing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pricing stage as a continuous stream."""
+    return _pricing(spark, tables_dir, bounded=False)
+
+
+def pricing_available_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bounded pricing run over every request present at start."""
+    return _pricing(spark, tables_dir, bounded=True)
+
+
+def pricing_stream_rate_limited(spark: SparkSession, tables_dir: str,
+                                max_records: int = 1000) -> DataFrame:
+    """The pricing stream taking at most ``max_records`` messages per trigger
+    from Kafka (one file per trigger from a file topic)."""
+    return _pricing(spark, tables_dir, bounded=False,
+                    max_records_per_trigger=max_records, max_files_per_trigger=1)
+
+
+def _delivery(spark: SparkSession, tables_dir: str, *, bounded: bool) -> DataFrame:
+    _start(spark)
+    base = session.run_dir(spark, "delivery")
+    sinks = delivery.DeliverySinks(index=f"{base}/index", lake=f"{base}/lake",
+                                   quarantine=f"{base}/quarantine")
+    query = delivery.start_delivery(
+        spark, sinks, checkpoint=f"{base}/checkpoint",
+        source_path=_table(tables_dir, "priced_rides"), available_now=bounded,
+        interval=_JOB_INTERVAL)
+    runner.run_until_idle(query, bounded=bounded)
+    return delivery.read_lake(spark, sinks.lake).select(
+        "partition", "offset", *flatten.FLAT_RIDE_FIELDS)
+
+
+def delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivery stage as a continuous stream: index and lake."""
+    return _delivery(spark, tables_dir, bounded=False)
+
+
+def delivery_available_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bounded delivery run over every priced ride present at start."""
+    return _delivery(spark, tables_dir, bounded=True)
+
+
+def raw_priced_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every priced-topic message unchanged, by day."""
+    _start(spark)
+    base = session.run_dir(spark, "raw-archive")
+    query = tables.start_raw_archive(
+        spark, f"{base}/archive", checkpoint=f"{base}/checkpoint",
+        source_path=_table(tables_dir, "priced_rides"), available_now=True)
+    runner.run_until_idle(query, bounded=True)
+    return spark.read.parquet(f"{base}/archive").select("partition", "offset", "dt", "value")
+
+
+def warehouse_stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    base = session.run_dir(spark, "warehouse-stream")
+    query = tables.start_warehouse_append(
+        spark, f"{base}/warehouse", checkpoint=f"{base}/checkpoint",
+        source_path=_table(tables_dir, "priced_rides"), available_now=True)
+    runner.run_until_idle(query, bounded=True)
+    return spark.read.parquet(f"{base}/warehouse").select(
+        "partition", "offset", *flatten.FLAT_RIDE_FIELDS, "dt")
+
+
+def stream_assign_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    zones = centroid_array(spark.read.parquet(_table(tables_dir, "zone_centroids")))
+    base = session.run_dir(spark, "zone-scoring")
+    query = tables.start_zone_scoring(
+        spark, zones, f"{base}/scored", checkpoint=f"{base}/checkpoint",
+        source_path=_table(tables_dir, "priced_rides"), available_now=True)
+    runner.run_until_idle(query, bounded=True)
+    return spark.read.parquet(f"{base}/scored").select(
+        "partition", "offset", "confort", "travel_cost", "cluster_id")
+
+
+def revenue_by_comfort_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    base = session.run_dir(spark, "comfort-totals")
+    query = rollups.start_comfort_totals(
+        spark, f"{base}/totals", checkpoint=f"{base}/checkpoint",
+        source_path=_table(tables_dir, "priced_rides"), available_now=False,
+        interval=_JOB_INTERVAL)
+    runner.run_until_idle(query, bounded=False)
+    return rollups.read_comfort_totals(spark, f"{base}/totals")
+
+
+def revenue_by_cluster_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    zones = centroid_array(spark.read.parquet(_table(tables_dir, "zone_centroids")))
+    base = session.run_dir(spark, "hourly-stream")
+    query = rollups.start_hourly_totals(
+        spark, zones, f"{base}/hourly", checkpoint=f"{base}/checkpoint",
+        lake_path=_table(tables_dir, "ride_lake"), quarantine=f"{base}/quarantine",
+        available_now=True)
+    runner.run_until_idle(query, bounded=True)
+    return rollups.read_hourly_totals(spark, f"{base}/hourly")
