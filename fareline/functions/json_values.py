@@ -9,7 +9,7 @@ native column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON decoding options: strict JSON, except that NaN and +-Infinity are read
@@ -63,10 +63,15 @@ def as_text(value: Column) -> Column:
 
 
 def as_finite_number(value: Column) -> Column:
-    """A JSON number as DOUBLE; NULL for other kinds, NaN and +-Infinity."""
-    x = F.try_variant_get(value, "$", "double")
-    return F.when(is_number(value) & ~F.isnan(x)
-                  & (F.abs(x) != F.lit(float("inf"))), x)
+    """A JSON number as DOUBLE; NULL for other kinds, NaN and +-Infinity.
+
+    A finite number is the only VARIANT whose JSON text starts with ``-`` or
+    a digit (NaN and infinities are written as quoted text), and reading that
+    text as a double rounds the number exactly as a JSON decoder would.
+    """
+    text = F.to_json(value)
+    return F.when(F.substring(text, 1, 1).rlike("[-0-9]"),
+                  text.try_cast("double"))
 
 
 def is_text_or_null(value: Column) -> Column:
@@ -92,3 +97,16 @@ def looks_like_object(text: Column) -> Column:
     """
     t = trimmed(text)
     return t.startswith("{") & t.endswith("}")
+
+
+def with_fields_once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Add ``fields`` (expressions over an already decoded column), each
+    evaluated once per row.
+
+    They are produced by a one-element ``inline``.  Catalyst pushes filters
+    down through projections by copying the filtered expressions, which
+    would re-run the decoding for every condition; it does not copy
+    generator outputs, so filters on these fields stay cheap.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))
+    return df.select("*", F.inline(packed))

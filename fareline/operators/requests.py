@@ -69,29 +69,34 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     Keeps the message columns and adds ``status``, ``reason``, ``confort``,
     ``prix_base_per_km``, ``client_lat``, ``client_lon``, ``driver_lat``,
     ``driver_lon`` (NULL unless accepted) and ``_text`` (the payload text).
-    The payload is decoded once.
+    The payload is decoded once and each field is typed once.
     """
     text = message_text(F.col("value"))
     step = messages.select("*", text.alias("_text")).select(
         "*", F.from_json(F.col("_text"), REQUEST_SCHEMA, _DECODE_OPTIONS)
         .alias("_req"))
     r = F.col("_req")
-    confort_v = r[CLASS_KEY]
-    price = J.as_finite_number(r[PRICE_KEY])
-    c_lat = J.as_finite_number(J.field(r[CLIENT_KEY], LAT_KEY))
-    c_lon = J.as_finite_number(J.field(r[CLIENT_KEY], LON_KEY))
-    d_lat = J.as_finite_number(J.field(r[DRIVER_KEY], LAT_KEY))
-    d_lon = J.as_finite_number(J.field(r[DRIVER_KEY], LON_KEY))
     t = F.col("_text")
+    step = J.with_fields_once(step, {
+        "_bad": r.isNull() | r[_CORRUPT].isNotNull() | ~J.looks_like_object(t),
+        "_empty": J.is_empty_document(t),
+        "_has_class": r[CLASS_KEY].isNotNull() & J.is_text_or_null(r[CLASS_KEY]),
+        "_confort": J.as_text(r[CLASS_KEY]),
+        "_price": J.as_finite_number(r[PRICE_KEY]),
+        "_c_lat": J.as_finite_number(J.field(r[CLIENT_KEY], LAT_KEY)),
+        "_c_lon": J.as_finite_number(J.field(r[CLIENT_KEY], LON_KEY)),
+        "_d_lat": J.as_finite_number(J.field(r[DRIVER_KEY], LAT_KEY)),
+        "_d_lon": J.as_finite_number(J.field(r[DRIVER_KEY], LON_KEY)),
+    })
+    c = {n: F.col(f"_{n}") for n in ("c_lat", "c_lon", "d_lat", "d_lon")}
     outcome = (
         F.when(t.isNull(), _outcome(REJECTED, MALFORMED))
-        .when(J.is_empty_document(t), _outcome(SKIPPED, None))
-        .when(r.isNull() | r[_CORRUPT].isNotNull() | ~J.looks_like_object(t),
-              _outcome(REJECTED, MALFORMED))
-        .when(confort_v.isNull() | ~J.is_text_or_null(confort_v),
-              _outcome(REJECTED, MISSING_CONFORT))
-        .when(price.isNull(), _outcome(REJECTED, BAD_PRICE))
-        .when(c_lat.isNull() | c_lon.isNull() | d_lat.isNull() | d_lon.isNull(),
+        .when(F.col("_empty"), _outcome(SKIPPED, None))
+        .when(F.col("_bad"), _outcome(REJECTED, MALFORMED))
+        .when(~F.col("_has_class"), _outcome(REJECTED, MISSING_CONFORT))
+        .when(F.col("_price").isNull(), _outcome(REJECTED, BAD_PRICE))
+        .when(c["c_lat"].isNull() | c["c_lon"].isNull()
+              | c["d_lat"].isNull() | c["d_lon"].isNull(),
               _outcome(REJECTED, BAD_PARTY))
         .otherwise(_outcome(ACCEPTED, None)))
     step = step.select("*", outcome.alias("_outcome"))
@@ -100,12 +105,12 @@ def decode_requests(messages: DataFrame) -> DataFrame:
         *messages.columns, "_text",
         F.col("_outcome.s").alias("status"),
         F.col("_outcome.r").alias("reason"),
-        F.when(ok, J.as_text(confort_v)).alias("confort"),
-        F.when(ok, price).alias("prix_base_per_km"),
-        F.when(ok, c_lat).alias("client_lat"),
-        F.when(ok, c_lon).alias("client_lon"),
-        F.when(ok, d_lat).alias("driver_lat"),
-        F.when(ok, d_lon).alias("driver_lon"),
+        F.when(ok, F.col("_confort")).alias("confort"),
+        F.when(ok, F.col("_price")).alias("prix_base_per_km"),
+        F.when(ok, c["c_lat"]).alias("client_lat"),
+        F.when(ok, c["c_lon"]).alias("client_lon"),
+        F.when(ok, c["d_lat"]).alias("driver_lat"),
+        F.when(ok, c["d_lon"]).alias("driver_lon"),
     )
 
 

@@ -45,16 +45,20 @@ def _zoned_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    messages = topic.read_topic(spark, _table(tables_dir, "ride_requests"))
-    decoded = requests.decode_requests(messages)
-    # Copies of a message share topic, partition and offset and are equal,
-    # so one is kept after decoding; the shuffle carries decoded columns.
-    return decoded.dropDuplicates(topic.MESSAGE_ID)
+    """Decoded request messages, copies included.
+
+    Copies of a message share topic, partition and offset and are equal
+    rows, so each job removes them with ``distinct`` over the columns it
+    outputs (which include the message id): a hash aggregate that drops
+    copies before the shuffle and shuffles only those columns.
+    """
+    messages = topic.spread(topic.read_topic(spark, _table(tables_dir, "ride_requests")))
+    return requests.decode_requests(messages)
 
 
 def _decoded_priced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    messages = topic.read_topic(spark, _table(tables_dir, "priced_rides"))
-    return flatten.decode_priced(messages).dropDuplicates(topic.MESSAGE_ID)
+    messages = topic.spread(topic.read_topic(spark, _table(tables_dir, "priced_rides")))
+    return flatten.decode_priced(messages)
 
 
 # --- the JSON lake ----------------------------------------------------------
@@ -186,12 +190,13 @@ def warehouse_backfill_from_lake(spark: SparkSession, tables_dir: str) -> DataFr
 def classify_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return _decoded_requests(spark, tables_dir).select(
-        "partition", "offset", "status", "reason")
+        "topic", "partition", "offset", "status", "reason").distinct().drop("topic")
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return (_decoded_requests(spark, tables_dir)
+            .select("topic", "partition", "offset", "status", "reason").distinct()
             .groupBy("status", "reason")
             .agg(F.count(F.lit(1)).alias("messages")))
 
@@ -202,7 +207,8 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     rejected = _decoded_requests(spark, tables_dir).where(
         F.col("status") == requests.REJECTED).select(
-        "partition", "offset", "timestamp", "reason", "value")
+        "topic", "partition", "offset", "timestamp", "reason", "value"
+    ).distinct().drop("topic")
     out = session.run_dir(spark, "request-quarantine")
     rejected.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
@@ -212,7 +218,8 @@ def price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     accepted = _decoded_requests(spark, tables_dir).where(
         F.col("status") == requests.ACCEPTED)
-    return requests.price(accepted).select(*requests.PRICED_COLUMNS)
+    return requests.price(accepted).select(
+        "topic", *requests.PRICED_COLUMNS).distinct().drop("topic")
 
 
 def request_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,9 +229,10 @@ def request_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = _decoded_requests(spark, tables_dir).where(
         F.col("status") == requests.ACCEPTED)
     priced = requests.price(accepted)
-    flat = flatten.flat_rides(flatten.decode_priced(
-        priced.select("topic", "partition", "offset",
-                      F.encode(requests.priced_message(priced), "UTF-8").alias("value"))))
+    messages = priced.select(
+        "topic", "partition", "offset",
+        F.encode(requests.priced_message(priced), "UTF-8").alias("value")).distinct()
+    flat = flatten.flat_rides(flatten.decode_priced(messages))
     out = session.run_dir(spark, "request-lake")
     files.write_lake_json(flat, out, extra_columns=["topic", "partition", "offset"])
     return files.read_lake_json(spark, out, extra_columns=[
@@ -241,16 +249,17 @@ def delivery_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = _decoded_priced(spark, tables_dir)
     files.write_quarantine(
         decoded.where(F.col("action") == flatten.QUARANTINE).select(
-            "topic", "partition", "offset", "timestamp", "value"),
+            "topic", "partition", "offset", "timestamp", "value").distinct(),
         session.run_dir(spark, "priced-quarantine"))
-    return flatten.flat_rides(decoded).drop("topic")
+    return flatten.flat_rides(decoded).distinct().drop("topic")
 
 
 def search_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search-index documents of every deliverable priced ride, written in
     bulk under their ids; returns the documents."""
     _start(spark)
-    docs = flatten.index_documents(flatten.flat_rides(_decoded_priced(spark, tables_dir)))
+    docs = flatten.index_documents(
+        flatten.flat_rides(_decoded_priced(spark, tables_dir)).distinct())
     out = session.run_dir(spark, "search-index")
     files.write_index_bulk(docs, out)
     return files.read_index_bulk(spark, out)

@@ -8,6 +8,8 @@ instead of adding to it.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +21,16 @@ from fareline.schemas import (FLAT_RIDE_FIELDS, HOURLY_REVENUE_SCHEMA,
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
+def balanced(rows: DataFrame, *partition_columns: str) -> DataFrame:
+    """Ask adaptive execution for output tasks of an even size per partition
+    value: a busy day is split over several files, quiet days are packed
+    together, instead of every task writing a small file into every folder."""
+    return rows.hint("rebalance", *partition_columns)
+
+
 def write_quarantine(rows: DataFrame, path: str, batch_id: int | None = None) -> None:
     """Write set-aside rows unchanged (plus their reason, if any)."""
+    rows = balanced(rows)
     if batch_id is None:
         rows.write.mode("append").parquet(path)
     else:
@@ -53,7 +63,7 @@ def write_lake_json(rides: DataFrame, path: str, *,
     """Write flat rides as JSON lines partitioned by ``dt`` with nulls
     written out.  With ``batch_id``, the rows go under
     ``dt=<day>/batch_id=<n>`` and a rerun of the batch replaces them."""
-    rows = lake_json_rows(rides, extra_columns)
+    rows = balanced(lake_json_rows(rides, extra_columns), "dt")
     writer_opts = {"ignoreNullFields": "false"}
     if batch_id is None:
         rows.write.mode("append").options(**writer_opts).partitionBy("dt").json(path)
@@ -88,7 +98,7 @@ def append_warehouse(rides: DataFrame, path: str, table: str | None = None) -> N
     folder, or a catalog table when ``table`` is given."""
     rows = rides if "dt" in rides.columns else rides.withColumn(
         "dt", F.to_date("agent_timestamp"))
-    writer = rows.write.mode("append").partitionBy("dt")
+    writer = balanced(rows, "dt").write.mode("append").partitionBy("dt")
     if table:
         writer.option("path", path).saveAsTable(table)
     else:
@@ -102,8 +112,8 @@ def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
 def write_hourly_table(hourly: DataFrame, path: str) -> None:
     """Write the hourly revenue table partitioned by ``dt`` (the window's UTC
     day), so reports on one day read one folder."""
-    (hourly.select("window_start", "confort", "cluster_id", "revenue_eur",
-                   F.to_date("window_start").alias("dt"))
+    (balanced(hourly.select("window_start", "confort", "cluster_id", "revenue_eur",
+                            F.to_date("window_start").alias("dt")), "dt")
      .write.mode("overwrite").partitionBy("dt").parquet(path))
 
 
@@ -126,13 +136,25 @@ INDEX_MAPPING = {
 }
 
 
-def write_index_bulk(docs: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Store search-index documents under their ids in a folder per index.
+def ensure_index(spark: SparkSession, path: str, index_name: str = SEARCH_INDEX) -> None:
+    """Create the index if it is missing: its mapping (times as dates,
+    locations as geo points) is written once under ``_mapping``; an existing
+    mapping is left as it is."""
+    mapping = spark.createDataFrame([(json.dumps(INDEX_MAPPING),)], "value string")
+    mapping.coalesce(1).write.mode("ignore").text(f"{path}/_mapping/{index_name}")
+
+
+def write_index_bulk(docs: DataFrame, path: str, batch_id: int | None = None,
+                     index_name: str = SEARCH_INDEX) -> None:
+    """Store search-index documents under their ids in a folder per index,
+    creating the index first if it is missing.
 
     Each line holds ``doc_id``, ``index_name`` and ``document`` (the JSON
-    text).  With ``batch_id`` a rerun of a batch replaces its own files.
-    See ``search_index.post_bulk`` for writing to a live index.
+    text).  With ``batch_id`` a rerun of a batch replaces its own files;
+    readers keep one document per id, so re-sent documents replace.
     """
+    ensure_index(docs.sparkSession, path, index_name)
+    docs = balanced(docs)
     if batch_id is None:
         docs.write.mode("append").partitionBy("index_name").json(path)
     else:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from fareline.functions import json_values as J
 from fareline.functions.timefmt import parse_utc_text
 from fareline.schemas import FLAT_RIDE_FIELDS
+from fareline.sources.topic import spread
 
 _CORRUPT = "_corrupt_record"
 
@@ -60,20 +61,19 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     is_ride = (d.isNotNull() & d[_CORRUPT].isNull()
                & J.looks_like_object(F.col("body")))
     ts = parse_utc_text(J.as_text(d["agent_timestamp"]))
-    return parsed.select(
-        *[c for c in lines.columns],
-        is_ride.alias("is_ride"),
-        J.as_text(d["confort"]).alias("confort"),
-        J.as_finite_number(d["prix_base_per_km"]).alias("prix_base_per_km"),
-        J.as_text(d["client_nom"]).alias("client_nom"),
-        J.as_text(d["driver_nom"]).alias("driver_nom"),
-        J.as_finite_number(d["distance_km"]).alias("distance_km"),
-        J.as_finite_number(d["travel_cost"]).alias("travel_cost"),
-        ts.alias("agent_timestamp"),
-        _location(d["client_location"]).alias("client_location"),
-        _location(d["driver_location"]).alias("driver_location"),
-        F.to_date(ts).alias("dt"),
-    )
+    typed = J.with_fields_once(parsed, {
+        "is_ride": is_ride,
+        "confort": J.as_text(d["confort"]),
+        "prix_base_per_km": J.as_finite_number(d["prix_base_per_km"]),
+        "client_nom": J.as_text(d["client_nom"]),
+        "driver_nom": J.as_text(d["driver_nom"]),
+        "distance_km": J.as_finite_number(d["distance_km"]),
+        "travel_cost": J.as_finite_number(d["travel_cost"]),
+        "agent_timestamp": ts,
+        "client_location": _location(d["client_location"]),
+        "driver_location": _location(d["driver_location"]),
+    })
+    return typed.drop("_doc").withColumn("dt", F.to_date("agent_timestamp"))
 
 
 LAKE_COLUMNS = ["object_name"] + FLAT_RIDE_FIELDS + ["dt"]
@@ -82,18 +82,22 @@ LAKE_COLUMNS = ["object_name"] + FLAT_RIDE_FIELDS + ["dt"]
 def lake_rides(lines: DataFrame, *, distinct_lines: bool = True) -> DataFrame:
     """Lake rides: one row per readable line.
 
-    Lines repeated with equal ``object_name`` and ``body`` count once.  The
-    repeat check runs after decoding on (object_name, SHA-256 of the body),
-    so the shuffle carries the decoded columns instead of the raw text.
-    A line that re-stores an older ride under a new time is its own row.
+    Lines repeated with equal ``object_name`` and ``body`` count once.
+    Decoded columns are functions of the line, so the repeat check is a
+    ``distinct`` over (object_name, SHA-256 of the body, decoded columns): a
+    hash aggregate that drops repeats before the shuffle and carries decoded
+    values instead of the raw text.  A line that re-stores an older ride
+    under a new time is its own row.  ``distinct_lines=False`` skips the
+    check for results that repeats cannot change (such as the newest time).
     """
+    lines = spread(lines)
+    if not distinct_lines:
+        return decode_lines(lines).where("is_ride").select(*LAKE_COLUMNS)
     decoded = decode_lines(
         lines.select("object_name", "body",
                      F.unhex(F.sha2(F.col("body"), 256)).alias("_body_sha")))
-    rides = decoded.where("is_ride")
-    if distinct_lines:
-        rides = rides.dropDuplicates(["object_name", "_body_sha"])
-    return rides.select(*LAKE_COLUMNS)
+    return (decoded.where("is_ride").select("_body_sha", *LAKE_COLUMNS)
+            .distinct().drop("_body_sha"))
 
 
 def lake_quarantine(lines: DataFrame) -> DataFrame:
@@ -102,4 +106,4 @@ def lake_quarantine(lines: DataFrame) -> DataFrame:
     decoded = decode_lines(lines)
     return (decoded.where(~F.col("is_ride"))
             .select("object_name", "body", F.lit("not_json_object").alias("reason"))
-            .dropDuplicates(["object_name", "body"]))
+            .distinct())

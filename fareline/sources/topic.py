@@ -59,6 +59,20 @@ def stream_topic(spark: SparkSession, path: str | None = None, *,
     return reader.parquet(_file_stream_path(path))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the session has cores over all
+    cores before expensive per-row decoding.
+
+    Large inputs already have many splits and are left as they are; a small
+    table stored as one Parquet row group would otherwise be decoded by a
+    single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message: records repeated with the same topic, partition
     and offset are copies of one message and count once."""
