@@ -131,10 +131,10 @@ def latest_day_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship report: the stored hourly revenue on the newest ride's day."""
     _start(spark)
     lines = lake.read_lake_lines(spark, _table(tables_dir, "ride_lake"))
-    # The newest time does not depend on repeated lines: no dedup shuffle.
-    rides = lake.lake_rides(lines, distinct_lines=False)
+    # The newest time does not depend on repeated lines: no dedup shuffle,
+    # and only the time is decoded.
     hourly = spark.read.parquet(_table(tables_dir, "hourly_revenue"))
-    return reports.latest_day_revenue(rides, hourly)
+    return reports.latest_day_revenue(lake.ride_times(lines), hourly)
 
 
 def latest_day_revenue_from_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,8 +148,7 @@ def latest_day_revenue_from_lake(spark: SparkSession, tables_dir: str) -> DataFr
     out = session.run_dir(spark, "hourly-revenue")
     files.write_hourly_table(hourly, out)
     stored = files.read_hourly_table(spark, out)
-    return reports.latest_day_revenue(
-        lake.lake_rides(lines, distinct_lines=False), stored)
+    return reports.latest_day_revenue(lake.ride_times(lines), stored)
 
 
 def hourly_revenue_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

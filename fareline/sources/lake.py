@@ -107,3 +107,22 @@ def lake_quarantine(lines: DataFrame) -> DataFrame:
     return (decoded.where(~F.col("is_ride"))
             .select("object_name", "body", F.lit("not_json_object").alias("reason"))
             .distinct())
+
+
+_TIME_SCHEMA = T.StructType([
+    T.StructField("agent_timestamp", T.VariantType()),
+    T.StructField(_CORRUPT, T.StringType()),
+])
+
+
+def ride_times(lines: DataFrame) -> DataFrame:
+    """``agent_timestamp`` of every readable lake line, decoding only that
+    key (for the newest time, which repeated lines cannot change)."""
+    doc = F.from_json(F.col("body"), _TIME_SCHEMA, _DECODE_OPTIONS)
+    parsed = spread(lines).select("body", doc.alias("_doc"))
+    d = F.col("_doc")
+    typed = J.with_fields_once(parsed, {
+        "is_ride": d.isNotNull() & d[_CORRUPT].isNull() & J.looks_like_object(F.col("body")),
+        "agent_timestamp": parse_utc_text(J.as_text(d["agent_timestamp"])),
+    })
+    return typed.where("is_ride").select("agent_timestamp")
