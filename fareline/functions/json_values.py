@@ -31,8 +31,6 @@ _EMPTY_DOCUMENT = (
     r"|-?0(\.0+)?([eE][+-]?[0-9]+)?)$"
 )
 
-_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
 
 def path(*keys: str) -> str:
     """A VARIANT path for nested object keys, e.g. ``$["a-b"]["c"]``."""
@@ -51,11 +49,6 @@ def kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_number(value: Column) -> Column:
-    k = kind(value)
-    return k.isin(*_INTEGER_KINDS) | k.startswith("DECIMAL")
-
-
 def as_text(value: Column) -> Column:
     """The text of a JSON string; NULL for any other kind or a missing value."""
     return F.when(kind(value) == "STRING",

@@ -71,9 +71,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message: records repeated with the same topic, partition
-    and offset are copies of one message and count once."""
-    return messages.dropDuplicates(MESSAGE_ID)
