@@ -24,13 +24,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fareline.functions import fares
 from fareline.functions import json_values as J
 from fareline.functions.geo import haversine_km
-from fareline.schemas import (CLASS_KEY, CLIENT_KEY, COST_KEY, DISTANCE_KEY,
-                              DRIVER_KEY, LAT_KEY, LON_KEY, PRICE_KEY)
+from fareline.schemas import (CLASS_KEY, CLIENT_KEY, CLIENT_NAME_KEY, COST_KEY,
+                              DISTANCE_KEY, DRIVER_KEY, DRIVER_NAME_KEY, LAT_KEY,
+                              LON_KEY, PRICE_KEY)
 
 ACCEPTED, SKIPPED, REJECTED = "accepted", "skipped", "rejected"
 MALFORMED = "malformed"
@@ -38,19 +38,6 @@ MISSING_CONFORT = "missing_confort"
 BAD_PRICE = "bad_price"
 BAD_PARTY = "bad_party"
 
-_CORRUPT = "_corrupt_record"
-
-# Declared schema of a request: the keys pricing reads, each a VARIANT so
-# that its JSON type can be checked.  Other keys are skipped by the decoder.
-REQUEST_SCHEMA = T.StructType([
-    T.StructField(CLASS_KEY, T.VariantType()),
-    T.StructField(PRICE_KEY, T.VariantType()),
-    T.StructField(CLIENT_KEY, T.VariantType()),
-    T.StructField(DRIVER_KEY, T.VariantType()),
-    T.StructField(_CORRUPT, T.StringType()),
-])
-
-_DECODE_OPTIONS = dict(J.JSON_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
 
 
 def message_text(value: Column) -> Column:
@@ -68,25 +55,28 @@ def decode_requests(messages: DataFrame) -> DataFrame:
 
     Keeps the message columns and adds ``status``, ``reason``, ``confort``,
     ``prix_base_per_km``, ``client_lat``, ``client_lon``, ``driver_lat``,
-    ``driver_lon`` (NULL unless accepted) and ``_text`` (the payload text).
-    The payload is decoded once and each field is typed once.
+    ``driver_lon``, ``client_nom``, ``driver_nom`` (NULL unless accepted) and
+    ``_doc``, the decoded document (a VARIANT), which ``priced_message``
+    reuses.  Each payload is decoded once and each field typed once.
     """
     text = message_text(F.col("value"))
     step = messages.select("*", text.alias("_text")).select(
-        "*", F.from_json(F.col("_text"), REQUEST_SCHEMA, _DECODE_OPTIONS)
-        .alias("_req"))
-    r = F.col("_req")
+        "*", F.from_json(F.col("_text"), "variant", J.JSON_OPTIONS).alias("_doc"))
+    d = F.col("_doc")
     t = F.col("_text")
+    confort = J.field(d, CLASS_KEY)
     step = J.with_fields_once(step, {
-        "_bad": r.isNull() | r[_CORRUPT].isNotNull() | ~J.looks_like_object(t),
+        "_bad": d.isNull() | ~J.looks_like_object(t),
         "_empty": J.is_empty_document(t),
-        "_has_class": r[CLASS_KEY].isNotNull() & J.is_text_or_null(r[CLASS_KEY]),
-        "_confort": J.as_text(r[CLASS_KEY]),
-        "_price": J.as_finite_number(r[PRICE_KEY]),
-        "_c_lat": J.as_finite_number(J.field(r[CLIENT_KEY], LAT_KEY)),
-        "_c_lon": J.as_finite_number(J.field(r[CLIENT_KEY], LON_KEY)),
-        "_d_lat": J.as_finite_number(J.field(r[DRIVER_KEY], LAT_KEY)),
-        "_d_lon": J.as_finite_number(J.field(r[DRIVER_KEY], LON_KEY)),
+        "_has_class": confort.isNotNull() & J.is_text_or_null(confort),
+        "_confort": J.as_text(confort),
+        "_price": J.as_finite_number(J.field(d, PRICE_KEY)),
+        "_c_lat": J.as_finite_number(J.field(d, CLIENT_KEY, LAT_KEY)),
+        "_c_lon": J.as_finite_number(J.field(d, CLIENT_KEY, LON_KEY)),
+        "_d_lat": J.as_finite_number(J.field(d, DRIVER_KEY, LAT_KEY)),
+        "_d_lon": J.as_finite_number(J.field(d, DRIVER_KEY, LON_KEY)),
+        "_c_nom": J.as_text(J.field(d, CLIENT_KEY, CLIENT_NAME_KEY)),
+        "_d_nom": J.as_text(J.field(d, DRIVER_KEY, DRIVER_NAME_KEY)),
     })
     c = {n: F.col(f"_{n}") for n in ("c_lat", "c_lon", "d_lat", "d_lon")}
     outcome = (
@@ -102,7 +92,7 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     step = step.select("*", outcome.alias("_outcome"))
     ok = F.col("_outcome.s") == ACCEPTED
     return step.select(
-        *messages.columns, "_text",
+        *messages.columns, "_doc",
         F.col("_outcome.s").alias("status"),
         F.col("_outcome.r").alias("reason"),
         F.when(ok, F.col("_confort")).alias("confort"),
@@ -111,6 +101,8 @@ def decode_requests(messages: DataFrame) -> DataFrame:
         F.when(ok, c["c_lon"]).alias("client_lon"),
         F.when(ok, c["d_lat"]).alias("driver_lat"),
         F.when(ok, c["d_lon"]).alias("driver_lon"),
+        F.when(ok, F.col("_c_nom")).alias("client_nom"),
+        F.when(ok, F.col("_d_nom")).alias("driver_nom"),
     )
 
 
@@ -132,12 +124,25 @@ def price(accepted: DataFrame, tariff: dict[str, float] | None = None) -> DataFr
         fares.round_cents(cost).alias(COST_KEY))
 
 
+def flat_priced(priced: DataFrame, ingest_time: Column | None = None) -> DataFrame:
+    """Accepted, priced requests as flat rides keyed by their message
+    position, without writing and decoding the priced message again."""
+    ts = F.current_timestamp() if ingest_time is None else ingest_time
+    return priced.select(
+        "topic", "partition", "offset", "confort", "prix_base_per_km",
+        "client_nom", "driver_nom", DISTANCE_KEY, COST_KEY,
+        ts.alias("agent_timestamp"),
+        F.struct(F.col("client_lat").alias("lat"), F.col("client_lon").alias("lon"))
+        .alias("client_location"),
+        F.struct(F.col("driver_lat").alias("lat"), F.col("driver_lon").alias("lon"))
+        .alias("driver_location"))
+
+
 def priced_message(priced: DataFrame) -> Column:
     """JSON text of the priced request: every key of the request, unknown
     ones included, with ``distance_km`` and ``travel_cost`` set to the row's
     values (earlier values of those keys are replaced)."""
-    whole = F.from_json(F.col("_text"), "variant", J.JSON_OPTIONS)
-    obj = F.try_variant_get(whole, "$", "map<string,variant>")
+    obj = F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")
     kept = F.map_filter(obj, lambda k, v: ~k.isin(DISTANCE_KEY, COST_KEY))
     added = F.create_map(
         F.lit(DISTANCE_KEY), F.col(DISTANCE_KEY).cast("variant"),

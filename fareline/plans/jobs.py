@@ -227,11 +227,7 @@ def request_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     accepted = _decoded_requests(spark, tables_dir).where(
         F.col("status") == requests.ACCEPTED)
-    priced = requests.price(accepted)
-    messages = priced.select(
-        "topic", "partition", "offset",
-        F.encode(requests.priced_message(priced), "UTF-8").alias("value")).distinct()
-    flat = flatten.flat_rides(flatten.decode_priced(messages))
+    flat = requests.flat_priced(requests.price(accepted)).distinct()
     out = session.run_dir(spark, "request-lake")
     files.write_lake_json(flat, out, extra_columns=["topic", "partition", "offset"])
     return files.read_lake_json(spark, out, extra_columns=[
