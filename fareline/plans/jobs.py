@@ -158,6 +158,9 @@ def hourly_revenue_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     hourly = spark.read.parquet(_table(tables_dir, "hourly_revenue"))
     out = session.run_dir(spark, "hourly-revenue")
     files.write_hourly_table(revenue.merge_hourly(hourly), out)
+    # The stored table now holds one row per key; merging it again in place
+    # leaves it as it is.
+    files.replace_hourly_table(spark, out)
     return files.read_hourly_table(spark, out)
 
 
@@ -262,6 +265,14 @@ def search_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- zone models ------------------------------------------------------------
 
+def _checkpointed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone features written once to the shared checkpoint folder: fitting,
+    scoring and reporting then read them instead of decoding the lake again,
+    and a lost executor does not send the work back to the lake."""
+    session.shared_dir(spark)
+    return clustering.ride_features(_lake_rides(spark, tables_dir)).checkpoint(eager=True)
+
+
 def ride_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return clustering.ride_features(_lake_rides(spark, tables_dir)).select(
@@ -272,7 +283,7 @@ def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """Train the zone model, save it with its scaling, and report one row
     per zone."""
     _start(spark)
-    features = clustering.ride_features(_lake_rides(spark, tables_dir))
+    features = _checkpointed_features(spark, tables_dir)
     model_dir = session.run_dir(spark, "zone-model")
     model = clustering.fit_zones(features, k=k, model_path=model_dir)
     return clustering.zone_table(model, features).drop("_zone")
@@ -280,13 +291,13 @@ def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
 
 def kmeans_cost_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
-    features = clustering.ride_features(_lake_rides(spark, tables_dir))
+    features = _checkpointed_features(spark, tables_dir)
     return clustering.cost_by_k(features, list(range(2, 13)))
 
 
 def revenue_by_learned_zone(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     _start(spark)
-    features = clustering.ride_features(_lake_rides(spark, tables_dir))
+    features = _checkpointed_features(spark, tables_dir)
     model = clustering.fit_zones(features, k=k)
     zones = clustering.zone_table(model, features)
     zoned = clustering.assign_learned_zone(model, features, zones)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.functions.timefmt import iso_utc_text, parse_utc_text
+from fareline.operators.revenue import merge_hourly
 from fareline.schemas import (FLAT_RIDE_FIELDS, HOURLY_REVENUE_SCHEMA,
                               LOCATION_TYPE, SEARCH_INDEX)
 
@@ -117,6 +118,14 @@ def write_hourly_table(hourly: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("dt").parquet(path))
 
 
+def replace_hourly_table(spark: SparkSession, path: str) -> None:
+    """Replace a stored hourly table (partitioned by ``dt``) with its merged
+    rows, one per hour, class and zone.  The merged rows are checkpointed to
+    the shared folder first, since the table is also the input."""
+    merged = merge_hourly(read_hourly_table(spark, path)).checkpoint(eager=True)
+    write_hourly_table(merged, path)
+
+
 def read_hourly_table(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(list(HOURLY_REVENUE_SCHEMA.fields)
                           + [T.StructField("dt", T.DateType())])

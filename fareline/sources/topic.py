@@ -31,7 +31,8 @@ def read_topic(spark: SparkSession, path: str | None = None, *,
     Saves no position, so every call replays the topic from its start.
     """
     if kafka_options:
-        opts = {"startingOffsets": "earliest", "endingOffsets": "latest"}
+        opts = {"startingOffsets": "earliest", "endingOffsets": "latest",
+                "minPartitions": str(spark.sparkContext.defaultParallelism)}
         opts.update(kafka_options)
         return spark.read.format("kafka").options(**opts).load()
     return spark.read.schema(TOPIC_SCHEMA).parquet(path)
@@ -48,7 +49,10 @@ def stream_topic(spark: SparkSession, path: str | None = None, *,
     file topics are paced by ``max_files_per_trigger``.
     """
     if kafka_options:
-        opts = {"startingOffsets": "earliest", "failOnDataLoss": "true"}
+        # minPartitions splits large offset ranges so a topic with fewer
+        # partitions than cores is still decoded by every core, no shuffle.
+        opts = {"startingOffsets": "earliest", "failOnDataLoss": "true",
+                "minPartitions": str(spark.sparkContext.defaultParallelism)}
         if max_records_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_records_per_trigger)
         opts.update(kafka_options)
