@@ -112,3 +112,45 @@ def test_comfort_totals_stream_equals_batch_rollup(spark, odd):
         F.sum(F.col("travel_cost").cast("decimal(38,9)")).cast("double").alias("revenue_eur"),
     ).collect()}
     assert got == want
+
+
+def test_bounded_runs_follow_a_growing_topic(spark, odd, scratch):
+    src = spark.read.parquet(f"{odd}/ride_requests.parquet")
+    cut = src.selectExpr("percentile_approx(offset, 0.5)").first()[0]
+    topic_dir = f"{scratch}/topic"
+    src.where(f"offset <= {cut}").write.parquet(f"{topic_dir}/part=a")
+    sinks = pricing.PricingSinks(published=f"{scratch}/pub", quarantine=f"{scratch}/q")
+
+    def run():
+        q = pricing.start_pricing(spark, sinks, checkpoint=f"{scratch}/ck",
+                                  source_path=topic_dir, available_now=True)
+        runner.run_until_idle(q, bounded=True)
+        return {(r.partition, r.offset) for r in pricing.read_published(spark, sinks).collect()}
+
+    first = run()
+    src.where(f"offset > {cut}").write.parquet(f"{topic_dir}/part=b")
+    both = run()
+    rows = pricing.read_published(spark, sinks).collect()
+    assert len(rows) == len(both)
+    assert first < both
+    assert both == {(r.partition, r.offset) for r in jobs.price_requests(spark, odd).collect()}
+
+
+def test_stream_zone_scoring_equals_batch(spark, odd):
+    got = {(r.partition, r.offset): r.cluster_id
+           for r in jobs.stream_assign_cluster(spark, odd).collect()}
+    replay = jobs.delivery_replay(spark, odd)
+    zones = centroid_array(spark.read.parquet(f"{odd}/zone_centroids.parquet"))
+    from fareline.functions.zones import nearest_zone
+    want = {(r.partition, r.offset): r.cluster_id for r in replay.select(
+        "partition", "offset",
+        nearest_zone(F.col("client_location.lat"), F.col("client_location.lon"), zones)
+        .alias("cluster_id")).collect()}
+    assert got == want
+
+
+def test_quarantine_keeps_values_unchanged(spark, odd):
+    got = jobs.quarantine_rejects(spark, odd)
+    src = spark.read.parquet(f"{odd}/ride_requests.parquet").select("partition", "offset", "value")
+    assert got.count() > 0
+    assert got.select("partition", "offset", "value").exceptAll(src.distinct()).count() == 0
