@@ -148,7 +148,10 @@ def latest_day_revenue_from_lake(spark: SparkSession, tables_dir: str) -> DataFr
     out = session.run_dir(spark, "hourly-revenue")
     files.write_hourly_table(hourly, out)
     stored = files.read_hourly_table(spark, out)
-    return reports.latest_day_revenue(lake.ride_times(lines), stored)
+    # Every ride with a time is in the table, in an hour of its own UTC day,
+    # so the newest hour falls on the newest ride's day: no second lake scan.
+    newest = stored.select(F.col("window_start").alias("agent_timestamp"))
+    return reports.latest_day_revenue(newest, stored)
 
 
 def hourly_revenue_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

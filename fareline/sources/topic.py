@@ -15,7 +15,7 @@ from fareline.schemas import TOPIC_SCHEMA
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
-def _file_stream_path(path: str) -> str:
+def file_stream_path(path: str) -> str:
     """File streams need a directory or a glob; a single file is turned into
     a glob that matches only itself."""
     local = path[len("file:"):] if path.startswith("file:") else path
@@ -60,7 +60,7 @@ def stream_topic(spark: SparkSession, path: str | None = None, *,
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_file_stream_path(path))
+    return reader.parquet(file_stream_path(path))
 
 
 def spread(df: DataFrame) -> DataFrame:
