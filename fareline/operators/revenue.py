@@ -66,6 +66,31 @@ def hourly_revenue(zoned: DataFrame) -> DataFrame:
         money_sum(F.col("travel_cost")).alias("revenue_eur"))
 
 
+def revenue_by_hour_of_day(rides: DataFrame) -> DataFrame:
+    """Demand profile: rides and revenue per UTC hour of the day (0-23) and
+    class, over every ride with a time, for dispatch planning."""
+    timed = rides.where(F.col("agent_timestamp").isNotNull()).withColumn(
+        "hour", F.hour("agent_timestamp"))
+    return _totals(timed, ["hour", "confort"]).select("hour", "confort", "rides", "revenue_eur")
+
+
+def top_clients(rides: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` client accounts with the highest revenue (rank 1 first; ties
+    to the smaller name, accounts without revenue last; rides without a
+    client name are left out).
+
+    One account can make a large share of all rides; the partial aggregate
+    before the shuffle reduces it to one row per task, and only the per-client
+    totals are ordered.
+    """
+    totals = _totals(rides.where(F.col("client_nom").isNotNull()), ["client_nom"])
+    order = [F.col("revenue_eur").desc_nulls_last(), F.col("client_nom").asc()]
+    ranked = totals.orderBy(*order).limit(k)
+    return ranked.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "client_nom", "revenue_eur", "rides")
+
+
 def merge_hourly(hourly: DataFrame) -> DataFrame:
     """Merge partial rows of a stored hourly table: one row per hour, class
     and zone, adding up all rows of a key (repeats included, since each row

@@ -107,6 +107,16 @@ def top_revenue_zones(spark: SparkSession, tables_dir: str, k: int = 3) -> DataF
         revenue.revenue_by_cluster(_zoned_lake(spark, tables_dir)), k)
 
 
+def revenue_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    return revenue.revenue_by_hour_of_day(_lake_rides(spark, tables_dir))
+
+
+def top_clients_by_revenue(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    _start(spark)
+    return revenue.top_clients(_lake_rides(spark, tables_dir), k)
+
+
 def client_location_grid(spark: SparkSession, tables_dir: str, zoom: int = 12) -> DataFrame:
     _start(spark)
     return revenue.location_grid(_lake_rides(spark, tables_dir), "client", zoom)
