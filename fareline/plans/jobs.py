@@ -297,9 +297,10 @@ def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     per zone."""
     _start(spark)
     features = _checkpointed_features(spark, tables_dir)
-    model_dir = session.run_dir(spark, "zone-model")
-    model = clustering.fit_zones(features, k=k, model_path=model_dir)
-    return clustering.zone_table(model, features).drop("_zone")
+    model = clustering.fit_zones(features, k=k)
+    zones = clustering.save_zone_model(model, clustering.zone_table(model, features),
+                                       session.run_dir(spark, "zone-model"))
+    return zones.drop("_zone")
 
 
 def kmeans_cost_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,6 +419,23 @@ def stream_assign_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", "confort", "travel_cost", "cluster_id")
 
 
+def stream_assign_learned_zone(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Train and save the zone model on the lake, then score the delivery
+    stream with the saved model."""
+    _start(spark)
+    features = _checkpointed_features(spark, tables_dir)
+    model = clustering.fit_zones(features, k=k)
+    model_dir = session.run_dir(spark, "zone-model")
+    clustering.save_zone_model(model, clustering.zone_table(model, features), model_dir)
+    base = session.run_dir(spark, "learned-zone-scoring")
+    query = tables.start_learned_zone_scoring(
+        spark, model_dir, f"{base}/scored", checkpoint=f"{base}/checkpoint",
+        source_path=_table(tables_dir, "priced_rides"), available_now=True)
+    runner.run_until_idle(query, bounded=True)
+    return spark.read.parquet(f"{base}/scored").select(
+        "partition", "offset", "confort", "travel_cost", "cluster_id")
+
+
 def revenue_by_comfort_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     base = session.run_dir(spark, "comfort-totals")

@@ -154,3 +154,25 @@ def test_quarantine_keeps_values_unchanged(spark, odd):
     src = spark.read.parquet(f"{odd}/ride_requests.parquet").select("partition", "offset", "value")
     assert got.count() > 0
     assert got.select("partition", "offset", "value").exceptAll(src.distinct()).count() == 0
+
+
+def test_learned_zone_stream_uses_the_saved_model(spark, odd, scratch):
+    from fareline.operators import clustering
+    from fareline.sources import lake
+    rides = lake.lake_rides(lake.read_lake_lines(spark, f"{odd}/ride_lake.parquet"))
+    feats = clustering.ride_features(rides)
+    model = clustering.fit_zones(feats, k=4)
+    clustering.save_zone_model(model, clustering.zone_table(model, feats), f"{scratch}/model")
+    q = tables.start_learned_zone_scoring(spark, f"{scratch}/model", f"{scratch}/scored",
+                                          checkpoint=f"{scratch}/ck",
+                                          source_path=f"{odd}/priced_rides.parquet",
+                                          available_now=True)
+    runner.run_until_idle(q, bounded=True)
+    got = {(r.partition, r.offset): r.cluster_id
+           for r in spark.read.parquet(f"{scratch}/scored").collect()}
+    m, zones = clustering.load_zone_model(spark, f"{scratch}/model")
+    want = {(r.partition, r.offset): r.cluster_id for r in clustering.score_rides(
+        m, zones, jobs.delivery_replay(spark, odd)).collect()}
+    assert got == want
+    assert len(got) == jobs.delivery_replay(spark, odd).count()
+    assert any(v is None for v in got.values()) and any(v is not None for v in got.values())
