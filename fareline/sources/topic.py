@@ -75,3 +75,19 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def holds_copies(kafka_options: dict[str, str] | None) -> bool:
+    """Whether a topic source can return copies of one message (equal rows
+    at the same topic, partition and offset).  Kafka returns each offset
+    once per query, so only file copies of a topic need the check, which
+    costs a shuffle."""
+    return not kafka_options
+
+
+def drop_copies(rows: DataFrame, copies: bool) -> DataFrame:
+    """One row per message when the source ``holds_copies``.  Rows must be
+    functions of the message (they include its id), so equal rows are the
+    copies; ``distinct`` removes them with a hash aggregate."""
+    return rows.distinct() if copies else rows
+
