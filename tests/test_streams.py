@@ -176,3 +176,41 @@ def test_learned_zone_stream_uses_the_saved_model(spark, odd, scratch):
     assert got == want
     assert len(got) == jobs.delivery_replay(spark, odd).count()
     assert any(v is None for v in got.values()) and any(v is not None for v in got.values())
+
+
+def _topic_with_copies_in_later_files(spark, src_path, folder):
+    """A file topic whose second file repeats every message of the first."""
+    src = spark.read.parquet(src_path).distinct()
+    cut = src.selectExpr("percentile_approx(offset, 0.5)").first()[0]
+    src.where(f"offset <= {cut}").coalesce(1).write.parquet(f"{folder}/part=a")
+    src.coalesce(1).write.parquet(f"{folder}/part=b")
+    return src
+
+
+def test_copies_in_later_batches_are_priced_once(spark, odd, scratch):
+    topic_dir = f"{scratch}/topic"
+    _topic_with_copies_in_later_files(spark, f"{odd}/ride_requests.parquet", topic_dir)
+    sinks = pricing.PricingSinks(published=f"{scratch}/pub", quarantine=f"{scratch}/q")
+    q = pricing.start_pricing(spark, sinks, checkpoint=f"{scratch}/ck", source_path=topic_dir,
+                              available_now=True, max_files_per_trigger=1)
+    runner.run_until_idle(q, bounded=True)
+    assert spark.read.parquet(f"{scratch}/pub").select("batch_id").distinct().count() == 2
+    got = [(r.partition, r.offset) for r in pricing.read_published(spark, sinks).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == {(r.partition, r.offset) for r in jobs.price_requests(spark, odd).collect()}
+    rejected = spark.read.parquet(f"{scratch}/q").select("partition", "offset").collect()
+    assert len(rejected) == len(set(rejected)) == jobs.quarantine_rejects(spark, odd).count()
+
+
+def test_copies_in_later_batches_are_delivered_once(spark, odd, scratch):
+    topic_dir = f"{scratch}/topic"
+    _topic_with_copies_in_later_files(spark, f"{odd}/priced_rides.parquet", topic_dir)
+    sinks = delivery.DeliverySinks(index=f"{scratch}/index", lake=f"{scratch}/lake")
+    q = delivery.start_delivery(spark, sinks, checkpoint=f"{scratch}/ck", source_path=topic_dir,
+                                available_now=True, max_files_per_trigger=1)
+    runner.run_until_idle(q, bounded=True)
+    lake_keys = [(r.partition, r.offset) for r in delivery.read_lake(spark, sinks.lake).collect()]
+    assert len(lake_keys) == len(set(lake_keys))
+    assert set(lake_keys) == {(r.partition, r.offset) for r in jobs.delivery_replay(spark, odd).collect()}
+    ids = [d.doc_id for d in spark.read.schema("doc_id string").json(sinks.index).collect()]
+    assert len(ids) == len(set(ids)) == len(lake_keys)
