@@ -165,7 +165,9 @@ def write_index_bulk(docs: DataFrame, path: str, batch_id: int | None = None,
     ensure_index(docs.sparkSession, path, index_name)
     docs = balanced(docs)
     if batch_id is None:
-        docs.write.mode("append").partitionBy("index_name").json(path)
+        # A full build replaces the documents of the indexes it writes.
+        (docs.write.mode("overwrite").options(**_DYNAMIC)
+         .partitionBy("index_name").json(path))
     else:
         (docs.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").options(**_DYNAMIC)
@@ -174,9 +176,9 @@ def write_index_bulk(docs: DataFrame, path: str, batch_id: int | None = None,
 
 def read_index_bulk(spark: SparkSession, path: str,
                     index_name: str = SEARCH_INDEX) -> DataFrame:
-    """Documents of one index, one row per id (a rerun replaced, not
-    duplicated, a document)."""
+    """Documents of one index.  Writers replace documents by id (a rerun
+    overwrites its own folders), so each id is stored once."""
     schema = "doc_id string, document string, index_name string"
     docs = spark.read.schema(schema).json(path).where(
         F.col("index_name") == index_name)
-    return docs.dropDuplicates(["doc_id"]).select("doc_id", "index_name", "document")
+    return docs.select("doc_id", "index_name", "document")
