@@ -214,3 +214,19 @@ def test_copies_in_later_batches_are_delivered_once(spark, odd, scratch):
     assert set(lake_keys) == {(r.partition, r.offset) for r in jobs.delivery_replay(spark, odd).collect()}
     ids = [d.doc_id for d in spark.read.schema("doc_id string").json(sinks.index).collect()]
     assert len(ids) == len(set(ids)) == len(lake_keys)
+
+
+def test_repeated_lake_lines_in_later_batches_count_once(spark, odd, scratch):
+    lake_dir = f"{scratch}/lake"
+    lines = spark.read.parquet(f"{odd}/ride_lake.parquet")
+    lines.where("object_name < 'rides/20250315'").coalesce(1).write.parquet(f"{lake_dir}/part=a")
+    lines.coalesce(1).write.parquet(f"{lake_dir}/part=b")
+    zones = centroid_array(spark.read.parquet(f"{odd}/zone_centroids.parquet"))
+    q = rollups.start_hourly_totals(spark, zones, f"{scratch}/hourly", checkpoint=f"{scratch}/ck",
+                                    lake_path=lake_dir, available_now=True,
+                                    max_files_per_trigger=1)
+    runner.run_until_idle(q, bounded=True)
+    got = sorted(map(tuple, rollups.read_hourly_totals(spark, f"{scratch}/hourly").collect()),
+                 key=str)
+    want = sorted(map(tuple, jobs.revenue_by_cluster_hour(spark, odd).collect()), key=str)
+    assert got == want
