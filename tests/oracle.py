@@ -1,4 +1,4 @@
-"""Brute-force reference answers in plain Python, row by row.
+"""Brute-force expected answers in plain Python, row by row.
 
 Each function restates one rule of the library with the standard ``json``
 and ``math`` modules, so the Spark jobs can be compared with an independent
