@@ -279,11 +279,15 @@ def search_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- zone models ------------------------------------------------------------
 
 def _checkpointed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Zone features written once to the shared checkpoint folder: fitting,
-    scoring and reporting then read them instead of decoding the lake again,
-    and a lost executor does not send the work back to the lake."""
+    """Zone features over points written once to the shared checkpoint
+    folder: the standardisation statistics, fitting and reporting then read
+    the compact points instead of decoding the lake again, and a lost
+    executor does not send the work back to the lake."""
     session.shared_dir(spark)
-    return clustering.ride_features(_lake_rides(spark, tables_dir)).checkpoint(eager=True)
+    pts = clustering.points(_lake_rides(spark, tables_dir)).select(
+        "object_name", "agent_timestamp", *clustering.POINT_COLUMNS,
+        "confort", "travel_cost").checkpoint(eager=True)
+    return clustering.ride_features(pts)
 
 
 def ride_features(spark: SparkSession, tables_dir: str) -> DataFrame:
