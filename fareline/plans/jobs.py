@@ -257,12 +257,10 @@ def delivery_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the whole priced topic from its start and flatten every
     priced ride; undecodable messages go to quarantine."""
     _start(spark)
-    decoded = _decoded_priced(spark, tables_dir)
-    files.write_quarantine(
-        decoded.where(F.col("action") == flatten.QUARANTINE).select(
-            "topic", "partition", "offset", "timestamp", "value").distinct(),
-        session.run_dir(spark, "priced-quarantine"))
-    return flatten.flat_rides(decoded).distinct().drop("topic")
+    messages = topic.spread(topic.read_topic(spark, _table(tables_dir, "priced_rides")))
+    files.write_quarantine(flatten.quarantined(messages).distinct(),
+                           session.run_dir(spark, "priced-quarantine"))
+    return flatten.flat_rides(flatten.decode_priced(messages)).distinct().drop("topic")
 
 
 def search_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,9 +100,6 @@ def lake_rides(lines: DataFrame, *, distinct_lines: bool = True) -> DataFrame:
             .distinct().drop("_body_sha"))
 
 
-_CHECK_SCHEMA = T.StructType([T.StructField(_CORRUPT, T.StringType())])
-
-
 def lake_quarantine(lines: DataFrame) -> DataFrame:
     """Lines whose body is not one JSON object (empty, truncated, not JSON),
     unchanged, with the reason.
@@ -110,11 +107,8 @@ def lake_quarantine(lines: DataFrame) -> DataFrame:
     Only well-formedness is checked (the decoder builds no values), which
     is about three times cheaper than decoding the rides.
     """
-    check = F.from_json(F.col("body"), _CHECK_SCHEMA, _DECODE_OPTIONS)
-    parsed = spread(lines).select("object_name", "body", check.alias("_c"))
-    c = F.col("_c")
-    typed = J.with_fields_once(parsed, {
-        "is_ride": c.isNotNull() & c[_CORRUPT].isNull() & J.looks_like_object(F.col("body")),
+    typed = J.with_fields_once(spread(lines).select("object_name", "body"), {
+        "is_ride": J.is_object_document(F.col("body")),
     })
     return (typed.where(~F.col("is_ride"))
             .select("object_name", "body", F.lit("not_json_object").alias("reason"))

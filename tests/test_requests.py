@@ -183,3 +183,12 @@ def test_flatten_matches_oracle(spark, data_root, folder):
     assert got.keys() == want.keys()
     bad = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
     assert not bad, list(bad.items())[:5]
+
+
+def test_priced_quarantine_matches_decoder(spark, odd_dir):
+    session.configure(spark)
+    messages = topic.read_topic(spark, f"{odd_dir}/priced_rides.parquet")
+    cheap = {(r.partition, r.offset) for r in flatten.quarantined(messages).collect()}
+    full = {(r.partition, r.offset) for r in flatten.decode_priced(messages)
+            .where(F.col("action") == flatten.QUARANTINE).collect()}
+    assert cheap == full and cheap
