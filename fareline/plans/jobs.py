@@ -157,7 +157,7 @@ def latest_day_revenue_from_lake(spark: SparkSession, tables_dir: str) -> DataFr
         revenue.assign_zone(lake.lake_rides(lines), centroids))
     out = session.run_dir(spark, "hourly-revenue")
     files.write_hourly_table(hourly, out)
-    stored = files.read_hourly_table(spark, out)
+    stored = files.read_hourly_table(spark, out, with_day=True)
     # Every ride with a time is in the table, in an hour of its own UTC day,
     # so the newest hour falls on the newest ride's day: no second lake scan.
     newest = stored.select(F.col("window_start").alias("agent_timestamp"))

@@ -31,6 +31,10 @@ def latest_day_revenue(rides: DataFrame, hourly: DataFrame) -> DataFrame:
     """
     day = latest_day(rides)
     rows = hourly.where(on_day(F.col("window_start"), day))
+    if "dt" in hourly.columns:
+        # A table partitioned by day: the same day as a partition filter, so
+        # only that day's folder is read.
+        rows = rows.where(F.col("dt") == day)
     return merge_hourly(rows).select(
         "window_start", "confort", "cluster_id", "revenue_eur"
     ).orderBy("window_start")

@@ -126,11 +126,13 @@ def replace_hourly_table(spark: SparkSession, path: str) -> None:
     write_hourly_table(merged, path)
 
 
-def read_hourly_table(spark: SparkSession, path: str) -> DataFrame:
+def read_hourly_table(spark: SparkSession, path: str, *, with_day: bool = False) -> DataFrame:
+    """The hourly revenue table; ``with_day`` keeps its ``dt`` partition
+    column so that day filters prune folders."""
     schema = T.StructType(list(HOURLY_REVENUE_SCHEMA.fields)
                           + [T.StructField("dt", T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(
-        "window_start", "confort", "cluster_id", "revenue_eur")
+    cols = ["window_start", "confort", "cluster_id", "revenue_eur"] + (["dt"] if with_day else [])
+    return spark.read.schema(schema).parquet(path).select(*cols)
 
 
 # --- search index ---------------------------------------------------------------

@@ -64,3 +64,15 @@ def test_flagship_filters_the_hourly_table_by_day(spark, odd_dir):
     plan = _plan(jobs.latest_day_revenue(spark, odd_dir))
     assert "window_start" in plan and "Subquery" in plan
     assert "Filter" in plan
+
+
+def test_day_partitioned_hourly_table_is_pruned(spark, odd_dir, scratch):
+    from pyspark.sql import functions as F
+    from fareline.plans import reports
+    from fareline.sinks import files
+    files.write_hourly_table(spark.read.parquet(f"{odd_dir}/hourly_revenue.parquet"), scratch)
+    stored = files.read_hourly_table(spark, scratch, with_day=True)
+    newest = stored.select(F.col("window_start").alias("agent_timestamp"))
+    plan = _plan(reports.latest_day_revenue(newest, stored))
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "revenue_eur" in line]
+    assert scans and all("PartitionFilters: [isnotnull(dt" in line for line in scans)
