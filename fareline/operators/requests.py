@@ -153,3 +153,17 @@ def priced_message(priced: DataFrame) -> Column:
 PRICED_COLUMNS = ["partition", "offset", "confort", "prix_base_per_km",
                   "client_lat", "client_lon", "driver_lat", "driver_lon",
                   DISTANCE_KEY, COST_KEY]
+
+
+def outcomes_by_hour(decoded: DataFrame) -> DataFrame:
+    """Request-feed health per UTC hour of the record time: messages,
+    accepted, skipped and rejected counts, and the rejected share.  Expects
+    one row per message (copies removed)."""
+    hour = F.date_trunc("hour", "timestamp").alias("hour")
+    counts = decoded.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("status") == ACCEPTED).alias("accepted"),
+        F.count_if(F.col("status") == SKIPPED).alias("skipped"),
+        F.count_if(F.col("status") == REJECTED).alias("rejected"))
+    return counts.withColumn("rejected_share", F.col("rejected") / F.col("messages"))
+

@@ -216,6 +216,15 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
+def request_outcomes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitoring of the request feed: outcome counts and rejected share per
+    UTC hour of the record time."""
+    _start(spark)
+    messages = (_decoded_requests(spark, tables_dir)
+                .select("topic", "partition", "offset", "timestamp", "status").distinct())
+    return requests.outcomes_by_hour(messages)
+
+
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rejected messages, unchanged, with their reason to a quarantine
     table and return it read back."""

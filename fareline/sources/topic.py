@@ -71,10 +71,13 @@ def spread(df: DataFrame) -> DataFrame:
     table stored as one Parquet row group would otherwise be decoded by a
     single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's splits.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def holds_copies(kafka_options: dict[str, str] | None) -> bool:

@@ -192,3 +192,22 @@ def test_priced_quarantine_matches_decoder(spark, odd_dir):
     full = {(r.partition, r.offset) for r in flatten.decode_priced(messages)
             .where(F.col("action") == flatten.QUARANTINE).collect()}
     assert cheap == full and cheap
+
+
+def test_outcomes_by_hour(spark, odd_dir):
+    import datetime as dt
+    from fareline.plans import jobs
+    path = f"{odd_dir}/ride_requests.parquet"
+    msgs = oracle.distinct_by(oracle.rows(path), lambda m: (m["topic"], m["partition"], m["offset"]))
+    want = {}
+    for m in msgs:
+        h = m["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None, minute=0, second=0, microsecond=0)
+        c = want.setdefault(h, {"messages": 0, "accepted": 0, "skipped": 0, "rejected": 0})
+        c["messages"] += 1
+        c[oracle.classify(m["value"])[0]] += 1
+    got = {r.hour: r for r in jobs.request_outcomes_by_hour(spark, odd_dir).collect()}
+    assert got.keys() == want.keys()
+    for h, c in want.items():
+        r = got[h]
+        assert (r.messages, r.accepted, r.skipped, r.rejected) == tuple(c.values())
+        assert abs(r.rejected_share - c["rejected"] / c["messages"]) < 1e-12
