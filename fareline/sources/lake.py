@@ -34,11 +34,14 @@ def read_lake_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lake_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """A lake stored as JSON files (one ride per line) in the raw shape:
-    ``object_name`` is the file path and ``body`` the line text."""
-    return (spark.read.text(path, wholetext=False)
-            .select(F.input_file_name().alias("object_name"),
-                    F.col("value").alias("body")))
+    """A lake stored as JSON files (one ride per line, as the delivery
+    stream writes it) in the raw shape: ``object_name`` is the line's own
+    ``object_name`` key, else the file path, and ``body`` the line text."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return lines.select(
+        F.coalesce(F.get_json_object("value", "$.object_name"),
+                   F.input_file_name()).alias("object_name"),
+        F.col("value").alias("body"))
 
 
 def _location(doc: Column) -> Column:

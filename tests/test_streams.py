@@ -230,3 +230,33 @@ def test_repeated_lake_lines_in_later_batches_count_once(spark, odd, scratch):
                  key=str)
     want = sorted(map(tuple, jobs.revenue_by_cluster_hour(spark, odd).collect()), key=str)
     assert got == want
+
+
+def test_requests_flow_through_to_lake_reports(spark, odd, scratch):
+    """Requests are priced to a topic, delivered to the JSON lake, and the
+    lake reports read what was delivered."""
+    from fareline.operators import revenue
+    from fareline.sources import lake
+    from fareline.schemas import TOPIC_SCHEMA
+    priced = pricing.PricingSinks(published=f"{scratch}/pub", quarantine=f"{scratch}/q")
+    q = pricing.start_pricing(spark, priced, checkpoint=f"{scratch}/ck1",
+                              source_path=f"{odd}/ride_requests.parquet", available_now=True)
+    runner.run_until_idle(q, bounded=True)
+    topic_rows = spark.read.parquet(priced.published).select(
+        "key", "value", F.lit("result").alias("topic"), "partition", "offset",
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    topic_rows.select([F.col(f.name).cast(f.dataType) for f in TOPIC_SCHEMA.fields]) \
+        .write.parquet(f"{scratch}/result_topic")
+    sinks = delivery.DeliverySinks(index=f"{scratch}/index", lake=f"{scratch}/lake")
+    q = delivery.start_delivery(spark, sinks, checkpoint=f"{scratch}/ck2",
+                                source_path=f"{scratch}/result_topic", available_now=True)
+    runner.run_until_idle(q, bounded=True)
+    rides = lake.lake_rides(lake.read_lake_json_files(spark, sinks.lake))
+    assert rides.count() == jobs.price_requests(spark, odd).count()
+    got = {(r.confort, r.rides, r.revenue_eur) for r in revenue.revenue_by_comfort(rides).collect()}
+    lake_direct = delivery.read_lake(spark, sinks.lake)
+    want = {(r.confort, r.rides, r.revenue_eur) for r in revenue.revenue_by_comfort(lake_direct).collect()}
+    assert got == want
+    flat = {(r.partition, r.offset): (r.distance_km, r.travel_cost) for r in lake_direct.collect()}
+    assert flat == {(r.partition, r.offset): (r.distance_km, r.travel_cost)
+                    for r in jobs.price_requests(spark, odd).collect()}
