@@ -136,3 +136,10 @@ def test_relayout_and_backfill_round_trip(spark, lake_case):
     base = sorted(map(str, jobs.lake_rides(spark, folder).collect()))
     assert sorted(map(str, jobs.lake_relayout_by_day(spark, folder).collect())) == base
     assert sorted(map(str, jobs.warehouse_backfill_from_lake(spark, folder).collect())) == base
+
+
+def test_lake_outputs_have_the_lake_ride_schema(spark, odd_dir):
+    from fareline.schemas import LAKE_RIDE_SCHEMA
+    want = [(f.name, f.dataType) for f in LAKE_RIDE_SCHEMA]
+    for job in (jobs.lake_rides, jobs.lake_relayout_by_day, jobs.warehouse_backfill_from_lake):
+        assert [(f.name, f.dataType) for f in job(spark, odd_dir).schema] == want, job.__name__
