@@ -458,6 +458,18 @@ def revenue_by_comfort_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return rollups.read_comfort_totals(spark, f"{base}/totals")
 
 
+def revenue_by_comfort_recent_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live dashboard figure over the delivery stream: rides and revenue per
+    class in sliding one-hour windows of ingest time."""
+    _start(spark)
+    base = session.run_dir(spark, "recent-windows")
+    query = rollups.start_recent_comfort_windows(
+        spark, f"{base}/windows", checkpoint=f"{base}/checkpoint",
+        source_path=_table(tables_dir, "priced_rides"), available_now=True)
+    runner.run_until_idle(query, bounded=True)
+    return rollups.read_recent_windows(spark, f"{base}/windows")
+
+
 def revenue_by_cluster_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     zones = centroid_array(spark.read.parquet(_table(tables_dir, "zone_centroids")))

@@ -260,3 +260,17 @@ def test_requests_flow_through_to_lake_reports(spark, odd, scratch):
     flat = {(r.partition, r.offset): (r.distance_km, r.travel_cost) for r in lake_direct.collect()}
     assert flat == {(r.partition, r.offset): (r.distance_km, r.travel_cost)
                     for r in jobs.price_requests(spark, odd).collect()}
+
+
+def test_recent_windows_cover_every_delivered_ride(spark, odd):
+    rows = jobs.revenue_by_comfort_recent_stream(spark, odd).collect()
+    windows = {(r.window_start, r.window_end) for r in rows}
+    # One micro-batch, one ingest time: it lies in four one-hour windows
+    # that slide every 15 minutes, each holding every ride.
+    assert len(windows) == 4
+    assert all((e - s).total_seconds() == 3600 for s, e in windows)
+    want = {r.confort: (r.rides, r.revenue_eur)
+            for r in jobs.revenue_by_comfort_stream(spark, odd).collect()}
+    for w in windows:
+        got = {r.confort: (r.rides, r.revenue_eur) for r in rows if (r.window_start, r.window_end) == w}
+        assert got == want
