@@ -58,13 +58,12 @@ def as_text(value: Column) -> Column:
 def as_finite_number(value: Column) -> Column:
     """A JSON number as DOUBLE; NULL for other kinds, NaN and +-Infinity.
 
-    A finite number is the only VARIANT whose JSON text starts with ``-`` or
-    a digit (NaN and infinities are written as quoted text), and reading that
-    text as a double rounds the number exactly as a JSON decoder would.
+    Written back as JSON, a finite number is the only VARIANT that reads as
+    a double: strings, and NaN and infinities, are quoted; true, false,
+    null, objects and arrays are not numbers.  Reading the number's text
+    rounds it exactly as a JSON decoder would.
     """
-    text = F.to_json(value)
-    return F.when(F.substring(text, 1, 1).rlike("[-0-9]"),
-                  text.try_cast("double"))
+    return F.to_json(value).try_cast("double")
 
 
 def is_text_or_null(value: Column) -> Column:
