@@ -211,3 +211,21 @@ def test_outcomes_by_hour(spark, odd_dir):
         r = got[h]
         assert (r.messages, r.accepted, r.skipped, r.rejected) == tuple(c.values())
         assert abs(r.rejected_share - c["rejected"] / c["messages"]) < 1e-12
+
+
+def test_keys_are_case_sensitive(spark):
+    from fareline.sources import lake
+    session.configure(spark)
+    # Keys in the wrong case, made up for the test.
+    lines = spark.createDataFrame(
+        [("o1", '{"Confort": "medium", "Travel_Cost": 3, "client_location": {"LAT": 1, "lon": 2}}')],
+        "object_name string, body string")
+    r = lake.decode_lines(lines).first()
+    assert (r.confort, r.travel_cost, r.client_location.lat, r.client_location.lon) == (None, None, None, 2.0)
+    msgs = spark.createDataFrame(
+        [(bytearray(b'{"CONFORT": "medium", "prix_base_per_km": 2, '
+                    b'"properties-client": {"Latitude": 1, "logitude": 2}, '
+                    b'"properties-driver": {"latitude": 1, "logitude": 2}}'), "source", 0, 1)],
+        "value binary, topic string, partition int, offset bigint")
+    assert requests.decode_requests(msgs).first().reason == "missing_confort"
+    assert flatten.decode_priced(msgs).first().client_location.lat is None
