@@ -74,6 +74,7 @@ def lake_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lake ride with its client position and the zone nearest to it."""
     _start(spark)
     return _zoned_lake(spark, tables_dir).select(
         "object_name", "agent_timestamp", "confort", "travel_cost",
@@ -82,47 +83,56 @@ def assign_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_comfort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard figure: rides and revenue per comfort class over the whole lake."""
     _start(spark)
     return revenue.revenue_by_comfort(_lake_rides(spark, tables_dir))
 
 
 def revenue_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides and revenue per zone, to find high-value zones."""
     _start(spark)
     return revenue.revenue_by_cluster(_zoned_lake(spark, tables_dir))
 
 
 def revenue_by_cluster_comfort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides and revenue per zone and comfort class."""
     _start(spark)
     return revenue.revenue_by_cluster_comfort(_zoned_lake(spark, tables_dir))
 
 
 def daily_revenue_by_cluster_comfort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides and revenue per UTC day, zone and comfort class, for trends."""
     _start(spark)
     return revenue.daily_revenue_by_cluster_comfort(_zoned_lake(spark, tables_dir))
 
 
 def top_revenue_zones(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` zones with the highest revenue over the lake."""
     _start(spark)
     return revenue.top_zones(
         revenue.revenue_by_cluster(_zoned_lake(spark, tables_dir)), k)
 
 
 def revenue_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand profile: rides and revenue per UTC hour of the day and class."""
     _start(spark)
     return revenue.revenue_by_hour_of_day(_lake_rides(spark, tables_dir))
 
 
 def top_clients_by_revenue(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` client accounts with the highest revenue over the lake."""
     _start(spark)
     return revenue.top_clients(_lake_rides(spark, tables_dir), k)
 
 
 def client_location_grid(spark: SparkSession, tables_dir: str, zoom: int = 12) -> DataFrame:
+    """Ride counts per map tile of the client position (dashboard map)."""
     _start(spark)
     return revenue.location_grid(_lake_rides(spark, tables_dir), "client", zoom)
 
 
 def driver_location_grid(spark: SparkSession, tables_dir: str, zoom: int = 12) -> DataFrame:
+    """Ride counts per map tile of the driver position (dashboard map)."""
     _start(spark)
     return revenue.location_grid(_lake_rides(spark, tables_dir), "driver", zoom)
 
@@ -203,12 +213,14 @@ def warehouse_backfill_from_lake(spark: SparkSession, tables_dir: str) -> DataFr
 # --- the request topic ------------------------------------------------------
 
 def classify_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation outcome and reject reason of every request message."""
     _start(spark)
     return _decoded_requests(spark, tables_dir).select(
         "topic", "partition", "offset", "status", "reason").distinct().drop("topic")
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request messages per validation outcome and reason, for monitoring."""
     _start(spark)
     return (_decoded_requests(spark, tables_dir)
             .select("topic", "partition", "offset", "status", "reason").distinct()
@@ -239,6 +251,7 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance and fare of every valid request message."""
     _start(spark)
     accepted = _decoded_requests(spark, tables_dir).where(
         F.col("status") == requests.ACCEPTED)
@@ -298,6 +311,7 @@ def _checkpointed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ride_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standardised client position of every lake ride that has one."""
     _start(spark)
     return clustering.ride_features(_lake_rides(spark, tables_dir)).select(
         *clustering.FEATURE_COLUMNS)
@@ -315,12 +329,14 @@ def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
 
 
 def kmeans_cost_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Within-zone cost of k-means zone models for k = 2..12, to choose k."""
     _start(spark)
     features = _checkpointed_features(spark, tables_dir)
     return clustering.cost_by_k(features, list(range(2, 13)))
 
 
 def revenue_by_learned_zone(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Train the zone model on the lake, then rides and revenue per learned zone and class."""
     _start(spark)
     features = _checkpointed_features(spark, tables_dir)
     model = clustering.fit_zones(features, k=k)
@@ -408,6 +424,7 @@ def raw_priced_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream flattened priced rides into a day-partitioned warehouse table."""
     _start(spark)
     base = session.run_dir(spark, "warehouse-stream")
     query = tables.start_warehouse_append(
@@ -419,6 +436,7 @@ def warehouse_stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_assign_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag each ride of the delivery stream with its nearest fixed zone."""
     _start(spark)
     zones = centroid_array(spark.read.parquet(_table(tables_dir, "zone_centroids")))
     base = session.run_dir(spark, "zone-scoring")
@@ -448,6 +466,7 @@ def stream_assign_learned_zone(spark: SparkSession, tables_dir: str, k: int = 8)
 
 
 def revenue_by_comfort_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live figure: rides and revenue per class over the delivery stream, refreshed per trigger."""
     _start(spark)
     base = session.run_dir(spark, "comfort-totals")
     query = rollups.start_comfort_totals(
@@ -471,6 +490,7 @@ def revenue_by_comfort_recent_stream(spark: SparkSession, tables_dir: str) -> Da
 
 
 def revenue_by_cluster_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the hourly revenue table current from the lake as a stream, upserting changed hours."""
     _start(spark)
     zones = centroid_array(spark.read.parquet(_table(tables_dir, "zone_centroids")))
     base = session.run_dir(spark, "hourly-stream")
