@@ -175,16 +175,15 @@ def latest_day_revenue_from_lake(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def hourly_revenue_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge partial rows of the stored hourly table into one row per key,
-    write the merged table and return it read back."""
-    _start(spark)
-    hourly = spark.read.parquet(_table(tables_dir, "hourly_revenue"))
-    out = session.run_dir(spark, "hourly-revenue")
-    files.write_hourly_table(revenue.merge_hourly(hourly), out)
-    # The stored table now holds one row per key; merging it again in place
-    # leaves it as it is.
-    files.replace_hourly_table(spark, out)
-    return files.read_hourly_table(spark, out)
+    """Replace a stored hourly table with its merged rows, one per hour,
+    class and zone.  The given table is first stored (partitioned by day) in
+    the shared folder, partial rows included, then merged in place; returns
+    the stored table read back."""
+    _start(spark)
+    stored = session.run_dir(spark, "hourly-revenue")
+    files.write_hourly_table(spark.read.parquet(_table(tables_dir, "hourly_revenue")), stored)
+    files.replace_hourly_table(spark, stored)
+    return files.read_hourly_table(spark, stored)
 
 
 def lake_relayout_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
