@@ -18,6 +18,7 @@ from fareline.plans import jobs
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs (functions of ``(spark, tables_dir)``)."""
     return sorted(name for name, fn in vars(jobs).items()
                   if inspect.isfunction(fn) and not name.startswith("_")
                   and fn.__module__ == jobs.__name__
@@ -25,6 +26,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job, write and/or show its result."""
     parser = argparse.ArgumentParser(prog="fareline", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=job_names())
     parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")

@@ -17,6 +17,7 @@ MONEY_SUM_TYPE = "decimal(38,9)"
 
 def comfort_multiplier(confort: Column,
                        tariff: dict[str, float] | None = None) -> Column:
+    """Fare multiplier of a comfort class (1.0 for unknown classes and NULL)."""
     tariff = COMFORT_MULTIPLIERS if tariff is None else tariff
     lookup = F.create_map(*[x for k, v in tariff.items()
                             for x in (F.lit(k), F.lit(float(v)))])

@@ -67,6 +67,7 @@ def as_finite_number(value: Column) -> Column:
 
 
 def is_text_or_null(value: Column) -> Column:
+    """The VARIANT is a JSON string or a JSON null."""
     return kind(value).isin("STRING", "VOID")
 
 

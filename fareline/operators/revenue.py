@@ -34,14 +34,17 @@ def _totals(rides: DataFrame, keys: list) -> DataFrame:
 
 
 def revenue_by_comfort(rides: DataFrame) -> DataFrame:
+    """Rides and revenue per comfort class."""
     return _totals(rides, ["confort"]).select("confort", "rides", "revenue_eur")
 
 
 def revenue_by_cluster(zoned: DataFrame) -> DataFrame:
+    """Rides and revenue per zone (NULL zone included)."""
     return _totals(zoned, ["cluster_id"]).select("cluster_id", "rides", "revenue_eur")
 
 
 def revenue_by_cluster_comfort(zoned: DataFrame) -> DataFrame:
+    """Rides and revenue per zone and comfort class."""
     return _totals(zoned, ["cluster_id", "confort"]).select(
         "cluster_id", "confort", "rides", "revenue_eur")
 

@@ -108,6 +108,7 @@ def append_warehouse(rides: DataFrame, path: str, table: str | None = None) -> N
 
 
 def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    """A warehouse table written by ``append_warehouse``."""
     return spark.read.parquet(path)
 
 
