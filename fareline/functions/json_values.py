@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # JSON decoding options: strict JSON, except that NaN and +-Infinity are read
 # as numbers (they are then rejected as non-finite, not as malformed text).
@@ -92,15 +93,26 @@ def looks_like_object(text: Column) -> Column:
     return t.startswith("{") & t.endswith("}")
 
 
-CHECK_SCHEMA = "struct<_corrupt_record: string>"
+def as_one_value(text: Column) -> Column:
+    """The text inside ``[`` ``]``: decoding it as an array makes anything
+    after the first JSON value (a second value, a stray ``}``) either a
+    syntax error or a second element, so a document is exactly one JSON
+    value when the array has one element."""
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def decode_single(text: Column, element_type: T.DataType) -> Column:
+    """Decode ``text`` as exactly one JSON value of ``element_type``; NULL
+    when it is not valid JSON or holds more than one value."""
+    values = F.from_json(as_one_value(text), T.ArrayType(element_type), JSON_OPTIONS)
+    return F.when(F.size(values) == 1, F.element_at(values, 1))
 
 
 def is_object_document(text: Column) -> Column:
-    """The text is one JSON object, checked without building any values
-    (about three times cheaper than decoding it)."""
-    check = F.from_json(text, CHECK_SCHEMA,
-                        dict(JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt_record"))
-    return check.isNotNull() & check["_corrupt_record"].isNull() & looks_like_object(text)
+    """The text is exactly one JSON object, checked without building any
+    values."""
+    checked = F.from_json(as_one_value(text), "array<struct<_x: string>>", JSON_OPTIONS)
+    return (F.size(checked) == 1) & looks_like_object(text)
 
 
 def with_fields_once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:

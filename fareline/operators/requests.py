@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareline.functions import fares
 from fareline.functions import json_values as J
@@ -61,7 +62,7 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     """
     text = message_text(F.col("value"))
     step = messages.select("*", text.alias("_text")).select(
-        "*", F.from_json(F.col("_text"), "variant", J.JSON_OPTIONS).alias("_doc"))
+        "*", J.decode_single(F.col("_text"), T.VariantType()).alias("_doc"))
     d = F.col("_doc")
     t = F.col("_text")
     confort = J.field(d, CLASS_KEY)

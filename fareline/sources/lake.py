@@ -17,15 +17,9 @@ from fareline.functions.timefmt import parse_utc_text
 from fareline.schemas import FLAT_RIDE_FIELDS
 from fareline.sources.topic import spread
 
-_CORRUPT = "_corrupt_record"
-
 # Declared schema of a lake body: the nine flat-ride keys, each a VARIANT.
 LAKE_BODY_SCHEMA = T.StructType(
-    [T.StructField(name, T.VariantType()) for name in FLAT_RIDE_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
-
-_DECODE_OPTIONS = dict(J.JSON_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
+    [T.StructField(name, T.VariantType()) for name in FLAT_RIDE_FIELDS])
 
 
 def read_lake_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -58,11 +52,10 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     an unreadable time gives NULL; a missing location gives a location with
     NULL ``lat`` and ``lon``.  Text is kept exactly.
     """
-    doc = F.from_json(F.col("body"), LAKE_BODY_SCHEMA, _DECODE_OPTIONS)
+    doc = J.decode_single(F.col("body"), LAKE_BODY_SCHEMA)
     parsed = lines.select("*", doc.alias("_doc"))
     d = F.col("_doc")
-    is_ride = (d.isNotNull() & d[_CORRUPT].isNull()
-               & J.looks_like_object(F.col("body")))
+    is_ride = d.isNotNull() & J.looks_like_object(F.col("body"))
     ts = parse_utc_text(J.as_text(d["agent_timestamp"]))
     typed = J.with_fields_once(parsed, {
         "is_ride": is_ride,
@@ -118,20 +111,17 @@ def lake_quarantine(lines: DataFrame) -> DataFrame:
             .distinct())
 
 
-_TIME_SCHEMA = T.StructType([
-    T.StructField("agent_timestamp", T.VariantType()),
-    T.StructField(_CORRUPT, T.StringType()),
-])
+_TIME_SCHEMA = T.StructType([T.StructField("agent_timestamp", T.VariantType())])
 
 
 def ride_times(lines: DataFrame) -> DataFrame:
     """``agent_timestamp`` of every readable lake line, decoding only that
     key (for the newest time, which repeated lines cannot change)."""
-    doc = F.from_json(F.col("body"), _TIME_SCHEMA, _DECODE_OPTIONS)
+    doc = J.decode_single(F.col("body"), _TIME_SCHEMA)
     parsed = spread(lines).select("body", doc.alias("_doc"))
     d = F.col("_doc")
     typed = J.with_fields_once(parsed, {
-        "is_ride": d.isNotNull() & d[_CORRUPT].isNull() & J.looks_like_object(F.col("body")),
+        "is_ride": d.isNotNull() & J.looks_like_object(F.col("body")),
         "agent_timestamp": parse_utc_text(J.as_text(d["agent_timestamp"])),
     })
     return typed.where("is_ride").select("agent_timestamp")

@@ -102,6 +102,9 @@ CASES = [
     (None, ("rejected", "malformed")), (b"\xff\xfe{}", ("rejected", "malformed")),
     (b"{'confort': 'standard'}", ("rejected", "malformed")),
     (_variant() + b" junk", ("rejected", "malformed")),
+    (_variant() + b"}", ("rejected", "malformed")),
+    (_variant() + b" " + _variant(), ("rejected", "malformed")),
+    (_variant() + b", {}", ("rejected", "malformed")),
     (b'{"a": 1, "a": 2, "confort": "x", "prix_base_per_km": 1, "properties-client": {"latitude": 1, "logitude": 1}, "properties-driver": {"latitude": 1, "logitude": 1}}', ("accepted", None)),
 ]
 
