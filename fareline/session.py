@@ -29,8 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and stream checkpoints.
 
     It is the session's ``spark.checkpoint.dir``.  Only a local session with
-    no such setting gets a fresh temporary folder of its own, which is then
-    also set as the checkpoint folder.
+    no such setting gets a fresh temporary folder of its own, which then
+    serves as the checkpoint folder of its Spark context.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -41,7 +41,6 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="fareline-")
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
