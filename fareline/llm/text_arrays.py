@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 16
 _MASK = (1 << 64) - 1
@@ -111,16 +112,25 @@ def runs_of(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
-    """Cuts record batches so that each holds about ``limit`` bytes of text (or one longer text), and gives the texts as UTF-8."""
+def pieces(batches: Iterator[pa.RecordBatch], limit: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+    """Cuts record batches so that each holds about ``limit`` bytes of text (or one longer text), and gives the texts as UTF-8.
+
+    The text is the column ``text``, or that field of the struct column ``document``.
+    """
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        texts = batch.column(batch.schema.get_field_index(column)).cast(pa.binary())
-        size = np.cumsum([len(t) if t else 0 for t in (texts.to_pylist() if batch.num_rows else [])])
+        if "text" in batch.schema.names:
+            texts = batch.column("text").cast(pa.binary())
+        else:
+            texts = batch.column("document").field("text").cast(pa.binary())
+        size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         first = 0
         while first < batch.num_rows:
             before = int(size[first - 1]) if first else 0
             last = max(first + 1, int(np.searchsorted(size, before + limit, "right")))
             yield batch.slice(first, last - first), texts.slice(first, last - first).to_pylist()
             first = last
+
+
+def with_columns(batch: pa.RecordBatch, **columns) -> pa.RecordBatch:
+    """The batch's first column and new ones."""
+    return pa.RecordBatch.from_arrays([batch.column(0), *columns.values()], [batch.schema.names[0], *columns])
