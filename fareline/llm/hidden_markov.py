@@ -31,6 +31,7 @@ from fareline.llm.language_id import held_out
 from fareline.llm.tables import stored, table
 
 CLASSES, STRETCH = 2048, 64
+_PARTS = 6
 #: Most common words that tasks hold (16 bytes each).
 _COMMON = 1 << 19
 #: Distinct words whose counts a task gathers before it hands them on.
@@ -43,12 +44,10 @@ def _tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     buf, at = text_arrays.joined(texts)
     starts, ends = text_arrays.word_spans(buf)
     hashes = np.maximum(text_arrays.hash_spans(buf, starts, ends), np.uint64(1))
-    ending = np.zeros(len(starts), np.uint64)
+    ending = np.zeros(len(starts), np.uint32)
     for back in (1, 2, 3):
-        letter = buf[np.maximum(ends - back, starts)].astype(np.uint64)
-        letter |= np.uint64(32) * ((letter >= 65) & (letter <= 90)).astype(np.uint64)
-        ending = ending << np.uint64(8) | letter
-    classes = 1 + text_arrays.mix(ending) % np.uint64(CLASSES - 1)
+        ending = ending << np.uint32(8) | buf[np.maximum(ends - back, starts)]
+    classes = 1 + text_arrays.mix(ending.astype(np.uint64)) % np.uint64(CLASSES - 1)
     last = np.searchsorted(starts, at[1:])
     return np.insert(hashes, last, _END), np.insert(classes.astype(np.int64), last, 0), np.concatenate([[0], last + np.arange(1, len(texts) + 1)])
 
@@ -72,52 +71,54 @@ class StateModel:
     emits: np.ndarray
 
     def expected(self, rows: np.ndarray) -> np.ndarray:
-        """Expected numbers of first states, transitions and emissions in the rows, end to end, and their log likelihood."""
+        """Expected numbers of first states, transitions and emissions in the rows, end to end."""
         states, n = len(self.first), len(rows)
-        chance = self.emits[rows.T]
-        ahead, scale = np.empty((STRETCH, n, states)), np.empty((STRETCH, n, 1))
+        columns = np.ascontiguousarray(rows.T)
+        chance = self.emits[columns]
+        ahead, scale = np.empty((STRETCH, n, states), np.float32), np.empty((STRETCH, n, 1), np.float32)
         now = self.first * chance[0]
         for t in range(STRETCH):
             if t:
                 now = (ahead[t - 1] @ self.following) * chance[t]
-            scale[t] = now.sum(1, keepdims=True)
-            ahead[t] = now / scale[t]
-        back, moves = np.ones((n, states)), np.zeros((states, states))
-        seen = np.empty_like(ahead)
+            np.dot(now, np.ones((states, 1), np.float32), out=scale[t])
+            np.divide(now, scale[t], out=ahead[t])
+        back, moves = np.ones((n, states), np.float32), np.zeros((states, states))
+        chance /= scale
+        seen = np.empty((states, STRETCH, n), np.float32)
         for t in range(STRETCH - 1, -1, -1):
-            seen[t] = ahead[t] * back
+            seen[:, t] = (ahead[t] * back).T
             if t:
-                back = chance[t] * back / scale[t]
-                moves += (ahead[t - 1] * (rows[:, t, None] >= 0)).T @ back
+                back *= chance[t]
+                moves += ahead[t - 1].T @ (back * (columns[t] >= 0)[:, None])
                 back = back @ self.following.T
-        inside = rows.T >= 0
-        emitted = [np.bincount(rows.T[inside], seen[..., k][inside], CLASSES) for k in range(states)]
-        return np.concatenate([seen[0].sum(0), (moves * self.following).ravel(), *emitted, [np.log(scale).sum()]])
+        # Class -1 comes last and is dropped: there is no token.
+        place = np.where(columns >= 0, columns, CLASSES).ravel()
+        emitted = [np.bincount(place, own.ravel(), CLASSES + 1)[:-1] for own in seen]
+        return np.concatenate([seen[:, 0].sum(1), (moves * self.following).ravel(), *emitted])
 
     @staticmethod
     def of(counts: np.ndarray, states: int) -> StateModel:
-        first, moves, emitted = counts[:states], counts[states : states * (states + 1)].reshape(states, states), counts[states * (states + 1) : -1].reshape(states, CLASSES)
+        first, moves, emitted = counts[:states], counts[states : states * (states + 1)].reshape(states, states), counts[states * (states + 1) :].reshape(states, CLASSES)
         share = lambda x, more: (x + more) / (x + more).sum(-1, keepdims=True)
         overall = share(emitted.sum(0), 0.01)
-        return StateModel(share(first, 0.1), share(moves, 0.1), np.vstack([share(emitted, 10 * overall).T, np.ones(states)]))
+        return StateModel(*(x.astype(np.float32) for x in (share(first, 0.1), share(moves, 0.1), np.vstack([share(emitted, 10 * overall).T, np.ones(states)]))))
 
     def log_chances(self, classes: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each text's whole class sequence."""
         rows, text, begins = _stretches(classes, at)
         states, logs = len(self.first), np.zeros(len(rows))
-        product = np.repeat(np.eye(states)[None], len(rows), 0)
-        for t in range(STRETCH):
-            step = (product.reshape(-1, states) @ self.following).reshape(product.shape)
-            if not t:
-                step[begins] = product[begins]
-            step *= self.emits[rows[:, t]][:, None]
-            # After a text's end the sum over states must not change, so nothing is multiplied.
-            product = np.where(rows[:, t, None, None] >= 0, step, product)
+        # After a text's end states still follow each other, which leaves their sum as it is.
+        emits, following, first = (x.astype(float) for x in (self.emits, self.following, self.first))
+        following /= following.sum(1, keepdims=True)
+        product = np.where(begins[:, None, None], np.eye(states), following) * emits[rows[:, 0]][:, None]
+        for t in range(1, STRETCH):
+            product = (product.reshape(-1, states) @ following).reshape(product.shape)
+            product *= emits[rows[:, t]][:, None]
             if t % 8 == 7:
                 top = product.max((1, 2))
                 product /= top[:, None, None]
                 logs += np.log(top)
-        total, now = np.bincount(text, logs, len(at) - 1), np.repeat(self.first[None], len(at) - 1, 0)
+        total, now = np.bincount(text, logs, len(at) - 1), np.repeat(first[None] / first.sum(), len(at) - 1, 0)
         begin = np.flatnonzero(begins)
         length = np.diff(np.append(begin, len(rows)))
         order = np.argsort(-length, kind="stable")
@@ -130,35 +131,44 @@ class StateModel:
         return total
 
 
-def learn_states(texts: DataFrame, states: int = 6, passes: int = 8) -> StateModel:
-    """Baum-Welch over all rows of ``texts`` (column ``text``)."""
+def learn_states(texts: DataFrame, states: int = 6, sweeps: int = 2) -> StateModel:
+    """Baum-Welch over all rows of ``texts`` (column ``text``), ``sweeps`` times.
+
+    The stretches are dealt into parts.  After each part its expected counts
+    replace those of its last turn, and the model is made from the sum over
+    parts, so it improves many times in one sweep.
+    """
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, own in text_arrays.pieces(batches):
             _, classes, at = _tokens(own)
-            yield pa.record_batch([pa.array([_stretches(classes, at)[0].astype(np.int16).tobytes()], pa.binary())], ["rows"])
+            rows = _stretches(classes, at)[0].astype(np.int16)
+            yield pa.record_batch([pa.array([rows[i::_PARTS].tobytes()], pa.binary()) for i in range(_PARTS)], names)
 
-    stretches = stored(texts.mapInArrow(sequences, "rows binary"), "class-sequences")
-    size = states * (states + 1 + CLASSES) + 1
+    names = [f"part_{i}" for i in range(_PARTS)]
+    stretches = stored(texts.mapInArrow(sequences, ", ".join(f"{x} binary" for x in names)), "class-sequences")
+    size = states * (states + 1 + CLASSES)
     # States start from classes dealt by a fixed rule, and stay with a text for long.
     lean = np.random.RandomState(7).gamma(2.0, size=(states, CLASSES))
-    counts = np.concatenate([np.ones(states), (1000 * (np.eye(states) * 20 * states + 1)).ravel(), (1000 * lean).ravel(), [0.0]])
-    for _ in range(passes):
+    counts = np.concatenate([np.ones(states), (1000 * (np.eye(states) * 20 * states + 1)).ravel(), (1000 * lean).ravel()])
+    latest: dict[str, np.ndarray] = {}
+    for name in names * sweeps:
         sent = texts.sparkSession.sparkContext.broadcast(StateModel.of(counts, states))
 
         def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             total = np.zeros(size)
             for batch in batches:
-                for packed in batch.column("rows"):
+                for packed in batch.column(0):
                     rows = np.frombuffer(packed.as_buffer(), np.int16).reshape(-1, STRETCH)
                     for i in range(0, len(rows), 1024):
                         total += sent.value.expected(rows[i : i + 1024])
             there = np.flatnonzero(total)
             yield pa.record_batch([pa.array(there), pa.array(total[there])], ["place", "n"])
 
-        summed = stretches.mapInArrow(count, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(size)
-        counts[summed["place"].to_numpy()] = summed["n"].to_numpy()
+        summed = stretches.select(name).mapInArrow(count, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        latest[name] = np.zeros(size)
+        latest[name][summed["place"].to_numpy()] = summed["n"].to_numpy()
+        counts = sum(latest.values())
     return StateModel.of(counts, states)
 
 
@@ -190,7 +200,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, class int, n long").groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("n"))
 
 
-def score_texts(documents: DataFrame, training: Column, states: int = 6, passes: int = 8) -> DataFrame:
+def score_texts(documents: DataFrame, training: Column, states: int = 6, sweeps: int = 2) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for each row of ``documents``.
 
     The rows where ``training`` is true are learned from.  Scores are log10
@@ -202,7 +212,7 @@ def score_texts(documents: DataFrame, training: Column, states: int = 6, passes:
     end.  Repeated rows are scored one by one, and other columns are ignored.
     """
     spark, texts = documents.sparkSession, documents.where(training).select("text")
-    model = learn_states(texts, states, passes)
+    model = learn_states(texts, states, sweeps)
     counts = stored(count_words(texts), "word-counts")
     per_class = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
     sizes = np.ones(CLASSES)

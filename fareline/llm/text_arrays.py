@@ -10,22 +10,16 @@ however long a text is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 16
-_MASK = (1 << 64) - 1
-_STEP = 0x9E3779B97F4A7C15
-
-
-def _mix_int(x: int) -> int:
-    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & _MASK
-    x = (x ^ (x >> 27)) * 0x94D049BB133111EB & _MASK
-    return x ^ (x >> 31)
 
 
+@lru_cache(4)
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.ones(n, np.uint64)
     out[1:] = np.uint64(base)
@@ -34,9 +28,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.array([_mix_int((b + 32 if 65 <= b <= 90 else b) * _STEP + 1 & _MASK) for b in range(256)], np.uint64)
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
+_LOWER = bytes(range(256)).lower()
 #: Bytes that belong to a word: all but the ASCII white space.
 NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 #: Bytes of ASCII letters and digits and of all non-ASCII characters.
@@ -54,30 +47,27 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _span_hashes(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of non-empty byte spans of one block."""
-    size = 1 << max(10, int(len(buf)).bit_length())
-    if size not in _POWERS:
-        _POWERS.clear()
-        _POWERS[size] = _powers(_BASE, size), _powers(_INVERSE, size)
-    up, down = _POWERS[size]
+    size = max(2 * BLOCK_BYTES, 1 << len(buf).bit_length())
+    up, down = _powers(_BASE, size), _powers(_INVERSE, size)
     total = np.zeros(len(buf) + 1, np.uint64)
-    values = _BYTE_VALUES[buf]
+    values = buf.astype(np.uint64)
     values *= up[: len(buf)]
     np.cumsum(values, out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def joined(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as one byte array, a line feed after each, and where each starts (and the end)."""
+    """The texts in lower case (ASCII letters only) as one byte array, a line feed after each, and where each starts (and the end)."""
     texts = [t or b"" for t in texts]
     at = np.zeros(len(texts) + 1, np.int64)
     np.cumsum([len(t) + 1 for t in texts], out=at[1:])
-    return np.frombuffer(b"\n".join([*texts, b""]), np.uint8), at
+    return np.frombuffer(b"\n".join([*texts, b""]).translate(_LOWER), np.uint8), at
 
 
 def word_spans(buf: np.ndarray, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of ``word_bytes``."""
     inside = np.zeros(len(buf) + 2, np.int8)
-    inside[1:-1] = word_bytes[buf]
+    inside[1:-1] = np.frombuffer(buf.tobytes().translate(word_bytes.tobytes()), np.int8)
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     return edges[::2], edges[1::2]
 
