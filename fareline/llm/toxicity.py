@@ -1,6 +1,7 @@
 """Toxicity of texts by a classifier that ignores which group is mentioned.
 
-A logistic model scores the words a text contains.  In each labelled text that
+A logistic model scores the words a text contains and how they begin, which
+also catches rare forms of an insult.  In each labelled text that
 names a group of people, the names are also swapped for those of other groups;
 training penalises the squared change of the score, so that neutral mentions of
 a group that is often insulted are not taken for insults.
@@ -37,15 +38,22 @@ IDENTITY_TERMS = (
 )
 
 
+_BEGINNING = 4
+
+
 def _words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    return text_arrays.words(texts, text_arrays.ALPHANUMERIC)
+    """Each word's hash followed by that of its beginning, and where each text's begin (and the end)."""
+    buf, at = text_arrays.joined(texts)
+    starts, ends = text_arrays.word_spans(buf, text_arrays.ALPHANUMERIC)
+    beginning = text_arrays.hash_spans(buf, starts, np.minimum(ends, starts + _BEGINNING))
+    return np.stack([text_arrays.hash_spans(buf, starts, ends), text_arrays.mix(beginning)], 1).ravel(), 2 * np.searchsorted(starts, at)
 
 
 def _swaps() -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the identity terms, and of the next name in each one's line."""
-    one = lambda word: _words([word.encode()])[0][0]
-    pairs = sorted((one(a), one(b)) for line in IDENTITY_TERMS for a, b in zip(line, line[1:] + line[:1]))
-    return np.array([a for a, _ in pairs], np.uint64), np.array([b for _, b in pairs], np.uint64)
+    """Hashes of the identity terms, and of the next name in each one's line and of its beginning."""
+    one = lambda word: _words([word.encode()])[0]
+    pairs = sorted((one(a)[0], *one(b)) for line in IDENTITY_TERMS for a, b in zip(line, line[1:] + line[:1]))
+    return np.array([a for a, _, _ in pairs], np.uint64), np.array([b for _, *b in pairs], np.uint64)
 
 
 def _present(hashes: np.ndarray, at: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,11 +96,12 @@ def _fit(x: np.ndarray, swapped: np.ndarray, y: np.ndarray, fairness: float, rid
     return weights[:-1], float(weights[-1])
 
 
-def train(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_words: int = 512, fairness: float = 1.0, ridge: float = 0.3) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_words: int = 512, telling_by: float = 8.0, fairness: float = 1.0, ridge: float = 0.1) -> ToxicityModel:
     """Learns ``labels.toxic`` of a fixed sample of about ``max_rows`` labelled documents.
 
-    The words are those that tell toxic texts from others best (by the
-    likelihood ratio of their document counts), and the identity terms.  A
+    The words and beginnings are those that tell toxic texts from others best
+    (by the log likelihood ratio of their document counts, ``telling_by`` at
+    least), and the identity terms.  A
     document with several labels is toxic if one says so; null labels and
     labels without a document are left out.  Without any the score is 0.5.
     """
@@ -122,17 +131,18 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_w
         (F.col("toxic"), both * n_toxic / all_), (F.col("clean"), both * n_clean / all_),
         (n_toxic - F.col("toxic"), (all_ - both) * n_toxic / all_), (n_clean - F.col("clean"), (all_ - both) * n_clean / all_)))
     telling = (sample.mapInArrow(counts, "word long, toxic double, clean double").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-               .where(both > 2).orderBy(F.desc(ratio), "word").limit(max_words).select("word").toArrow())
+               .where(ratio >= telling_by).orderBy(F.desc(ratio), "word").limit(max_words).select("word").toArrow())
     terms, other = _swaps()
     features = np.unique(np.concatenate([telling["word"].to_numpy().view(np.uint64), terms]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_arrays.pieces(batches):
             hashes, at = _words(texts)
-            place = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
-            named = terms[place] == hashes
+            pairs = hashes.reshape(-1, 2)
+            place = np.minimum(np.searchsorted(terms, pairs[:, 0]), len(terms) - 1)
+            named = terms[place] == pairs[:, 0]
             cuts, out = np.arange(len(texts) + 1), []
-            for words in (hashes, np.where(named, other[place], hashes)):
+            for words in (hashes, np.where(named[:, None], other[place], pairs).ravel()):
                 text, feature = _present(words, at, features)
                 out.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(text, cuts), pa.int32()), pa.array(feature.astype(np.int32))))
             yield pa.record_batch([batch.column("toxic"), *out], ["toxic", "has", "swapped"])
