@@ -29,7 +29,8 @@ def text_measures(documents: DataFrame) -> DataFrame:
     ``n_words``; ``word_chars``; ``n_symbols``, characters of ``#*$%&|<>``;
     ``n_lines`` with a word, and ``n_dup_lines`` of them equal to an earlier
     one; ``n_repeat_words``, words in runs of three that the text has twice or
-    more; ``n_capitals``; ``n_shouts``, exclamation marks; ``n_ends``, lines
+    more; ``n_capitals``; ``n_shouts``, exclamation marks;
+    ``n_symbol_runs``, pairs of neighbouring symbols; ``n_ends``, lines
     that end a sentence.
     """
     text = F.coalesce("text", F.lit(""))
@@ -37,7 +38,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_SPACE)) != "")
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("long")
-    split = documents.select("*", words.alias("_words"), lines.alias("_lines"), count("[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_capitals"), count("!").alias("n_shouts"))
+    split = documents.select("*", words.alias("_words"), lines.alias("_lines"), count("[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_capitals"), count("!").alias("n_shouts"), count(r"[^\s\p{L}\p{N}.,!?-]{2}").alias("n_symbol_runs"))
     size = lambda of: F.size(of).cast("long")
     # Windows of three words as hashes; sorted, equal ones are neighbours.
     hashes = F.slice(F.transform("_words", lambda word, at: F.xxhash64(word, F.get("_words", at + 1), F.get("_words", at + 2))), 1, F.greatest(F.size("_words") - 2, F.lit(0)))
@@ -48,7 +49,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
     twice = F.filter("_placed", lambda _, at: F.coalesce(hash_at(at) == hash_at(at + 1), F.lit(False)) | F.coalesce((at > 0) & (hash_at(at) == hash_at(at - 1)), F.lit(False)))
     covered = F.flatten(F.transform(twice, lambda x: F.transform(F.array(F.lit(0), F.lit(1), F.lit(2)), lambda k: x.bitwiseAND(F.lit(_PLACE)) + k)))
     return placed.select(
-        *documents.columns, "n_words", "word_chars", "n_symbols", "n_capitals", "n_shouts", size("_lines").alias("n_lines"),
+        *documents.columns, "n_words", "word_chars", "n_symbols", "n_capitals", "n_shouts", "n_symbol_runs", size("_lines").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         size(F.filter("_lines", lambda line: F.btrim(line, F.lit(_SPACE)).rlike("[.!?…][\"')]*$"))).alias("n_ends"),
         F.when(F.size(F.array_distinct("_hashes")) == F.size("_hashes"), 0).otherwise(size(F.array_distinct(covered))).cast("long").alias("n_repeat_words"))
@@ -66,6 +67,7 @@ def votes() -> dict[str, Column]:
         "length": _vote(F.col("n_words") >= 100, F.col("n_words") < 50),
         "word_length": _vote((F.col("word_chars") / F.greatest("n_words", F.lit(1))).between(3.5, 9), ~(F.col("word_chars") / F.greatest("n_words", F.lit(1))).between(3, 12)),
         "symbols": _vote(per_word("n_symbols") < 0.02, per_word("n_symbols") > 0.1),
+        "symbol_runs": _vote(per_word("n_symbol_runs") < 0.02, per_word("n_symbol_runs") > 0.1),
         "repeated_words": _vote(per_word("n_repeat_words") < 0.2, per_word("n_repeat_words") > 0.5),
         "repeated_lines": _vote((F.col("n_lines") > 1) & (F.col("n_dup_lines") == 0), 10 * F.col("n_dup_lines") > 3 * F.col("n_lines")),
         "capitals": _vote(F.col("n_capitals") / letters < 0.1, F.col("n_capitals") / letters > 0.4),
@@ -83,24 +85,22 @@ def _good_chance(rules: list[str], prior: float, chances: dict[str, dict[int, tu
     return 1 / (1 + F.exp(-odds))
 
 
-def learn_votes(measured: DataFrame, rules: list[str], passes: int = 12) -> Column:
+def learn_votes(measured: DataFrame, rules: list[str], passes: int = 8) -> Column:
     """Fits the model to all rows of ``measured`` and returns the probability of a good text as a column.
 
-    Rules are taken to be right three times in four at first, and four texts in
-    five to be good.  One is added to every count, so that no vote is ever proof.
+    At first a vote for bad is taken to be rare on good texts, and other votes
+    to tell little.  One is added to every count, so that no vote is ever proof.
     """
-    combinations = stored(measured.groupBy(*rules).agg(F.count("*").alias("texts")), "vote-combinations")
-    chances, prior = {rule: {-1: (0.45, 0.15), 0: (0.4, 0.4), 1: (0.15, 0.45)} for rule in rules}, 0.8
+    combinations = stored(measured.groupBy(*rules).agg(F.count("*").alias("texts")).coalesce(1), "vote-combinations")
+    chances, prior = {rule: {-1: (0.3, 0.01), 0: (0.2, 0.2), 1: (0.5, 0.79)} for rule in rules}, 0.5
+    each = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("vote")) for rule in rules)))
     for _ in range(passes):
-        good = _good_chance(rules, prior, chances)
-        sums = {(rule, vote, of): F.sum(F.when(F.col(rule) == vote, F.col("texts") * part).otherwise(0.0))
-                for rule in rules for vote in (-1, 0, 1) for of, part in ((0, 1 - F.col("good")), (1, F.col("good")))}
-        row = combinations.withColumn("good", good).agg(F.sum(F.col("texts") * F.col("good")), F.sum("texts"), *sums.values()).first()
-        n_good, n = row[0] or 0.0, row[1] or 0
-        found = dict(zip(sums, row[2:]))
-        prior = (n_good + 1) / (n + 2)
-        totals = (n - n_good + 3, n_good + 3)
-        chances = {rule: {vote: tuple(((found[rule, vote, of] or 0.0) + 1) / totals[of] for of in (0, 1)) for vote in (-1, 0, 1)} for rule in rules}
+        weighed = combinations.select("texts", (F.col("texts") * _good_chance(rules, prior, chances)).alias("good"), each.alias("cast"))
+        found = {(row["rule"], row["vote"]): (row["texts"] - row["good"], row["good"]) for row in
+                 weighed.groupBy("cast.rule", "cast.vote").agg(F.sum("texts").alias("texts"), F.sum("good").alias("good")).collect()}
+        n_bad, n_good = (sum(found.get((rules[0], vote), (0, 0))[of] for vote in (-1, 0, 1)) for of in (0, 1))
+        prior = (n_good + 1) / (n_bad + n_good + 2)
+        chances = {rule: {vote: tuple((n + 1) / (total + 3) for n, total in zip(found.get((rule, vote), (0, 0)), (n_bad, n_good))) for vote in (-1, 0, 1)} for rule in rules}
     return _good_chance(rules, prior, chances)
 
 
