@@ -12,8 +12,11 @@ reaches a threshold.  The join is a grouped prefix join:
    Where few groups meet, all pairs are; where many meet (a passage that many
    documents share, or thousands of near copies), each is paired with one of
    them only.
-4. The candidates' members are verified on their whole shingle sets, and links
-   are closed to components.
+4. Each set has parity bits: shingles are dealt to 1,024 places, and a bit says
+   whether a place got an odd number.  Two sets differ in as many shingles as
+   bits at least, so most candidates that only share a passage are ruled out.
+   The others are verified on their whole shingle sets, and links are closed
+   to components.
 5. Groups that met in a crowded place and are still in different components are
    then expanded and verified pair by pair, so no link between components is
    missed.  Pairs inside one component could add nothing.
@@ -40,11 +43,13 @@ from fareline.llm.tables import stored, table
 #: Shingles of one stretch of documents in which common shingles are looked for.
 _STRETCH = 1 << 21
 #: Most common shingles that the order of shingles knows (8 bytes each).
-_COMMON = 1 << 18
+_COMMON = 1 << 20
 #: Prefix shingles that one task compares.
 _BIN = 1 << 21
 #: Groups at one shingle up to which all pairs are candidates at once.
 _FEW = 8
+#: 64-bit words of a set's parity bits.
+_PARITY_WORDS = 16
 #: 64-bit words of the filter on sets that may be needed (a fixed 4 MB).
 _FILTER_WORDS = 1 << 19
 
@@ -66,6 +71,11 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(text_arrays.mix(np.add.reduce(text_arrays.mix(shingles + np.uint64(len(shingles))), keepdims=True)).view(np.int64)[0])
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * _PARITY_WORDS), minlength=64 * _PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _prefix_size(n, percent: int):
     return n - (percent * n + 99) // 100 + 1
 
@@ -110,12 +120,13 @@ def _prefixes(width: int, percent: int, common, bins: int):
         groups: list[int] = []
         sizes: list[int] = []
         members: list[int] = []
+        parities: list[np.ndarray] = []
 
         def packed() -> Iterator[pa.RecordBatch]:
             if not groups:
                 return
             group, size, member = np.array(groups, np.int64), np.array(sizes, np.int64), np.array(members, np.int64)
-            every = np.concatenate(shingles)
+            every, parity = np.concatenate(shingles), np.stack(parities, 1)
             owner = np.repeat(np.arange(len(groups), dtype=np.uint32), [len(x) for x in shingles])
             to = (every % np.uint64(bins)).astype(np.int64)
             home = group % bins
@@ -127,8 +138,8 @@ def _prefixes(width: int, percent: int, common, bins: int):
                 own, index = np.unique(owner[part], return_inverse=True)
                 here = home == b
                 if len(part) or here.any():
-                    rows.append((b, every[part].tobytes(), index.astype(np.uint16 if len(own) < 65536 else np.uint32).tobytes(), group[own].tobytes(), size[own].astype(np.uint32).tobytes(), np.stack([group[here], size[here], member[here]]).tobytes()))
-            for kept in (shingles, groups, sizes, members):
+                    rows.append((b, every[part].tobytes(), index.astype(np.uint16 if len(own) < 65536 else np.uint32).tobytes(), group[own].tobytes(), size[own].astype(np.uint32).tobytes(), np.vstack([group[here], size[here], member[here], parity[:, here]]).tobytes()))
+            for kept in (shingles, groups, sizes, members, parities):
                 kept.clear()
             yield pa.record_batch([pa.array(x, pa.int32() if not i else pa.binary()) for i, x in enumerate(zip(*rows))], _PACKED_NAMES)
 
@@ -146,6 +157,7 @@ def _prefixes(width: int, percent: int, common, bins: int):
                     first = np.concatenate([first, last[: _prefix_size(n, percent) - len(first)]])
                 group = _set_id(np.append(np.sort(first), np.uint64(n)))
                 members.append(one)
+                parities.append(_parity(every))
                 groups.append(group)
                 sizes.append(n)
                 shingles.append(first if group not in seen else first[:0])
@@ -158,11 +170,13 @@ def _prefixes(width: int, percent: int, common, bins: int):
 
 
 _PACKED_NAMES = ["bin", "shingles", "owners", "groups", "sizes", "members"]
-_MET = "kind string, x long, nx long, y long, ny long"
+_MET = "kind string, x long, nx long, y long, ny long, bits array<long>"
 
 
-def _met(kind: str, x: np.ndarray, nx: np.ndarray, y: np.ndarray, ny: np.ndarray) -> pa.Table:
-    return pa.table([pa.array([kind] * len(x), pa.string()), *(pa.array(v.astype(np.int64, copy=False)) for v in (x, nx, y, ny))], ["kind", "x", "nx", "y", "ny"])
+def _met(kind: str, x: np.ndarray, nx: np.ndarray, y: np.ndarray, ny: np.ndarray, bits: np.ndarray | None = None) -> pa.Table:
+    width = _PARITY_WORDS if bits is not None else 0
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * width), pa.array(np.zeros(0, np.int64) if bits is None else bits.T.ravel()))
+    return pa.table([pa.array([kind] * len(x), pa.string()), *(pa.array(v.astype(np.int64, copy=False)) for v in (x, nx, y, ny)), lists], ["kind", "x", "nx", "y", "ny", "bits"])
 
 
 def _meet(percent: int):
@@ -176,7 +190,7 @@ def _meet(percent: int):
             shingles.append(values)
             groups.append(np.frombuffer(row["groups"], np.int64)[own])
             sizes.append(np.frombuffer(row["sizes"], np.uint32)[own])
-            members.append(np.frombuffer(row["members"], np.int64).reshape(3, -1))
+            members.append(np.frombuffer(row["members"], np.int64).reshape(3 + _PARITY_WORDS, -1))
         shingle, group, size = np.concatenate(shingles), np.concatenate(groups), np.concatenate(sizes)
         member = np.unique(np.concatenate(members, 1), axis=1)
         order = np.argsort(shingle, kind="stable")
@@ -196,7 +210,7 @@ def _meet(percent: int):
         return pa.concat_tables([
             _met("pair", *pair),
             _met("crowd", shingle[many].view(np.int64), size[many], group[many], size[many]),
-            _met("member", member[0], member[1], member[2], member[1])])
+            _met("member", member[0], member[1], member[2], member[1], member[3:])])
 
     return run
 
@@ -225,8 +239,16 @@ def _needed_sets(documents: DataFrame, needed: DataFrame, width: int) -> DataFra
     return found.join(needed, "set", "left_semi").groupBy("set").agg(F.first("shingles").alias("shingles"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, percent: int) -> DataFrame:
+    """Ids ``(a, b)`` of the pairs of sets whose sizes and parity bits allow a link, once."""
+    odd = F.aggregate(F.zip_with("a.bits", "b.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    fits = pairs.where(f"a.set <> b.set and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)").where(odd * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent))
+    return fits.select(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")).distinct()
+
+
+def _verified(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets' similarity reaches the threshold."""
+    sets = stored(_needed_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), width), "shingle-sets")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,42 +289,36 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     met = stored(packed.groupBy("bin").applyInArrow(_meet(percent), _MET), "prefix-meetings")
     pairs = met.where("kind = 'pair'").select(F.col("x").alias("g"), F.col("y").alias("h")).distinct()
     crowd = met.where("kind = 'crowd'").select(F.col("x").alias("shingle"), F.col("y").alias("group"), F.col("nx").alias("n"))
-    members = met.where("kind = 'member'").select(F.col("x").alias("group"), F.col("y").alias("set"), F.col("nx").alias("n")).distinct()
+    members = met.where("kind = 'member'").select(F.col("x").alias("group"), F.col("y").alias("set"), F.col("nx").alias("n"), "bits").distinct()
 
     # First look: each group of a crowd against one of them, each member against its group's first.
-    fits = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     hubs = crowd.groupBy("shingle").agg(F.min(F.struct("group", "n")).alias("hub")).select("shingle", F.col("hub.group").alias("h"), F.col("hub.n").alias("m"))
-    near_hub = crowd.join(hubs, "shingle").where(f"group <> h and {fits}").select(F.col("h").alias("g"), F.col("group").alias("h")).distinct()
-    firsts = members.groupBy("group").agg(F.min("set").alias("first"), F.count("*").alias("sets"))
+    near_hub = crowd.join(hubs, "shingle").where(f"group <> h and 100 * least(n, m) >= {percent} * greatest(n, m)").select(F.col("h").alias("g"), F.col("group").alias("h")).distinct()
+    one = F.struct("set", "n", "bits")
+    firsts = members.groupBy("group").agg(F.min(one).alias("first"), F.count("*").alias("sets"))
     first_pairs = (pairs.union(near_hub).distinct()
                    .join(firsts.select(F.col("group").alias("g"), F.col("first").alias("a")), "g")
                    .join(firsts.select(F.col("group").alias("h"), F.col("first").alias("b")), "h").select("a", "b")
-                   .union(members.join(firsts.where("sets > 1"), "group").where("set <> first").select(F.col("first").alias("a"), F.col("set").alias("b"))))
-    first_pairs = stored(first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "first-pairs")
-    busy = pairs.select(F.explode(F.array("g", "h")).alias("group")).union(crowd.select("group")).union(firsts.where("sets > 1").select("group")).distinct()
-    needed = members.join(busy, "group", "left_semi").select("set").distinct()
-    sets = stored(_needed_sets(documents, needed, width), "shingle-sets")
-    links = stored(_verified(first_pairs, sets, percent), "first-links")
+                   .union(members.join(firsts.where("sets > 1"), "group").select(F.col("first").alias("a"), one.alias("b"))))
+    first_pairs = stored(_possible(first_pairs, percent), "first-pairs")
+    links = stored(_verified(documents, first_pairs, width, percent), "first-links")
     parts = connected_components(links)
 
     # Second look: what met but is still apart.
-    placed = stored(members.join(parts.withColumnRenamed("node", "set"), "set", "left").select("group", "set", "n", F.coalesce("component", "set").alias("part")), "placed-sets")
+    placed = stored(members.join(parts.withColumnRenamed("node", "set"), "set", "left").select("group", F.coalesce("component", "set").alias("part"), one.alias("one")), "placed-sets")
     spread = placed.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"))
     apart = (pairs.join(spread.toDF("g", "low", "high"), "g").join(spread.toDF("h", "low2", "high2"), "h")
              .where("least(low, low2) < greatest(high, high2)").select("g", "h")
              .union(spread.where("low < high").select(F.col("group").alias("g"), F.col("group").alias("h"))))
-    expanded = (apart.join(placed.toDF("g", "a", "n", "p"), "g").join(placed.toDF("h", "b", "m", "q"), "h").where(f"p <> q and {fits}").select("a", "b"))
-    crowded = crowd.select("shingle", "group").join(placed, "group").select("shingle", "set", "n", "part")
+    expanded = apart.join(placed.toDF("g", "p", "a"), "g").join(placed.toDF("h", "q", "b"), "h").where("p <> q").select("a", "b")
+    crowded = crowd.select("shingle", "group").join(placed, "group").select("shingle", "part", "one")
     parted = crowded.groupBy("shingle", "part").agg(F.count("*").alias("k"))
-    mixed = parted.groupBy("shingle").agg(F.count("*").alias("parts")).where("parts > 1")
-    parted = parted.join(mixed, "shingle", "left_semi")
+    parted = parted.join(parted.groupBy("shingle").agg(F.count("*").alias("parts")).where("parts > 1"), "shingle", "left_semi")
     facing = parted.select("shingle", F.col("part").alias("p")).join(parted.select("shingle", F.col("part").alias("q")), "shingle").where("p < q")
-    expanded = expanded.union(facing
-                              .join(crowded.toDF("shingle", "a", "n", "p"), ["shingle", "p"])
-                              .join(crowded.toDF("shingle", "b", "m", "q"), ["shingle", "q"]).where(fits).select("a", "b"))
-    second_pairs = expanded.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(first_pairs, ["a", "b"], "left_anti")
-    links = links.union(_verified(second_pairs, sets, percent))
-    parts = connected_components(links)
+    expanded = expanded.union(facing.join(crowded.toDF("shingle", "p", "a"), ["shingle", "p"]).join(crowded.toDF("shingle", "q", "b"), ["shingle", "q"]).select("a", "b"))
+    second_pairs = stored(_possible(expanded, percent).join(first_pairs, ["a", "b"], "left_anti"), "second-pairs")
+    if not second_pairs.isEmpty():
+        parts = connected_components(links.union(_verified(documents, second_pairs, width, percent)))
 
     smallest = sized.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc"))
     smallest = smallest.join(parts.withColumnRenamed("node", "set"), "set", "left").select("set", "doc", F.coalesce("component", "set").alias("part"))
