@@ -12,8 +12,8 @@ reaches a threshold.  The join is a grouped prefix join:
    Where few groups meet, all pairs are; where many meet (a passage that many
    documents share, or thousands of near copies), each is paired with one of
    them only.
-4. Each set has parity bits: shingles are dealt to 1,024 places, and a bit says
-   whether a place got an odd number.  Two sets differ in as many shingles as
+4. Each set has parity bits: shingles are dealt to about as many places as there
+   are, and a bit says whether a place got an odd number.  Two sets differ in as many shingles as
    bits at least, so most candidates that only share a passage are ruled out.
    The others are verified on their whole shingle sets, and links are closed
    to components.
@@ -48,8 +48,8 @@ _COMMON = 1 << 20
 _BIN = 1 << 21
 #: Groups at one shingle up to which all pairs are candidates at once.
 _FEW = 8
-#: 64-bit words of a set's parity bits.
-_PARITY_WORDS = 16
+#: Bytes of each shingle's hash that two sets are compared on.
+_COMPARED = 6
 #: 64-bit words of the filter on sets that may be needed (a fixed 4 MB).
 _FILTER_WORDS = 1 << 19
 
@@ -71,8 +71,14 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(text_arrays.mix(np.add.reduce(text_arrays.mix(shingles + np.uint64(len(shingles))), keepdims=True)).view(np.int64)[0])
 
 
+def _parity_words(n: int) -> int:
+    """64-bit words of a set's parity bits: the power of two that gives each shingle a bit."""
+    return 1 << max(0, (n - 1) // 64).bit_length()
+
+
 def _parity(shingles: np.ndarray) -> np.ndarray:
-    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * _PARITY_WORDS), minlength=64 * _PARITY_WORDS) & 1
+    places = 64 * _parity_words(len(shingles))
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (places - 1), minlength=places) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -126,7 +132,7 @@ def _prefixes(width: int, percent: int, common, bins: int):
             if not groups:
                 return
             group, size, member = np.array(groups, np.int64), np.array(sizes, np.int64), np.array(members, np.int64)
-            every, parity = np.concatenate(shingles), np.stack(parities, 1)
+            every = np.concatenate(shingles)
             owner = np.repeat(np.arange(len(groups), dtype=np.uint32), [len(x) for x in shingles])
             to = (every % np.uint64(bins)).astype(np.int64)
             home = group % bins
@@ -138,10 +144,11 @@ def _prefixes(width: int, percent: int, common, bins: int):
                 own, index = np.unique(owner[part], return_inverse=True)
                 here = home == b
                 if len(part) or here.any():
-                    rows.append((b, every[part].tobytes(), index.astype(np.uint16 if len(own) < 65536 else np.uint32).tobytes(), group[own].tobytes(), size[own].astype(np.uint32).tobytes(), np.vstack([group[here], size[here], member[here], parity[:, here]]).tobytes()))
+                    rows.append((b, every[part].tobytes(), index.astype(np.uint16 if len(own) < 65536 else np.uint32).tobytes(), group[own].tobytes(), size[own].astype(np.uint32).tobytes(), np.stack([group[here], size[here], member[here]]).tobytes(), b"".join(parities[i].tobytes() for i in np.flatnonzero(here))))
+            columns = [pa.array(x, pa.int32() if not i else pa.binary()) for i, x in enumerate(zip(*rows))]
             for kept in (shingles, groups, sizes, members, parities):
                 kept.clear()
-            yield pa.record_batch([pa.array(x, pa.int32() if not i else pa.binary()) for i, x in enumerate(zip(*rows))], _PACKED_NAMES)
+            yield pa.record_batch(columns, _PACKED_NAMES)
 
         for _, texts in text_arrays.pieces(batches):
             for every in _shingle_sets(texts, width):
@@ -169,13 +176,12 @@ def _prefixes(width: int, percent: int, common, bins: int):
     return run
 
 
-_PACKED_NAMES = ["bin", "shingles", "owners", "groups", "sizes", "members"]
+_PACKED_NAMES = ["bin", "shingles", "owners", "groups", "sizes", "members", "parities"]
 _MET = "kind string, x long, nx long, y long, ny long, bits array<long>"
 
 
-def _met(kind: str, x: np.ndarray, nx: np.ndarray, y: np.ndarray, ny: np.ndarray, bits: np.ndarray | None = None) -> pa.Table:
-    width = _PARITY_WORDS if bits is not None else 0
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * width), pa.array(np.zeros(0, np.int64) if bits is None else bits.T.ravel()))
+def _met(kind: str, x: np.ndarray, nx: np.ndarray, y: np.ndarray, ny: np.ndarray, bits: list[np.ndarray] | None = None) -> pa.Table:
+    lists = pa.nulls(len(x), pa.list_(pa.int64())) if bits is None else pa.array(bits, pa.list_(pa.int64()))
     return pa.table([pa.array([kind] * len(x), pa.string()), *(pa.array(v.astype(np.int64, copy=False)) for v in (x, nx, y, ny)), lists], ["kind", "x", "nx", "y", "ny", "bits"])
 
 
@@ -183,14 +189,16 @@ def _meet(percent: int):
     """One bin: ``pair`` rows of groups where few meet, ``crowd`` rows (shingle, group) where many do, ``member`` rows (group, set)."""
 
     def run(packed: pa.Table) -> pa.Table:
-        shingles, groups, sizes, members = [], [], [], []
+        shingles, groups, sizes, members, bits = [], [], [], [], {}
         for row in packed.to_pylist():
             values = np.frombuffer(row["shingles"], np.uint64)
             own = np.frombuffer(row["owners"], np.uint16 if len(row["owners"]) == 2 * len(values) else np.uint32)
             shingles.append(values)
             groups.append(np.frombuffer(row["groups"], np.int64)[own])
             sizes.append(np.frombuffer(row["sizes"], np.uint32)[own])
-            members.append(np.frombuffer(row["members"], np.int64).reshape(3 + _PARITY_WORDS, -1))
+            members.append(np.frombuffer(row["members"], np.int64).reshape(3, -1))
+            ends = np.cumsum([_parity_words(n) for n in members[-1][1].tolist()], dtype=np.int64)
+            bits |= zip(members[-1][2].tolist(), np.split(np.frombuffer(row["parities"], np.int64), ends[:-1]))
         shingle, group, size = np.concatenate(shingles), np.concatenate(groups), np.concatenate(sizes)
         member = np.unique(np.concatenate(members, 1), axis=1)
         order = np.argsort(shingle, kind="stable")
@@ -210,15 +218,15 @@ def _meet(percent: int):
         return pa.concat_tables([
             _met("pair", *pair),
             _met("crowd", shingle[many].view(np.int64), size[many], group[many], size[many]),
-            _met("member", member[0], member[1], member[2], member[1], member[3:])])
+            _met("member", member[0], member[1], member[2], member[1], [bits[one] for one in member[2].tolist()])])
 
     return run
 
 
 def _needed_sets(documents: DataFrame, needed: DataFrame, width: int) -> DataFrame:
-    """Shingle sets of the ids in ``needed`` (and a few more), from a second look at the texts.
+    """Shingle sets of the ids in ``needed``, from a second look at the texts.
 
-    A filter of fixed size keeps most other sets from being sent.
+    A filter of fixed size keeps most other sets out.
     """
     words = needed.groupBy(F.expr(f"pmod(shiftright(set, 6), {_FILTER_WORDS})").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(set & 63 as int)))").alias("bits")).toArrow()
     bits = np.zeros(_FILTER_WORDS, np.int64)
@@ -232,38 +240,45 @@ def _needed_sets(documents: DataFrame, needed: DataFrame, width: int) -> DataFra
             for every in _shingle_sets(texts, width):
                 if len(every) and (one := _set_id(every)) not in seen and int(filter_[(one >> 6) % _FILTER_WORDS]) >> (one & 63) & 1:
                     seen.add(one)
-                    rows.append((one, every.tobytes()))
+                    rows.append((one, every.view(np.uint8).reshape(-1, 8)[:, :_COMPARED].tobytes()))
             yield pa.record_batch([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["set", "shingles"])
 
-    found = documents.select("text").mapInArrow(run, "set long, shingles binary")
-    return found.join(needed, "set", "left_semi").groupBy("set").agg(F.first("shingles").alias("shingles"))
+    return documents.select("text").mapInArrow(run, "set long, shingles binary").groupBy("set").agg(F.first("shingles").alias("shingles"))
 
 
-def _possible(pairs: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
     """Ids ``(a, b)`` of the pairs of sets whose sizes and parity bits allow a link, once."""
-    odd = F.aggregate(F.zip_with("a.bits", "b.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    fits = pairs.where(f"a.set <> b.set and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)").where(odd * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent))
-    return fits.select(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")).distinct()
+    fits = pairs.where(f"a.set <> b.set and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)")
+    fits = fits.select(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b"), (F.col("a.n") + F.col("b.n")).alias("n")).distinct()
+    # Copies of a set have equal bits; the pairs come out once all the same.
+    fits = fits.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
+    differing = lambda x, y: F.zip_with(x, y, lambda p, q: p.bitwiseXOR(q))
+    # Sizes that allow a link differ by one doubling at most; the longer bits are then folded.
+    folded = lambda x: differing(F.slice(x, 1, (F.size(x) / 2).cast("int")), F.slice(x, (F.size(x) / 2).cast("int") + 1, (F.size(x) / 2).cast("int")))
+    odd = F.when(F.size("x") == F.size("y"), differing("x", "y")).when(F.size("x") > F.size("y"), differing(folded(F.col("x")), "y")).otherwise(differing("x", folded(F.col("y"))))
+    odd = F.aggregate(F.transform(odd, lambda word: F.bit_count(word)), F.lit(0), lambda total, n: total + n)
+    return fits.where(odd * (100 + percent) <= F.col("n") * (100 - percent)).select("a", "b").distinct()
 
 
 def _verified(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets' similarity reaches the threshold."""
-    sets = stored(_needed_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), width), "shingle-sets")
+    sets = _needed_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
+                packed = np.frombuffer(x.as_py() + y.as_py(), np.uint8).reshape(-1, _COMPARED)
+                both = np.zeros((len(packed), 8), np.uint8)
+                both[:, :_COMPARED] = packed
+                both = np.sort(both.view(np.uint64).ravel(), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return (pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
+            .select("a", "b", "x", "y").mapInArrow(run, "a long, b long").distinct())
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -285,22 +300,23 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     order = np.argsort(known)
     common, bins = spark.sparkContext.broadcast((known[order], rank[order])), total // _BIN + 8
 
-    packed = documents.select("text").mapInArrow(_prefixes(width, percent, common, bins), "bin int, shingles binary, owners binary, groups binary, sizes binary, members binary")
+    packed = documents.select("text").mapInArrow(_prefixes(width, percent, common, bins), "bin int, shingles binary, owners binary, groups binary, sizes binary, members binary, parities binary")
     met = stored(packed.groupBy("bin").applyInArrow(_meet(percent), _MET), "prefix-meetings")
     pairs = met.where("kind = 'pair'").select(F.col("x").alias("g"), F.col("y").alias("h")).distinct()
     crowd = met.where("kind = 'crowd'").select(F.col("x").alias("shingle"), F.col("y").alias("group"), F.col("nx").alias("n"))
-    members = met.where("kind = 'member'").select(F.col("x").alias("group"), F.col("y").alias("set"), F.col("nx").alias("n"), "bits").distinct()
+    members = met.where("kind = 'member'").select(F.col("x").alias("group"), F.col("y").alias("set"), F.col("nx").alias("n")).distinct()
+    bits = met.where("kind = 'member'").select(F.col("y").alias("set"), "bits")
 
     # First look: each group of a crowd against one of them, each member against its group's first.
     hubs = crowd.groupBy("shingle").agg(F.min(F.struct("group", "n")).alias("hub")).select("shingle", F.col("hub.group").alias("h"), F.col("hub.n").alias("m"))
     near_hub = crowd.join(hubs, "shingle").where(f"group <> h and 100 * least(n, m) >= {percent} * greatest(n, m)").select(F.col("h").alias("g"), F.col("group").alias("h")).distinct()
-    one = F.struct("set", "n", "bits")
+    one = F.struct("set", "n")
     firsts = members.groupBy("group").agg(F.min(one).alias("first"), F.count("*").alias("sets"))
     first_pairs = (pairs.union(near_hub).distinct()
                    .join(firsts.select(F.col("group").alias("g"), F.col("first").alias("a")), "g")
                    .join(firsts.select(F.col("group").alias("h"), F.col("first").alias("b")), "h").select("a", "b")
                    .union(members.join(firsts.where("sets > 1"), "group").select(F.col("first").alias("a"), one.alias("b"))))
-    first_pairs = stored(_possible(first_pairs, percent), "first-pairs")
+    first_pairs = stored(_possible(first_pairs, bits, percent), "first-pairs")
     links = stored(_verified(documents, first_pairs, width, percent), "first-links")
     parts = connected_components(links)
 
@@ -316,9 +332,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     parted = parted.join(parted.groupBy("shingle").agg(F.count("*").alias("parts")).where("parts > 1"), "shingle", "left_semi")
     facing = parted.select("shingle", F.col("part").alias("p")).join(parted.select("shingle", F.col("part").alias("q")), "shingle").where("p < q")
     expanded = expanded.union(facing.join(crowded.toDF("shingle", "p", "a"), ["shingle", "p"]).join(crowded.toDF("shingle", "q", "b"), ["shingle", "q"]).select("a", "b"))
-    second_pairs = stored(_possible(expanded, percent).join(first_pairs, ["a", "b"], "left_anti"), "second-pairs")
+    second_pairs = stored(_possible(expanded, bits, percent).join(first_pairs, ["a", "b"], "left_anti"), "second-pairs")
     if not second_pairs.isEmpty():
-        parts = connected_components(links.union(_verified(documents, second_pairs, width, percent)))
+        parts = connected_components(links.union(stored(_verified(documents, second_pairs, width, percent), "second-links")))
 
     smallest = sized.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc"))
     smallest = smallest.join(parts.withColumnRenamed("node", "set"), "set", "left").select("set", "doc", F.coalesce("component", "set").alias("part"))
