@@ -49,6 +49,10 @@ def round_cents(x: Column) -> Column:
 def money_sum(x: Column) -> Column:
     """Sum of euro amounts, NULL when every value is NULL.
 
-    Added as exact decimals and returned as DOUBLE.
+    Amounts from a millionth to 10^20 are added as exact decimals, others (and
+    the total, if there are any) as doubles; the result is a DOUBLE.
     """
-    return F.sum(x.cast(MONEY_SUM_TYPE)).cast("double")
+    usual = (x == 0) | F.abs(x).between(1e-6, 1e20)
+    exact = F.sum(F.when(usual, x).try_cast(MONEY_SUM_TYPE)).cast("double")
+    others = F.sum(F.when(~usual, x))
+    return F.when(others.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + others)

@@ -35,13 +35,15 @@ def _start(spark: SparkSession) -> None:
     session.configure(spark)
 
 
-def _lake_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lake.lake_rides(lake.read_lake_lines(spark, _table(tables_dir, "ride_lake")))
+def _lake_rides(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Lake rides; a job names the columns it needs, so no others are shuffled."""
+    return lake.lake_rides(lake.read_lake_lines(spark, _table(tables_dir, "ride_lake")),
+                           columns=list(columns) or None)
 
 
-def _zoned_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _zoned_lake(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     centroids = spark.read.parquet(_table(tables_dir, "zone_centroids"))
-    return revenue.assign_zone(_lake_rides(spark, tables_dir), centroids)
+    return revenue.assign_zone(_lake_rides(spark, tables_dir, *columns), centroids)
 
 
 def _decoded_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,63 +87,63 @@ def assign_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_by_comfort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard figure: rides and revenue per comfort class over the whole lake."""
     _start(spark)
-    return revenue.revenue_by_comfort(_lake_rides(spark, tables_dir))
+    return revenue.revenue_by_comfort(_lake_rides(spark, tables_dir, "confort", "travel_cost"))
 
 
 def revenue_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides and revenue per zone, to find high-value zones."""
     _start(spark)
-    return revenue.revenue_by_cluster(_zoned_lake(spark, tables_dir))
+    return revenue.revenue_by_cluster(_zoned_lake(spark, tables_dir, "travel_cost", "client_location"))
 
 
 def revenue_by_cluster_comfort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides and revenue per zone and comfort class."""
     _start(spark)
-    return revenue.revenue_by_cluster_comfort(_zoned_lake(spark, tables_dir))
+    return revenue.revenue_by_cluster_comfort(_zoned_lake(spark, tables_dir, "confort", "travel_cost", "client_location"))
 
 
 def daily_revenue_by_cluster_comfort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides and revenue per UTC day, zone and comfort class, for trends."""
     _start(spark)
-    return revenue.daily_revenue_by_cluster_comfort(_zoned_lake(spark, tables_dir))
+    return revenue.daily_revenue_by_cluster_comfort(_zoned_lake(spark, tables_dir, "dt", "agent_timestamp", "confort", "travel_cost", "client_location"))
 
 
 def top_revenue_zones(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` zones with the highest revenue over the lake."""
     _start(spark)
     return revenue.top_zones(
-        revenue.revenue_by_cluster(_zoned_lake(spark, tables_dir)), k)
+        revenue.revenue_by_cluster(_zoned_lake(spark, tables_dir, "travel_cost", "client_location")), k)
 
 
 def revenue_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Demand profile: rides and revenue per UTC hour of the day and class."""
     _start(spark)
-    return revenue.revenue_by_hour_of_day(_lake_rides(spark, tables_dir))
+    return revenue.revenue_by_hour_of_day(_lake_rides(spark, tables_dir, "agent_timestamp", "confort", "travel_cost"))
 
 
 def top_clients_by_revenue(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` client accounts with the highest revenue over the lake."""
     _start(spark)
-    return revenue.top_clients(_lake_rides(spark, tables_dir), k)
+    return revenue.top_clients(_lake_rides(spark, tables_dir, "client_nom", "travel_cost"), k)
 
 
 def client_location_grid(spark: SparkSession, tables_dir: str, zoom: int = 12) -> DataFrame:
     """Ride counts per map tile of the client position (dashboard map)."""
     _start(spark)
-    return revenue.location_grid(_lake_rides(spark, tables_dir), "client", zoom)
+    return revenue.location_grid(_lake_rides(spark, tables_dir, "client_location"), "client", zoom)
 
 
 def driver_location_grid(spark: SparkSession, tables_dir: str, zoom: int = 12) -> DataFrame:
     """Ride counts per map tile of the driver position (dashboard map)."""
     _start(spark)
-    return revenue.location_grid(_lake_rides(spark, tables_dir), "driver", zoom)
+    return revenue.location_grid(_lake_rides(spark, tables_dir, "driver_location"), "driver", zoom)
 
 
 def revenue_by_cluster_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the hourly revenue table from the lake and write it,
     partitioned by day; returns the table read back."""
     _start(spark)
-    hourly = revenue.hourly_revenue(_zoned_lake(spark, tables_dir))
+    hourly = revenue.hourly_revenue(_zoned_lake(spark, tables_dir, "agent_timestamp", "confort", "travel_cost", "client_location"))
     out = session.run_dir(spark, "hourly-revenue")
     files.write_hourly_table(hourly, out)
     return files.read_hourly_table(spark, out)
@@ -419,7 +421,7 @@ def raw_priced_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, f"{base}/archive", checkpoint=f"{base}/checkpoint",
         source_path=_table(tables_dir, "priced_rides"), available_now=True)
     runner.run_until_idle(query, bounded=True)
-    return spark.read.parquet(f"{base}/archive").select("partition", "offset", "dt", "value")
+    return files.read_stored(spark, f"{base}/archive", "partition int, offset long, dt date, value binary")
 
 
 def warehouse_stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,7 +432,7 @@ def warehouse_stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, f"{base}/warehouse", checkpoint=f"{base}/checkpoint",
         source_path=_table(tables_dir, "priced_rides"), available_now=True)
     runner.run_until_idle(query, bounded=True)
-    return spark.read.parquet(f"{base}/warehouse").select(
+    return files.read_warehouse(spark, f"{base}/warehouse", "partition int, offset long").select(
         "partition", "offset", *flatten.FLAT_RIDE_FIELDS, "dt")
 
 
@@ -443,8 +445,9 @@ def stream_assign_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, zones, f"{base}/scored", checkpoint=f"{base}/checkpoint",
         source_path=_table(tables_dir, "priced_rides"), available_now=True)
     runner.run_until_idle(query, bounded=True)
-    return spark.read.parquet(f"{base}/scored").select(
-        "partition", "offset", "confort", "travel_cost", "cluster_id")
+    return files.read_stored(
+        spark, f"{base}/scored",
+        "partition int, offset long, confort string, travel_cost double, cluster_id int")
 
 
 def stream_assign_learned_zone(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
@@ -460,8 +463,9 @@ def stream_assign_learned_zone(spark: SparkSession, tables_dir: str, k: int = 8)
         spark, model_dir, f"{base}/scored", checkpoint=f"{base}/checkpoint",
         source_path=_table(tables_dir, "priced_rides"), available_now=True)
     runner.run_until_idle(query, bounded=True)
-    return spark.read.parquet(f"{base}/scored").select(
-        "partition", "offset", "confort", "travel_cost", "cluster_id")
+    return files.read_stored(
+        spark, f"{base}/scored",
+        "partition int, offset long, confort string, travel_cost double, cluster_id int")
 
 
 def revenue_by_comfort_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
--- The stored hourly revenue on the UTC day of the newest lake ride.
-SELECT timezone('UTC', h.window_start) AS window_start, h.confort, h.cluster_id,
-       CAST(sum(CAST(h.revenue_eur AS DECIMAL(38, 9))) AS DOUBLE) AS revenue_eur
-FROM hourly_revenue AS h,
-     (SELECT CAST(max(agent_timestamp) AS DATE) AS d FROM lake_rides) AS last_day
-WHERE CAST(timezone('UTC', h.window_start) AS DATE) = last_day.d
-GROUP BY ALL
-ORDER BY window_start
+-- Stored revenue by hour, class and zone, for the UTC day on which the lake's newest ride was archived.
+WITH stored AS (
+    SELECT timezone('UTC', window_start) AS hour_start, confort, cluster_id,
+           CAST(revenue_eur AS DECIMAL(38, 9)) AS euros
+    FROM hourly_revenue
+)
+SELECT hour_start AS window_start, confort, cluster_id, CAST(sum(euros) AS DOUBLE) AS revenue_eur
+FROM stored
+WHERE CAST(hour_start AS DATE) = (SELECT CAST(max(agent_timestamp) AS DATE) FROM lake_rides)
+GROUP BY hour_start, confort, cluster_id
+ORDER BY hour_start

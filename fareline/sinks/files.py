@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from fareline import session
 from fareline.functions.timefmt import iso_utc_text, parse_utc_text
 from fareline.operators.revenue import merge_hourly
-from fareline.schemas import (FLAT_RIDE_FIELDS, HOURLY_REVENUE_SCHEMA,
+from fareline.schemas import (FLAT_RIDE_FIELDS, FLAT_RIDE_SCHEMA, HOURLY_REVENUE_SCHEMA,
                               LOCATION_TYPE, SEARCH_INDEX)
 
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -107,9 +108,21 @@ def append_warehouse(rides: DataFrame, path: str, table: str | None = None) -> N
         writer.parquet(path)
 
 
-def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
-    """A warehouse table written by ``append_warehouse``."""
-    return spark.read.parquet(path)
+def read_stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A table folder with a known schema; no rows if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_warehouse(spark: SparkSession, path: str, keys: str = "object_name string") -> DataFrame:
+    """A warehouse table of flat rides written by ``append_warehouse``, with the
+    ``keys`` that its rides came with."""
+    return read_stored(spark, path, T.StructType(
+        [*T.StructType.fromDDL(keys).fields, *FLAT_RIDE_SCHEMA.fields, T.StructField("dt", T.DateType())]))
 
 
 def write_hourly_table(hourly: DataFrame, path: str) -> None:

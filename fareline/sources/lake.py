@@ -75,8 +75,9 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 LAKE_COLUMNS = ["object_name"] + FLAT_RIDE_FIELDS + ["dt"]
 
 
-def lake_rides(lines: DataFrame, *, distinct_lines: bool = True) -> DataFrame:
-    """Lake rides: one row per readable line.
+def lake_rides(lines: DataFrame, *, distinct_lines: bool = True,
+               columns: list[str] | None = None) -> DataFrame:
+    """Lake rides: one row per readable line, with all or the given columns.
 
     Lines repeated with equal ``object_name`` and ``body`` count once.
     Decoded columns are functions of the line, so the repeat check is a
@@ -88,12 +89,13 @@ def lake_rides(lines: DataFrame, *, distinct_lines: bool = True) -> DataFrame:
     """
     lines = spread(lines)
     if not distinct_lines:
-        return decode_lines(lines).where("is_ride").select(*LAKE_COLUMNS)
+        return decode_lines(lines).where("is_ride").select(*(columns or LAKE_COLUMNS))
     decoded = decode_lines(
         lines.select("object_name", "body",
                      F.unhex(F.sha2(F.col("body"), 256)).alias("_body_sha")))
-    return (decoded.where("is_ride").select("_body_sha", *LAKE_COLUMNS)
-            .distinct().drop("_body_sha"))
+    kept = columns or LAKE_COLUMNS
+    key = ["_body_sha"] if "object_name" in kept else ["_body_sha", "object_name"]
+    return decoded.where("is_ride").select(*key, *kept).distinct().select(*kept)
 
 
 def lake_quarantine(lines: DataFrame) -> DataFrame:

@@ -64,20 +64,15 @@ def stream_topic(spark: SparkSession, path: str | None = None, *,
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than the session has cores over all
-    cores before expensive per-row decoding.
+    """Deal an input's rows to as many tasks as the session setting
+    ``fareline.decode.tasks`` says, before expensive per-row decoding.
 
-    Large inputs already have many splits and are left as they are; a small
-    table stored as one Parquet row group would otherwise be decoded by a
-    single task.
+    Unset by default: inputs are decoded in their own splits, without a
+    shuffle.  The setting helps when a topic or lake is stored as few, large
+    row groups.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input's splits.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    tasks = df.sparkSession.conf.get("fareline.decode.tasks", None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def holds_copies(kafka_options: dict[str, str] | None) -> bool:

@@ -72,11 +72,10 @@ def classify(value) -> tuple[str, str | None]:
 
 
 def haversine(lat1, lon1, lat2, lon2) -> float:
-    lat1, lon1, lat2, lon2 = map(math.radians, [lat1, lon1, lat2, lon2])
-    a = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) \
-        * math.sin((lon2 - lon1) / 2) ** 2
-    a = min(a, 1.0)
-    return 6371.0 * 2 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
+    """Length of the chord between the two points on a unit sphere, turned into an arc of the earth's."""
+    half = [math.sin(math.radians(end - start) / 2) for start, end in ((lat1, lat2), (lon1, lon2))]
+    shrink = math.cos(math.radians(lat1)) * math.cos(math.radians(lat2))
+    return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(half[0] ** 2 + shrink * half[1] ** 2)))
 
 
 def price(obj: dict) -> tuple[float, float]:
