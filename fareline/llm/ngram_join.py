@@ -21,6 +21,10 @@ reaches a threshold.  The join is a grouped prefix join:
    then expanded and verified pair by pair, so no link between components is
    missed.  Pairs inside one component could add nothing.
 
+A set's ``early`` shingles are a shorter prefix: the smaller of two linked sets
+of ``a`` and ``b`` shingles shares at least ``t / (1 + t) * (a + b)``, which is
+``2 * t / (1 + t)`` of its own, so it has a common shingle among them.
+
 Only the order of shingles is estimated, from those that repeat within a
 stretch of documents; a wrong estimate costs time, never a link.  Shingles and
 sets are identified by 64-bit hashes.
@@ -82,8 +86,9 @@ def _parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _prefix_size(n, percent: int):
-    return n - (percent * n + 99) // 100 + 1
+def _prefix_size(n: int, percent: float) -> int:
+    """Shingles of which one is shared by any set that has ``percent`` of the ``n``."""
+    return n - int(np.ceil(percent * n / 100 - 1e-9)) + 1
 
 
 def _survey(width: int, percent: int):
@@ -133,6 +138,7 @@ def _prefixes(width: int, percent: int, common, bins: int):
                 return
             group, size, member = np.array(groups, np.int64), np.array(sizes, np.int64), np.array(members, np.int64)
             every = np.concatenate(shingles)
+            early = np.concatenate([np.arange(len(x)) < _prefix_size(int(n), 200 * percent / (100 + percent)) for x, n in zip(shingles, sizes)])
             owner = np.repeat(np.arange(len(groups), dtype=np.uint32), [len(x) for x in shingles])
             to = (every % np.uint64(bins)).astype(np.int64)
             home = group % bins
@@ -144,7 +150,7 @@ def _prefixes(width: int, percent: int, common, bins: int):
                 own, index = np.unique(owner[part], return_inverse=True)
                 here = home == b
                 if len(part) or here.any():
-                    rows.append((b, every[part].tobytes(), index.astype(np.uint16 if len(own) < 65536 else np.uint32).tobytes(), group[own].tobytes(), size[own].astype(np.uint32).tobytes(), np.stack([group[here], size[here], member[here]]).tobytes(), b"".join(parities[i].tobytes() for i in np.flatnonzero(here))))
+                    rows.append((b, every[part].tobytes(), index.astype(np.uint16 if len(own) < 65536 else np.uint32).tobytes(), group[own].tobytes(), size[own].astype(np.uint32).tobytes(), np.packbits(early[part]).tobytes(), np.stack([group[here], size[here], member[here]]).tobytes(), b"".join(parities[i].tobytes() for i in np.flatnonzero(here))))
             columns = [pa.array(x, pa.int32() if not i else pa.binary()) for i, x in enumerate(zip(*rows))]
             for kept in (shingles, groups, sizes, members, parities):
                 kept.clear()
@@ -176,7 +182,7 @@ def _prefixes(width: int, percent: int, common, bins: int):
     return run
 
 
-_PACKED_NAMES = ["bin", "shingles", "owners", "groups", "sizes", "members", "parities"]
+_PACKED_NAMES = ["bin", "shingles", "owners", "groups", "sizes", "early", "members", "parities"]
 _MET = "kind string, x long, nx long, y long, ny long, bits array<long>"
 
 
@@ -189,20 +195,21 @@ def _meet(percent: int):
     """One bin: ``pair`` rows of groups where few meet, ``crowd`` rows (shingle, group) where many do, ``member`` rows (group, set)."""
 
     def run(packed: pa.Table) -> pa.Table:
-        shingles, groups, sizes, members, bits = [], [], [], [], {}
+        shingles, groups, sizes, earlies, members, bits = [], [], [], [], [], {}
         for row in packed.to_pylist():
             values = np.frombuffer(row["shingles"], np.uint64)
             own = np.frombuffer(row["owners"], np.uint16 if len(row["owners"]) == 2 * len(values) else np.uint32)
             shingles.append(values)
             groups.append(np.frombuffer(row["groups"], np.int64)[own])
             sizes.append(np.frombuffer(row["sizes"], np.uint32)[own])
+            earlies.append(np.unpackbits(np.frombuffer(row["early"], np.uint8), count=len(values)))
             members.append(np.frombuffer(row["members"], np.int64).reshape(3, -1))
             ends = np.cumsum([_parity_words(n) for n in members[-1][1].tolist()], dtype=np.int64)
             bits |= zip(members[-1][2].tolist(), np.split(np.frombuffer(row["parities"], np.int64), ends[:-1]))
-        shingle, group, size = np.concatenate(shingles), np.concatenate(groups), np.concatenate(sizes)
+        shingle, group, size, early = (np.concatenate(x) for x in (shingles, groups, sizes, earlies))
         member = np.unique(np.concatenate(members, 1), axis=1)
         order = np.argsort(shingle, kind="stable")
-        shingle, group, size = shingle[order], group[order], size[order]
+        shingle, group, size, early = shingle[order], group[order], size[order], early[order]
         starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]])) if len(shingle) else np.zeros(0, np.int64)
         counts = np.diff(np.append(starts, len(shingle)))
         pairs = [np.zeros((4, 0), np.int64)]
@@ -217,7 +224,7 @@ def _meet(percent: int):
         many = np.repeat(counts > _FEW, counts)
         return pa.concat_tables([
             _met("pair", *pair),
-            _met("crowd", shingle[many].view(np.int64), size[many], group[many], size[many]),
+            _met("crowd", shingle[many].view(np.int64), size[many], group[many], early[many]),
             _met("member", member[0], member[1], member[2], member[1], [bits[one] for one in member[2].tolist()])])
 
     return run
@@ -300,10 +307,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     order = np.argsort(known)
     common, bins = spark.sparkContext.broadcast((known[order], rank[order])), total // _BIN + 8
 
-    packed = documents.select("text").mapInArrow(_prefixes(width, percent, common, bins), "bin int, shingles binary, owners binary, groups binary, sizes binary, members binary, parities binary")
+    packed = documents.select("text").mapInArrow(_prefixes(width, percent, common, bins), "bin int, shingles binary, owners binary, groups binary, sizes binary, early binary, members binary, parities binary")
     met = stored(packed.groupBy("bin").applyInArrow(_meet(percent), _MET), "prefix-meetings")
     pairs = met.where("kind = 'pair'").select(F.col("x").alias("g"), F.col("y").alias("h")).distinct()
-    crowd = met.where("kind = 'crowd'").select(F.col("x").alias("shingle"), F.col("y").alias("group"), F.col("nx").alias("n"))
+    crowd = met.where("kind = 'crowd'").select(F.col("x").alias("shingle"), F.col("y").alias("group"), F.col("nx").alias("n"), F.col("ny").alias("early"))
     members = met.where("kind = 'member'").select(F.col("x").alias("group"), F.col("y").alias("set"), F.col("nx").alias("n")).distinct()
     bits = met.where("kind = 'member'").select(F.col("y").alias("set"), "bits")
 
@@ -327,11 +334,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
              .where("least(low, low2) < greatest(high, high2)").select("g", "h")
              .union(spread.where("low < high").select(F.col("group").alias("g"), F.col("group").alias("h"))))
     expanded = apart.join(placed.toDF("g", "p", "a"), "g").join(placed.toDF("h", "q", "b"), "h").where("p <> q").select("a", "b")
-    crowded = crowd.select("shingle", "group").join(placed, "group").select("shingle", "part", "one")
-    parted = crowded.groupBy("shingle", "part").agg(F.count("*").alias("k"))
-    parted = parted.join(parted.groupBy("shingle").agg(F.count("*").alias("parts")).where("parts > 1"), "shingle", "left_semi")
-    facing = parted.select("shingle", F.col("part").alias("p")).join(parted.select("shingle", F.col("part").alias("q")), "shingle").where("p < q")
-    expanded = expanded.union(facing.join(crowded.toDF("shingle", "p", "a"), ["shingle", "p"]).join(crowded.toDF("shingle", "q", "b"), ["shingle", "q"]).select("a", "b"))
+    # Of two linked sets, the smaller has a common shingle among its first still (see ``early``), where common ones are rare.
+    crowded = crowd.select("shingle", "group", "early").join(placed, "group").select("shingle", "part", "one", "early")
+    parted = crowded.groupBy("shingle", "part").agg(F.max("early").alias("early"))
+    parted = parted.join(parted.groupBy("shingle").agg(F.count("*").alias("parts"), F.max("early").alias("any")).where("parts > 1 and any = 1"), "shingle", "left_semi")
+    facing = parted.where("early = 1").select("shingle", F.col("part").alias("p")).join(parted.select("shingle", F.col("part").alias("q")), "shingle").where("p <> q")
+    expanded = expanded.union(facing.join(crowded.where("early = 1").drop("early").toDF("shingle", "p", "a"), ["shingle", "p"])
+                              .join(crowded.drop("early").toDF("shingle", "q", "b"), ["shingle", "q"]).where("a.n <= b.n").select("a", "b"))
     second_pairs = stored(_possible(expanded, bits, percent).join(first_pairs, ["a", "b"], "left_anti"), "second-pairs")
     if not second_pairs.isEmpty():
         parts = connected_components(links.union(stored(_verified(documents, second_pairs, width, percent), "second-links")))
