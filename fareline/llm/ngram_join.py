@@ -25,9 +25,9 @@ A set's ``early`` shingles are a shorter prefix: the smaller of two linked sets
 of ``a`` and ``b`` shingles shares at least ``t / (1 + t) * (a + b)``, which is
 ``2 * t / (1 + t)`` of its own, so it has a common shingle among them.
 
-Only the order of shingles is estimated, from those that repeat within a
-stretch of documents; a wrong estimate costs time, never a link.  Shingles and
-sets are identified by 64-bit hashes.
+The order of shingles comes from exact counts over all documents.  Tasks know
+the most common ones, up to a fixed number; the rest count as equally rare,
+which costs time, never a link.  Shingles and sets are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -44,11 +44,11 @@ from fareline.llm import text_arrays
 from fareline.llm.components import connected_components
 from fareline.llm.tables import stored, table
 
-#: Shingles of one stretch of documents in which common shingles are looked for.
+#: Shingles that a task gathers before it sends them on.
 _STRETCH = 1 << 21
 #: Most common shingles that the order of shingles knows (8 bytes each).
 _COMMON = 1 << 20
-#: Prefix shingles that one task compares.
+#: Shingles that one task counts or compares.
 _BIN = 1 << 21
 #: Groups at one shingle up to which all pairs are candidates at once.
 _FEW = 8
@@ -91,34 +91,71 @@ def _prefix_size(n: int, percent: float) -> int:
     return n - int(np.ceil(percent * n / 100 - 1e-9)) + 1
 
 
-def _survey(width: int, percent: int):
-    """Per document its set's id and size; per stretch the shingles that three or more of its documents have."""
+def _sizes(width: int):
+    """Per document the size and id of its set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_arrays.pieces(batches):
+            sets = [(len(x), _set_id(x) if len(x) else None) for x in _shingle_sets(texts, width)]
+            yield pa.record_batch([batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([one for _, one in sets], pa.int64())], ["doc_id", "n_shingles", "set"])
+
+    return run
+
+
+def _tallies(width: int, bins: int):
+    """Sends shingles, with the number of a task's sets that have them, to bins by range."""
+    edges = np.array([(b << 64) // bins for b in range(1, bins)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
+        seen: set[int] = set()
 
-        def common() -> pa.RecordBatch:
-            seen, times = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
+        def packed() -> pa.RecordBatch:
+            shingles, times = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
             held.clear()
-            seen, times = seen[times > 2].view(np.int64), times[times > 2]
-            empty = pa.nulls(len(seen), pa.int64())
-            return pa.record_batch([pa.array(np.zeros(len(seen), bool)), empty, empty, pa.array(seen), pa.array(times.astype(np.int64))], _SURVEY_NAMES)
+            at = np.searchsorted(shingles, edges)
+            rows = [(b, x.tobytes(), n.astype(np.uint32).tobytes()) for b, (x, n) in enumerate(zip(np.split(shingles, at), np.split(times, at))) if len(x)]
+            return pa.record_batch([pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(3)], ["bin", "shingles", "times"])
 
-        for batch, texts in text_arrays.pieces(batches):
-            sizes, ids = [], []
+        for _, texts in text_arrays.pieces(batches):
             for shingles in _shingle_sets(texts, width):
-                sizes.append(len(shingles))
-                ids.append(_set_id(shingles) if len(shingles) else None)
-                held.append(shingles)
-            yield pa.record_batch([pa.array([True] * len(sizes)), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.nulls(len(sizes), pa.int64())], _SURVEY_NAMES)
+                if len(shingles) and (one := _set_id(shingles)) not in seen:
+                    seen.add(one)
+                    held.append(shingles)
             if sum(map(len, held)) > _STRETCH:
-                yield common()
-        yield common()
+                yield packed()
+        yield packed()
 
     return run
 
 
-_SURVEY_NAMES = ["is_document", "doc_id", "n", "id", "times"]
+def _often(packed: pa.Table) -> pa.Table:
+    """The shingles of one bin that can crowd a place, with their counts."""
+    shingles = np.frombuffer(b"".join(packed["shingles"].to_pylist()), np.uint64)
+    times = np.frombuffer(b"".join(packed["times"].to_pylist()), np.uint32)
+    order = np.argsort(shingles, kind="stable")
+    shingles, times = shingles[order], times[order].astype(np.int64)
+    starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+    total = np.add.reduceat(times, starts)
+    many = total > _FEW
+    return pa.table([pa.array(shingles[starts][many].view(np.int64)), pa.array(total[many])], ["id", "times"])
+
+
+def _common_shingles(documents: DataFrame, width: int, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles, sorted, and how many sets have each: at most ``_COMMON``."""
+    tallies = documents.select("text").mapInArrow(_tallies(width, bins), "bin int, shingles binary, times binary")
+    often = stored(tallies.groupBy("bin").applyInArrow(_often, "id long, times long"), "common-shingles")
+    # Counts fall into a few hundred levels; as many of the highest are taken as fit.
+    level = F.floor(F.log2("times") * 4)
+    least, room = None, _COMMON
+    for at, n in often.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        if n > room:
+            break
+        least, room = at, room - n
+    known = often.where(level >= F.lit(least)).toArrow()
+    shingles, times = known["id"].to_numpy().view(np.uint64), known["times"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], times[order]
 
 
 def _prefixes(width: int, percent: int, common, bins: int):
@@ -299,13 +336,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     Other columns are ignored.
     """
     spark, documents = documents.sparkSession, documents.select("doc_id", "text")
-    survey = stored(documents.mapInArrow(_survey(width, percent), "is_document boolean, doc_id long, n long, id long, times long"), "shingle-survey")
-    sized = survey.where("is_document").select("doc_id", F.col("n").alias("n_shingles"), F.col("id").alias("set"))
-    total = _prefix_size(sized.agg(F.sum("n_shingles")).first()[0] or 0, percent)
-    often = survey.where("not is_document").groupBy("id").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "id").limit(_COMMON).toArrow()
-    known, rank = often["id"].to_numpy().view(np.uint64), often["times"].to_numpy()
-    order = np.argsort(known)
-    common, bins = spark.sparkContext.broadcast((known[order], rank[order])), total // _BIN + 8
+    sized = stored(documents.mapInArrow(_sizes(width), "doc_id long, n_shingles long, set long"), "shingle-sets")
+    total = sized.agg(F.sum("n_shingles")).first()[0] or 0
+    common = spark.sparkContext.broadcast(_common_shingles(documents, width, total // _BIN + 8))
+    bins = _prefix_size(total, percent) // _BIN + 8
 
     packed = documents.select("text").mapInArrow(_prefixes(width, percent, common, bins), "bin int, shingles binary, owners binary, groups binary, sizes binary, early binary, members binary, parities binary")
     met = stored(packed.groupBy("bin").applyInArrow(_meet(percent), _MET), "prefix-meetings")
