@@ -3,6 +3,8 @@
 A line's spread is the number of distinct sites it appears on.  HyperLogLog
 sketches for each line's hash, merged by Spark's aggregation, estimate it in
 little memory; lines whose estimate is near the threshold are counted exactly.
+The longer a line, the fewer sites make it widespread: a short one may recur by
+chance, a long passage does not.
 
 The lines of a copied document spread too, but their neighbours spread with
 them.  Each shared line has a first host, the shortest text with it.  Texts that
@@ -25,6 +27,8 @@ from fareline.llm.tables import stored, table
 
 #: Sketches of 2^10 registers err by 3 %; estimates this far from the threshold are certain.
 _SKETCH_BITS, _NEAR = 10, 0.25
+#: Lines of up to so many characters need all of the sites; longer ones fewer in proportion, two at least.
+_SHORT = 45
 #: Texts are compared by their smallest hashes of word runs; from this similarity on they are copies.
 _HASHES, _RUN_WORDS, _COPY = 64, 3, 0.5
 
@@ -32,7 +36,8 @@ _HASHES, _RUN_WORDS, _COPY = 64, 3, 0.5
 def _lines(documents: DataFrame, min_sites: int) -> DataFrame:
     """``row`` (a hash of the text), its ``length``, ``site``, ``at``, ``line`` (a hash) and ``needed`` sites of each line that isn't blank."""
     lines = documents.select("row", "site", F.length("text").alias("length"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.where(F.btrim("line", F.lit(" \t\r\f\v")) != "").select("row", "length", "site", "at", F.xxhash64("line").alias("line"), F.lit(min_sites).alias("needed"))
+    needed = F.greatest(F.lit(min(2, min_sites)), F.ceil(min_sites * _SHORT / F.greatest(F.length("line"), F.lit(_SHORT)))).cast("int")
+    return lines.where(F.btrim("line", F.lit(" \t\r\f\v")) != "").select("row", "length", "site", "at", F.xxhash64("line").alias("line"), needed.alias("needed"))
 
 
 def widespread_lines(lines: DataFrame) -> DataFrame:
@@ -78,7 +83,7 @@ def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: in
     """Each row of ``documents`` as the struct ``document``, with ``clean_text``, ``n_lines`` and ``n_removed``.
 
     Lines end at a line feed and are equal if all their characters are; blank
-    ones are never removed.  A line is widespread if ``min_sites`` sites
+    ones are never removed.  A short line is widespread if ``min_sites`` sites
     have it.  A null text stays null, without lines.  Equal texts are treated alike.
     """
     keyed = documents.select(F.struct("*").alias("document"), F.col("text").alias("text"), F.col(site).cast("string").alias("site"), F.xxhash64("text").alias("row"))
