@@ -146,13 +146,24 @@ class LanguageModel:
         return np.stack([np.bincount(text, score[which, k], len(texts)) for k in range(len(self.languages))], 1) if self.languages else np.zeros((len(texts), 0))
 
 
-def train(labelled: DataFrame, pieces_path: str, max_rows: int = 10_000, passes: int = 3) -> LanguageModel:
-    """Learns from ``text`` and non-null ``lang`` of a fixed sample of about ``max_rows`` rows of ``labelled``."""
+def _sample(labelled: DataFrame, max_rows: int) -> tuple[DataFrame, list[str]]:
+    """About ``max_rows`` distinct rows of each language, all of a smaller one, and every language's name."""
+    labelled = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("doc_id", "text").alias("key"))
+    sizes = stored(labelled.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")), "language-sizes")
+    # Counts err by 5 %; a language that may be small enough is taken whole.
+    share = F.when(F.col("n") <= 1.2 * max_rows, 1.0).otherwise(max_rows / F.col("n"))
+    chosen = labelled.join(F.broadcast(sizes), "lang").where(F.shiftrightunsigned("key", 11) / float(1 << 53) < share)
+    return stored(chosen.select("text", "lang", "key").distinct().select("text", "lang"), "language-sample"), sorted(r[0] for r in sizes.select("lang").collect())
+
+
+def train(labelled: DataFrame, pieces_path: str, max_rows: int = 2_500, passes: int = 3) -> LanguageModel:
+    """Learns every non-null ``lang`` of ``labelled`` from a fixed sample of its texts.
+
+    About ``max_rows`` distinct rows (``doc_id`` and ``text``) of each language
+    are used, and all rows of a language that has no more.
+    """
     vocabulary = Vocabulary(read_pieces(pieces_path))
-    labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    sample = stored(labelled.where(F.expr(f"pmod(xxhash64(text), 1000000) < {int(share * 1_000_000)}")), "language-sample")
-    languages = [r[0] for r in sample.select("lang").distinct().orderBy("lang").collect()]
+    sample, languages = _sample(labelled, max_rows)
     n = len(vocabulary.keys)
     sizes = np.array([max(1, (int(k).bit_length() + 7) // 8) for k in vocabulary.keys])
     chance = np.repeat((30.0 ** -sizes)[:, None], len(languages), 1)
