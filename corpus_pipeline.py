@@ -19,9 +19,9 @@ from fareline.llm.tables import stored, table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without letters and those that no language explains better than all others together."""
+    """Drops documents without letters, in none of the labelled languages, or that no language explains better than all others together."""
     found = identify(docs, train(docs, default_pieces()))
-    return found.where("lang_pred <> 'und' and score >= 0.5").select("document.*")
+    return found.where("explained and score >= 0.5").select("document.*")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

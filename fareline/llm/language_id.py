@@ -29,6 +29,8 @@ from fareline.llm.tables import stored, table
 PIECE_BYTES, STRETCH_BYTES = 6, 48
 _SLOT_BITS = 20
 _TINY = 1e-300
+#: Share of the background that is dealt evenly, for letters and pieces that no language has.
+_UNSEEN = 0.1
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -145,6 +147,24 @@ class LanguageModel:
             score[own] = np.log(np.maximum(_forward(self.vocabulary.find(letters), self.chance)[-1], _TINY))
         return np.stack([np.bincount(text, score[which, k], len(texts)) for k in range(len(self.languages))], 1) if self.languages else np.zeros((len(texts), 0))
 
+    def with_background(self) -> LanguageModel:
+        """Adds, as the last language, one of single letters as common as in all languages together.
+
+        Of longer pieces it has only those that no language has, and has them
+        more often than any, so it explains a text better than a language only
+        if the text has few of the language's own.
+        """
+        if not self.languages:
+            return self
+        keys, common = self.vocabulary.keys, self.chance.mean(1)
+        letters = sum(np.bincount(((keys >> np.uint64(8 * i)) & np.uint64(255)).astype(np.int64), common, 256) for i in range(PIECE_BYTES))
+        single = np.flatnonzero((keys > 0) & (keys < 256))
+        often = letters[keys[single].astype(np.int64)]
+        unknown = (self.chance < 2 * self.chance[1:].min(0)).all(1) & (keys > 0)
+        background = np.where(unknown, np.maximum(2 * self.chance.max(1), _UNSEEN / len(keys)), 0.0)[:, None]
+        background[single, 0] = (1 - _UNSEEN) * often / often.sum() + _UNSEEN / len(single)
+        return LanguageModel(self.vocabulary, [*self.languages, ""], np.hstack([self.chance, background]))
+
 
 def _sample(labelled: DataFrame, max_rows: int) -> tuple[DataFrame, list[str]]:
     """About ``max_rows`` distinct rows of each language, all of a smaller one, and every language's name."""
@@ -193,30 +213,34 @@ def train(labelled: DataFrame, pieces_path: str, max_rows: int = 2_500, passes:
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row of ``documents`` as the struct ``document``, with ``lang_pred`` and ``score``.
+    """Each row of ``documents`` as the struct ``document``, with ``lang_pred``, ``score`` and ``explained``.
 
     ``score`` is the predicted language's share of the text's probability over
     all languages, which count alike beforehand.  A text that is null or has no
     letter is ``und`` with score 0, as is every text if no language was learned.
-    Of equally likely languages the first by name is predicted.
+    Of equally likely languages the first by name is predicted.  ``explained``
+    tells whether that language makes the text likelier than its letters alone
+    do; texts in none of the learned languages are not explained.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(model)
+    sent = documents.sparkSession.sparkContext.broadcast((model.languages, model.with_background()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
+        languages, model = sent.value
         for batch, texts in text_arrays.pieces(batches):
-            logs = model.log_chances(texts)
+            logs, background = np.split(model.log_chances(texts), [len(languages)], 1)
             known = np.array([bool(t) and (bytes(t).isascii() and any(text_arrays.ALPHABETIC[list(set(t))]) or any(map(str.isalpha, set(t.decode())))) for t in texts], bool)
-            if model.languages:
+            if languages:
                 best = logs.argmax(1)
                 share = 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1)
+                explained = known & (logs.max(1) > background[:, 0])
             else:
                 best, share, known = np.zeros(len(texts), int), np.zeros(len(texts)), known & False
-            names = [model.languages[k] if ok else "und" for k, ok in zip(best, known)]
-            yield text_arrays.with_columns(batch, lang_pred=pa.array(names, pa.string()), score=pa.array(np.where(known, share, 0.0)))
+                explained = known
+            names = [languages[k] if ok else "und" for k, ok in zip(best, known)]
+            yield text_arrays.with_columns(batch, lang_pred=pa.array(names, pa.string()), score=pa.array(np.where(known, share, 0.0)), explained=pa.array(explained))
 
     packed = documents.select(F.struct("*").alias("document"))
-    return packed.mapInArrow(run, f"document {packed.schema['document'].dataType.simpleString()}, lang_pred string, score double")
+    return packed.mapInArrow(run, f"document {packed.schema['document'].dataType.simpleString()}, lang_pred string, score double, explained boolean")
 
 
 def default_pieces() -> str:
