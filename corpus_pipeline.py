@@ -32,9 +32,16 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates, and all without words."""
-    copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near duplicates, that with the smallest id (null last).
+
+    Documents without words are no duplicates, unless they repeat both id and text.
+    """
+    # Ids may repeat or be null, so rows are told apart by id and text.
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")).alias("first")
+    kept = groups.join(keyed.select("doc_id", "_key").distinct(), "_key").groupBy("component_id").agg(first).select("first._key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
