@@ -10,6 +10,9 @@ source's total misses its target by less than one document.
 Pairs are formed inside blocks of a few hundred documents.  What is left open in
 each block, one document, goes on to the next level's blocks: a reduction tree
 in which no task sees more than a block at a time, however large a source is.
+
+Rows of equal source, id and size are alike, so they need no pairs: as many as
+their chances add up to are in, and one of them stands for what is left over.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from pyspark.sql import functions as F
 from fareline.llm.tables import stored, table
 
 _BLOCK = 200
+#: Repeated rows are written out in runs of so many.
+_RUN = 1000
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -62,6 +67,14 @@ def _pair(state: Column, item: Column) -> Column:
         F.concat(state["done"], F.array(F.when(decided, end(held, ~loses)).otherwise(end(other, loses)))).alias("done"))
 
 
+def _each(rows: DataFrame) -> DataFrame:
+    """``times`` rows for each of ``rows``, however many, over all tasks."""
+    runs = rows.where("times > 0").withColumn("run", F.explode(F.expr(f"sequence(0, (times - 1) div {_RUN})")))
+    # Runs go to tasks of their own before they are written out.
+    runs = runs.repartition("number", "doc_id", "size", "chance", "run")
+    return runs.withColumn("one", F.explode(F.expr(f"sequence(1, least({_RUN}, times - run * {_RUN}))"))).select("number", "doc_id", "size", "chance")
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies, taken`` for each row of ``documents``.
 
@@ -69,17 +82,22 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     mix takes the document, and ``taken`` the words in them.  Sources in order
     of their names, null last and a source of its own, get the ``weights`` in
     turn.  The draw depends on ``doc_id`` and size alone, so a second run gives the
-    same; repeated rows are drawn one by one.  Documents without words are
+    same; of repeated rows, as many are taken as their chances add up to.  Documents without words are
     taken as often as their source's others at least.
     """
-    sized = stored(documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size")), "document-sizes")
-    sources = _targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")), weights, share, most)
+    sized = stored(documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size")).groupBy("source", "doc_id", "size").agg(F.count("*").alias("times")), "document-sizes")
+    sources = _targets(sized.groupBy("source").agg(F.sum(F.col("size") * F.col("times")).alias("source_size"), F.count("*").alias("n")), weights, share, most)
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     sources = sources.select("number", "source", "source_size", "target", "n", F.floor(wanted).alias("whole"), (wanted - F.floor(wanted)).alias("chance"))
     numbered = sized.alias("d").join(sources.select("number", "source", "n", "chance").alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-    rows = numbered.select("number", "doc_id", "size", "chance", "n", F.xxhash64("doc_id", "size").alias("key"))
+    rows = numbered.select("number", "doc_id", "size", "chance", "n", "times", F.xxhash64("doc_id", "size").alias("key"))
     settled = (F.col("chance") <= 0) | (F.col("size") == 0)
-    drawn = [rows.where(settled).select("number", "doc_id", "size", F.lit(0.0).alias("chance"))]
+    whole = F.when(settled, 0).otherwise(F.floor(F.col("chance") * F.col("times")))
+    rows = rows.withColumn("sure", F.least(whole, F.col("times") - 1)).withColumn("chance", F.when(settled, 0.0).otherwise(F.col("chance") * F.col("times") - F.col("sure")))
+    alike = rows.where("times > 1")
+    drawn = [rows.where(settled).select("number", "doc_id", "size", F.lit(0.0).alias("chance")),
+             _each(alike.select("number", "doc_id", "size", F.lit(1.0).alias("chance"), F.col("sure").alias("times"))
+                   .union(alike.select("number", "doc_id", "size", F.lit(0.0).alias("chance"), (F.col("times") - 1 - F.col("sure")).alias("times"))))]
     blocks = F.ceil(F.col("n") / _BLOCK)
     level = rows.where(~settled).select("number", blocks.alias("blocks"), F.expr("pmod(key, ceil(n / %d))" % _BLOCK).alias("block"), F.struct("key", "doc_id", F.col("size").cast("double").alias("size"), "chance").alias("item"))
     deepest = sources.agg(F.max(blocks)).first()[0] or 0
