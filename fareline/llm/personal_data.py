@@ -9,8 +9,8 @@ email     local part, at-sign, and a domain with a dot
 ip        four numbers of at most 255 with dots between
 card      13 to 19 digits, single spaces or hyphens between, with a Luhn digit
 phone     plus sign and 9 to 15 digits with common separators
-account   after a cue: an IBAN with right check digits, or an American social
-          security number
+account   after a cue and up to three words: an IBAN with right check digits,
+          as long as its country has them, or an American social security number
 login     user name (and password) in a web address
 ========  ==================================================================
 
@@ -40,8 +40,17 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"([A-Za-z0-9._~%!$&'*+,;=-]+(?::[^\s/@:]*)?)@[A-Za-z0-9]")
-_IBAN = re.compile(r"\W{0,4}([A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]{4}){2,7}(?: ?[A-Za-z0-9]{1,3})?)(?![A-Za-z0-9])")
-_SSN = re.compile(r"\W{0,4}((?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4})(?![0-9])")
+#: What may stand between a cue and its number, such as ``number is:``.
+_GAP = r"\W{0,4}(?:[^\W\d_]{1,12}\W{1,4}){0,3}"
+#: Characters of an IBAN by country.
+_IBAN_SIZES = {country: int(size) for size, countries in (line.split(":") for line in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV", "22:BG BH CR DE GB GE IE ME RS VA",
+    "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV",
+    "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU")) for country in countries.split()}
+_IBAN_START = re.compile(_GAP + r"(?=([A-Za-z]{2})[0-9]{2})")
+_IBANS = {size: re.compile(r"([A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){%d})(?![A-Za-z0-9])" % (size - 4)) for size in set(_IBAN_SIZES.values())}
+_OTHER_IBAN = re.compile(r"([A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]{4}){2,7}(?: ?[A-Za-z0-9]{1,3})?)(?![A-Za-z0-9])")
+_SSN = re.compile(_GAP + r"((?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4})(?![0-9])")
 
 
 def luhn_valid(digits: str) -> bool:
@@ -54,6 +63,14 @@ def iban_valid(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
 
 
+def _iban(text: str, at: int) -> re.Match | None:
+    """The IBAN that follows a cue which ends at ``at``."""
+    if start := _IBAN_START.match(text, at):
+        m = _IBANS.get(_IBAN_SIZES.get(start[1].upper()), _OTHER_IBAN).match(text, start.end())
+        return m if m and iban_valid(m[1]) else None
+    return None
+
+
 def _ip_valid(text: str) -> bool:
     return all(len(part := number.lstrip("0")) <= 3 and int(part or 0) <= 255 for number in text.split("."))
 
@@ -104,7 +121,7 @@ def personal_data_finder() -> Callable[[bytes], list[Span]]:
                 if m := _LOGIN.match(text, end + 1):
                     keep("login", m.start(1), m.end(1))
             elif end >= free["account"]:
-                if (m := _IBAN.match(text, end + 1)) and iban_valid(m[1]) or (m := _SSN.match(text, end + 1)):
+                if (m := _iban(text, end + 1)) or (m := _SSN.match(text, end + 1)):
                     keep("account", m.start(1), m.end(1))
         return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
