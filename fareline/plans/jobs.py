@@ -24,7 +24,7 @@ from fareline.operators import clustering, flatten, requests, revenue
 from fareline.plans import reports
 from fareline.sinks import files
 from fareline.sources import lake, topic
-from fareline.streaming import delivery, pricing, rollups, runner, tables
+from fareline.streaming import delivery, flow, pricing, rollups, runner, tables
 
 
 def _table(tables_dir: str, name: str) -> str:
@@ -347,27 +347,21 @@ def revenue_by_learned_zone(spark: SparkSession, tables_dir: str, k: int = 8) ->
 
 
 # --- streams ------------------------------------------------------------------
-# Each stream job runs the stream over the whole topic in its own folder
-# (checkpoint and sinks), then returns what the sinks hold, read back.
-# ``bounded`` jobs use an available-now trigger and stop by themselves;
-# the others run a continuous trigger until every record is processed.
+# Each stream job runs the stream over the whole topic, then returns what its
+# sinks hold, read back.  ``bounded`` jobs use an available-now trigger and stop
+# by themselves; the others run a continuous trigger until every record is
+# processed.  Positions and sinks are kept in the folder ``state``: a job that is
+# given the folder of an earlier run goes on where that run ended.  Without one,
+# a job starts in a new folder.
 
 _JOB_INTERVAL = "2 seconds"
 
 
-def _pricing(spark: SparkSession, tables_dir: str, *, bounded: bool,
-             max_records_per_trigger: int | None = None,
-             max_files_per_trigger: int | None = None) -> DataFrame:
+def _pricing(spark: SparkSession, tables_dir: str, *, bounded: bool, state: str | None = None,
+             max_records: int | None = None) -> DataFrame:
     _start(spark)
-    base = session.run_dir(spark, "pricing")
-    sinks = pricing.PricingSinks(published=f"{base}/published",
-                                 quarantine=f"{base}/quarantine")
-    query = pricing.start_pricing(
-        spark, sinks, checkpoint=f"{base}/checkpoint",
-        source_path=_table(tables_dir, "ride_requests"), available_now=bounded,
-        interval=_JOB_INTERVAL, max_records_per_trigger=max_records_per_trigger,
-        max_files_per_trigger=max_files_per_trigger)
-    runner.run_until_idle(query, bounded=bounded)
+    sinks = flow.price_topic(spark, _table(tables_dir, "ride_requests"), state or session.run_dir(spark, "pricing"),
+                             bounded=bounded, max_records=max_records, interval=_JOB_INTERVAL)
     return pricing.read_published(spark, sinks)
 
 
@@ -376,29 +370,23 @@ def pricing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pricing(spark, tables_dir, bounded=False)
 
 
-def pricing_available_now(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One bounded pricing run over every request present at start."""
-    return _pricing(spark, tables_dir, bounded=True)
+def pricing_available_now(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """One bounded pricing run over every request present at start; returns
+    all messages published so far."""
+    return _pricing(spark, tables_dir, bounded=True, state=state)
 
 
 def pricing_stream_rate_limited(spark: SparkSession, tables_dir: str,
                                 max_records: int = 1000) -> DataFrame:
-    """The pricing stream taking at most ``max_records`` messages per trigger
-    from Kafka (one file per trigger from a file topic)."""
-    return _pricing(spark, tables_dir, bounded=False,
-                    max_records_per_trigger=max_records, max_files_per_trigger=1)
+    """The pricing stage taking at most ``max_records`` messages per trigger."""
+    return _pricing(spark, tables_dir, bounded=False, max_records=max_records)
 
 
-def _delivery(spark: SparkSession, tables_dir: str, *, bounded: bool) -> DataFrame:
+def _delivery(spark: SparkSession, tables_dir: str, *, bounded: bool, state: str | None = None,
+              max_records: int | None = None) -> DataFrame:
     _start(spark)
-    base = session.run_dir(spark, "delivery")
-    sinks = delivery.DeliverySinks(index=f"{base}/index", lake=f"{base}/lake",
-                                   quarantine=f"{base}/quarantine")
-    query = delivery.start_delivery(
-        spark, sinks, checkpoint=f"{base}/checkpoint",
-        source_path=_table(tables_dir, "priced_rides"), available_now=bounded,
-        interval=_JOB_INTERVAL)
-    runner.run_until_idle(query, bounded=bounded)
+    sinks = flow.deliver_topic(spark, _table(tables_dir, "priced_rides"), state or session.run_dir(spark, "delivery"),
+                               bounded=bounded, max_records=max_records, interval=_JOB_INTERVAL)
     return delivery.read_lake(spark, sinks.lake).select(
         "partition", "offset", *flatten.FLAT_RIDE_FIELDS)
 
@@ -408,9 +396,24 @@ def delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _delivery(spark, tables_dir, bounded=False)
 
 
-def delivery_available_now(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One bounded delivery run over every priced ride present at start."""
-    return _delivery(spark, tables_dir, bounded=True)
+def delivery_available_now(spark: SparkSession, tables_dir: str, state: str | None = None,
+                           max_records: int | None = None) -> DataFrame:
+    """One bounded delivery run over every priced ride present at start, at
+    most ``max_records`` per trigger; returns all rides delivered so far."""
+    return _delivery(spark, tables_dir, bounded=True, state=state, max_records=max_records)
+
+
+def ride_flow_run(spark: SparkSession, tables_dir: str, state: str | None = None,
+                  max_records: int | None = None) -> DataFrame:
+    """One run of the whole flow: price the new requests and publish them,
+    deliver what was published to the search index and the lake, and report
+    rides and revenue per zone and class over every ride delivered so far."""
+    _start(spark)
+    state = state or session.run_dir(spark, "ride-flow")
+    published = flow.price_topic(spark, _table(tables_dir, "ride_requests"), f"{state}/pricing", max_records=max_records)
+    delivered = flow.deliver_topic(spark, pricing.published_topic(published), f"{state}/delivery", max_records=max_records)
+    zones = spark.read.parquet(_table(tables_dir, "zone_centroids"))
+    return revenue.revenue_by_cluster_comfort(revenue.assign_zone(delivery.read_lake(spark, delivered.lake), zones))
 
 
 def raw_priced_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

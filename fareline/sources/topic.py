@@ -46,7 +46,8 @@ def stream_topic(spark: SparkSession, path: str | None = None, *,
 
     The position is kept in the checkpoint of the query that consumes it.
     ``max_records_per_trigger`` caps the records taken per trigger on Kafka;
-    file topics are paced by ``max_files_per_trigger``.
+    file topics are paced by ``max_files_per_trigger`` (``streaming.feed`` serves
+    one in files of a given size).
     """
     if kafka_options:
         # minPartitions splits large offset ranges so a topic with fewer

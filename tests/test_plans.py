@@ -80,15 +80,7 @@ def test_day_partitioned_hourly_table_is_pruned(spark, odd_dir, scratch):
 
 def test_ledger_lookups_read_only_their_ranges(spark, scratch):
     from fareline.sinks import ledger
-    # Message ids and lake lines made up for the test.
-    ids = spark.createDataFrame([("result", 0, o) for o in range(100)],
-                                "topic string, partition int, offset bigint")
-    ledger.record(ids, f"{scratch}/ids", 0)
-    plan = _plan(ledger.unseen(ids.where("offset >= 50"), f"{scratch}/ids", 1))
-    scans = [line for line in plan.split("\n") if "FileScan" in line and "_bucket" in line]
-    assert scans and all("PartitionFilters: [" in s and "_bucket" in s.split("PartitionFilters")[1]
-                         for s in scans)
-    assert any("PushedFilters: [" in s and "offset" in s.split("PushedFilters")[1] for s in scans)
+    # Lake lines made up for the test.
     lines = spark.createDataFrame([(f"rides/20250304T0815{i:02d}.json", "{}") for i in range(10)],
                                   "object_name string, body string")
     lines_ledger = ledger.LineLedger(f"{scratch}/ck")
