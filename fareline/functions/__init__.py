@@ -5,10 +5,10 @@ from fareline.functions.fares import (comfort_multiplier, money_sum,
 from fareline.functions.geo import haversine_km, on_tile_map, tile_xy
 from fareline.functions.timefmt import (archive_object_name, iso_utc_text,
                                         parse_utc_text)
-from fareline.functions.zones import centroid_array, nearest_zone
+from fareline.functions.zones import with_nearest_zone, zone_grid
 
 __all__ = [
-    "archive_object_name", "centroid_array", "comfort_multiplier",
-    "haversine_km", "iso_utc_text", "money_sum", "nearest_zone",
+    "archive_object_name", "zone_grid", "comfort_multiplier",
+    "haversine_km", "iso_utc_text", "money_sum", "with_nearest_zone",
     "on_tile_map", "parse_utc_text", "round_cents", "tile_xy", "travel_cost",
 ]
