@@ -168,3 +168,22 @@ def outcomes_by_hour(decoded: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == REJECTED).alias("rejected"))
     return counts.withColumn("rejected_share", F.col("rejected") / F.col("messages"))
 
+
+def audit_fares(messages: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Priced messages whose published distance or cost isn't what pricing the
+    same request gives.
+
+    ``distance_km`` and ``travel_cost`` are the published values, NULL when absent
+    or not a finite JSON number; ``right_distance_km`` and ``right_travel_cost`` the
+    right ones.  A message comes out if a published value is NULL or off by more
+    than ``tolerance``.  Messages that pricing would not accept are left out.
+    """
+    accepted = decode_requests(messages).where(F.col("status") == ACCEPTED)
+    published = {name: J.as_finite_number(J.field(F.col("_doc"), name)) for name in (DISTANCE_KEY, COST_KEY)}
+    both = price(J.with_fields_once(accepted, {f"_{name}": value for name, value in published.items()}))
+    off = F.lit(False)
+    for name in published:
+        off = off | F.col(f"_{name}").isNull() | (F.abs(F.col(f"_{name}") - F.col(name)) > tolerance)
+    return both.where(off).select(
+        "topic", "partition", "offset", "confort", *(F.col(f"_{name}").alias(name) for name in published),
+        *(F.col(name).alias(f"right_{name}") for name in published))

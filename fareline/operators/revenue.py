@@ -15,16 +15,14 @@ from pyspark.sql.window import Window
 
 from fareline.functions.fares import money_sum
 from fareline.functions.geo import on_tile_map, tile_xy
-from fareline.functions.zones import centroid_array, nearest_zone
+from fareline.functions.zones import with_nearest_zone, zone_grid
 
 
 def assign_zone(rides: DataFrame, centroids: DataFrame) -> DataFrame:
     """Add ``cluster_id``: the zone whose centroid is nearest to the client
     position (squared Euclidean distance in degrees, ties to the lowest id);
     NULL when the client latitude or longitude is NULL."""
-    zones = centroid_array(centroids)
-    return rides.withColumn("cluster_id", nearest_zone(
-        F.col("client_location.lat"), F.col("client_location.lon"), zones))
+    return with_nearest_zone(rides, F.col("client_location.lat"), F.col("client_location.lon"), zone_grid(centroids))
 
 
 def _totals(rides: DataFrame, keys: list) -> DataFrame:
@@ -128,3 +126,25 @@ def location_grid(rides: DataFrame, party: str = "client", zoom: int = 12) -> Da
             .select(x.alias("x"), y.alias("y"))
             .groupBy("x", "y").agg(F.count(F.lit(1)).alias("rides"))
             .select(F.lit(zoom).cast("int").alias("zoom"), "x", "y", "rides"))
+
+
+def reconcile_hourly(stored: DataFrame, zoned: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Hours, classes and zones whose stored revenue isn't that of the rides.
+
+    ``stored`` is an hourly table (rows of a key add up), ``zoned`` the archived
+    rides with their zone.  A side without the key, or without any amount for it,
+    has NULL.  A row comes out if one side is NULL or the two differ by more than
+    ``tolerance`` euros; ``difference_eur`` counts a NULL as 0.
+
+    Both sides are added up in one aggregation, each in a column of its own.
+    """
+    keys = ["window_start", "confort", "cluster_id"]
+    nothing = F.lit(None).cast("double")
+    archived = zoned.where(F.col("agent_timestamp").isNotNull()).select(
+        F.date_trunc("hour", "agent_timestamp").alias("window_start"), "confort", "cluster_id",
+        nothing.alias("stored"), F.col("travel_cost").alias("lake"))
+    both = stored.select(*keys, F.col("revenue_eur").alias("stored"), nothing.alias("lake")).unionByName(archived)
+    totals = both.groupBy(*keys).agg(money_sum(F.col("stored")).alias("stored_eur"), money_sum(F.col("lake")).alias("lake_eur"))
+    difference = F.coalesce("stored_eur", F.lit(0.0)) - F.coalesce("lake_eur", F.lit(0.0))
+    one_sided = F.col("stored_eur").isNull() != F.col("lake_eur").isNull()
+    return totals.withColumn("difference_eur", difference).where(one_sided | (F.abs("difference_eur") > tolerance))

@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline import session
-from fareline.functions.zones import centroid_array
-from fareline.operators import clustering, flatten, requests, revenue
+from fareline.functions.timefmt import archive_object_name
+from fareline.functions.zones import zone_grid
+from fareline.operators import archive, clustering, flatten, requests, revenue
 from fareline.plans import reports
-from fareline.sinks import files
+from fareline.schemas import SEARCH_INDEX
+from fareline.sinks import files, search_index
+from fareline.sinks.tables import read_stored
 from fareline.sources import lake, topic
 from fareline.streaming import delivery, flow, pricing, rollups, runner, tables
 
@@ -188,6 +191,31 @@ def hourly_revenue_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_hourly_table(spark, stored)
 
 
+def hourly_revenue_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the stored hourly revenue with the archived rides: every hour,
+    class and zone whose figures disagree."""
+    _start(spark)
+    zoned = _zoned_lake(spark, tables_dir, "agent_timestamp", "confort", "travel_cost", "client_location")
+    return revenue.reconcile_hourly(spark.read.parquet(_table(tables_dir, "hourly_revenue")), zoned)
+
+
+def _archive(rides: DataFrame, path: str, *extra: str) -> None:
+    """Add rides to the JSON lake at ``path``, each under the name of its time."""
+    named = rides.withColumn("object_name", archive_object_name(F.col("agent_timestamp")))
+    files.write_lake_json(named, path, extra_columns=["object_name", *extra])
+
+
+def lake_distinct_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the lake of rides that were archived again and again: write each
+    once, under its first time, as a new JSON lake, and return them with the
+    number of copies found."""
+    _start(spark)
+    session.shared_dir(spark)
+    rides = archive.distinct_rides(_lake_rides(spark, tables_dir, "object_name", *flatten.FLAT_RIDE_FIELDS)).checkpoint(eager=True)
+    _archive(rides, session.run_dir(spark, "clean-lake"))
+    return rides
+
+
 def lake_relayout_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite lake rides as JSON lines partitioned by UTC day and read the
     new layout back."""
@@ -286,6 +314,33 @@ def delivery_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten.flat_rides(flatten.decode_priced(messages)).distinct().drop("topic")
 
 
+def undelivered_rides(spark: SparkSession, tables_dir: str, recovered: str | None = None) -> DataFrame:
+    """Find the priced rides that never reached the lake and archive them.
+
+    They are added to the JSON lake in the folder ``recovered`` (a new one by
+    default), stamped with the time of the run.  A later run with the same folder
+    counts them as archived.
+    """
+    _start(spark)
+    session.shared_dir(spark)
+    recovered = recovered or session.run_dir(spark, "recovered-rides")
+    archived = _lake_rides(spark, tables_dir, "object_name", *archive.RIDE_CONTENT).unionByName(
+        files.read_lake_json(spark, recovered).select("object_name", *archive.RIDE_CONTENT))
+    priced = flatten.flat_rides(_decoded_priced(spark, tables_dir)).distinct()
+    # Found before they are archived: the folder they go to is one of the inputs.
+    missing = archive.not_archived(priced, archived).checkpoint(eager=True)
+    _archive(missing, recovered, "topic", "partition", "offset")
+    return missing.select("partition", "offset", *archive.RIDE_CONTENT)
+
+
+def fare_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the published fare of every priced ride against the tariff; the
+    fares to correct, with the right ones."""
+    _start(spark)
+    messages = topic.spread(topic.read_topic(spark, _table(tables_dir, "priced_rides")))
+    return requests.audit_fares(messages).distinct().drop("topic")
+
+
 def search_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search-index documents of every deliverable priced ride, written in
     bulk under their ids; returns the documents."""
@@ -297,6 +352,27 @@ def search_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_index_bulk(spark, out)
 
 
+def search_index_bulk_post(spark: SparkSession, tables_dir: str, address: str | None = None, *,
+                           user: str | None = None, password: str | None = None,
+                           folder: str | None = None) -> DataFrame:
+    """Post every deliverable priced ride to the search index at ``address``
+    (logging in as ``user``), creating the index if it is missing; returns the
+    posted documents as the index then holds them.  Without an address the
+    requests are written to ``folder``, and the result is what an index would
+    hold after all requests there."""
+    _start(spark)
+    docs = flatten.index_documents(flatten.flat_rides(_decoded_priced(spark, tables_dir)).distinct())
+    if address:
+        headers = search_index.login(user, password)
+        search_index.create_index(address, SEARCH_INDEX, headers)
+        search_index.post_bulk(docs, address, headers=headers)
+        return search_index.ride_fields(search_index.held_documents(docs, address, headers=headers))
+    folder = folder or session.run_dir(spark, "index-requests")
+    search_index.log_bulk(docs, folder)
+    posted = search_index.logged_documents(spark, folder).join(docs.select("doc_id"), "doc_id", "left_semi")
+    return search_index.ride_fields(posted)
+
+
 # --- zone models ------------------------------------------------------------
 
 def _checkpointed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,6 +422,15 @@ def revenue_by_learned_zone(spark: SparkSession, tables_dir: str, k: int = 8) ->
     return revenue.revenue_by_cluster_comfort(zoned)
 
 
+def trip_segments(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Kinds of trip by start, end, fare and hour, the most valuable first."""
+    _start(spark)
+    session.shared_dir(spark)
+    rides = clustering.points(_lake_rides(spark, tables_dir), clustering.FEATURES)
+    points = rides.select("object_name", "agent_timestamp", *clustering.FEATURES).checkpoint(eager=True)
+    return clustering.trip_segments(clustering.ride_features(points, clustering.FEATURES), k)
+
+
 # --- streams ------------------------------------------------------------------
 # Each stream job runs the stream over the whole topic, then returns what its
 # sinks hold, read back.  ``bounded`` jobs use an available-now trigger and stop
@@ -424,7 +509,7 @@ def raw_priced_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, f"{base}/archive", checkpoint=f"{base}/checkpoint",
         source_path=_table(tables_dir, "priced_rides"), available_now=True)
     runner.run_until_idle(query, bounded=True)
-    return files.read_stored(spark, f"{base}/archive", "partition int, offset long, dt date, value binary")
+    return read_stored(spark, f"{base}/archive", "partition int, offset long, dt date, value binary")
 
 
 def warehouse_stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,13 +527,13 @@ def warehouse_stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_assign_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag each ride of the delivery stream with its nearest fixed zone."""
     _start(spark)
-    zones = centroid_array(spark.read.parquet(_table(tables_dir, "zone_centroids")))
+    zones = zone_grid(spark.read.parquet(_table(tables_dir, "zone_centroids")))
     base = session.run_dir(spark, "zone-scoring")
     query = tables.start_zone_scoring(
         spark, zones, f"{base}/scored", checkpoint=f"{base}/checkpoint",
         source_path=_table(tables_dir, "priced_rides"), available_now=True)
     runner.run_until_idle(query, bounded=True)
-    return files.read_stored(
+    return read_stored(
         spark, f"{base}/scored",
         "partition int, offset long, confort string, travel_cost double, cluster_id int")
 
@@ -466,7 +551,7 @@ def stream_assign_learned_zone(spark: SparkSession, tables_dir: str, k: int = 8)
         spark, model_dir, f"{base}/scored", checkpoint=f"{base}/checkpoint",
         source_path=_table(tables_dir, "priced_rides"), available_now=True)
     runner.run_until_idle(query, bounded=True)
-    return files.read_stored(
+    return read_stored(
         spark, f"{base}/scored",
         "partition int, offset long, confort string, travel_cost double, cluster_id int")
 
@@ -498,7 +583,7 @@ def revenue_by_comfort_recent_stream(spark: SparkSession, tables_dir: str) -> Da
 def revenue_by_cluster_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the hourly revenue table current from the lake as a stream, upserting changed hours."""
     _start(spark)
-    zones = centroid_array(spark.read.parquet(_table(tables_dir, "zone_centroids")))
+    zones = zone_grid(spark.read.parquet(_table(tables_dir, "zone_centroids")))
     base = session.run_dir(spark, "hourly-stream")
     query = rollups.start_hourly_totals(
         spark, zones, f"{base}/hourly", checkpoint=f"{base}/checkpoint",

@@ -29,4 +29,5 @@ REPORTS = ["latest_day_revenue", "hourly_revenue_merge", "revenue_by_comfort",
            "revenue_by_cluster", "revenue_by_cluster_comfort",
            "revenue_by_cluster_hour", "daily_revenue_by_cluster_comfort",
            "client_location_grid", "driver_location_grid", "top_revenue_zones",
-           "revenue_by_hour_of_day", "top_clients_by_revenue"]
+           "revenue_by_hour_of_day", "top_clients_by_revenue",
+           "hourly_revenue_reconcile"]

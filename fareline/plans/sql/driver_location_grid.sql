@@ -1,6 +1,6 @@
 SELECT 12 AS zoom,
-       LEAST(CAST(floor((driver_lon + 180) / 360 * 4096) AS INTEGER), 4095) AS x,
-       LEAST(CAST(floor((1 - ln(tan(radians(driver_lat)) + 1 / cos(radians(driver_lat))) / pi()) / 2 * 4096) AS INTEGER), 4095) AS y,
+       GREATEST(LEAST(CAST(floor((driver_lon + 180) / 360 * 4096) AS INTEGER), 4095), 0) AS x,
+       GREATEST(LEAST(CAST(floor((1 - ln(tan(radians(driver_lat)) + 1 / cos(radians(driver_lat))) / pi()) / 2 * 4096) AS INTEGER), 4095), 0) AS y,
        count(*) AS rides
 FROM lake_rides
 WHERE driver_lat IS NOT NULL AND driver_lon IS NOT NULL
