@@ -46,13 +46,20 @@ def round_cents(x: Column) -> Column:
                   .try_cast("double")).otherwise(x)
 
 
-def money_sum(x: Column) -> Column:
-    """Sum of euro amounts, NULL when every value is NULL.
-
-    Amounts from a millionth to 10^20 are added as exact decimals, others (and
-    the total, if there are any) as doubles; the result is a DOUBLE.
-    """
+def money_parts(x: Column) -> tuple[Column, Column]:
+    """Sum of euro amounts in two parts: amounts from a millionth to 10^20 as
+    exact decimals, and all others as doubles.  Either is NULL without such
+    amounts.  Parts of several groups can be added up, each by itself."""
     usual = (x == 0) | F.abs(x).between(1e-6, 1e20)
-    exact = F.sum(F.when(usual, x).try_cast(MONEY_SUM_TYPE)).cast("double")
-    others = F.sum(F.when(~usual, x))
+    return F.sum(F.when(usual, x).try_cast(MONEY_SUM_TYPE)), F.sum(F.when(~usual, x))
+
+
+def money_total(exact: Column, others: Column) -> Column:
+    """The DOUBLE that the two parts of ``money_parts`` make up."""
+    exact = exact.cast("double")
     return F.when(others.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + others)
+
+
+def money_sum(x: Column) -> Column:
+    """Sum of euro amounts, NULL when every value is NULL."""
+    return money_total(*money_parts(x))

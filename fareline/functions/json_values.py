@@ -101,18 +101,30 @@ def as_one_value(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
 
 
+# A closing bracket followed by something other than a comma or the end of what
+# is around it.  Only inside a string can a single JSON value have that.
+_AFTER_BRACKET = r"\][ \t\n\r]*[^,\]} \t\n\r]"
+
+
+def _closes_brackets(text: Column) -> Column:
+    """The text ends the array that ``as_one_value`` puts around it, and opens
+    another.  Such text is no JSON value inside braces either."""
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", JSON_OPTIONS)
+    return text.rlike(_AFTER_BRACKET) & inside["v"].isNull()
+
+
 def decode_single(text: Column, element_type: T.DataType) -> Column:
     """Decode ``text`` as exactly one JSON value of ``element_type``; NULL
     when it is not valid JSON or holds more than one value."""
     values = F.from_json(as_one_value(text), T.ArrayType(element_type), JSON_OPTIONS)
-    return F.when(F.size(values) == 1, F.element_at(values, 1))
+    return F.when((F.size(values) == 1) & ~_closes_brackets(text), F.element_at(values, 1))
 
 
 def is_object_document(text: Column) -> Column:
     """The text is exactly one JSON object, checked without building any
     values."""
     checked = F.from_json(as_one_value(text), "array<struct<_x: string>>", JSON_OPTIONS)
-    return (F.size(checked) == 1) & looks_like_object(text)
+    return (F.size(checked) == 1) & looks_like_object(text) & ~_closes_brackets(text)
 
 
 def with_fields_once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:

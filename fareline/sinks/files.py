@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline import session
 from fareline.functions.timefmt import iso_utc_text, parse_utc_text
 from fareline.operators.revenue import merge_hourly
 from fareline.schemas import (FLAT_RIDE_FIELDS, FLAT_RIDE_SCHEMA, HOURLY_REVENUE_SCHEMA,
                               LOCATION_TYPE, SEARCH_INDEX)
+from fareline.sinks import versions
+from fareline.sinks.tables import read_stored
 
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
@@ -90,7 +90,7 @@ def read_lake_json(spark: SparkSession, path: str, *,
         else:
             fields.append(T.StructField(name, T.DoubleType()))
     fields.append(T.StructField("dt", T.DateType()))
-    df = spark.read.schema(T.StructType(fields)).json(path)
+    df = read_stored(spark, path, T.StructType(fields), "json")
     return df.withColumn("agent_timestamp", parse_utc_text(F.col("agent_timestamp")))
 
 
@@ -108,16 +108,6 @@ def append_warehouse(rides: DataFrame, path: str, table: str | None = None) -> N
         writer.parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """A table folder with a known schema; no rows if nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def read_warehouse(spark: SparkSession, path: str, keys: str = "object_name string") -> DataFrame:
     """A warehouse table of flat rides written by ``append_warehouse``, with the
     ``keys`` that its rides came with."""
@@ -127,28 +117,29 @@ def read_warehouse(spark: SparkSession, path: str, keys: str = "object_name stri
 
 def write_hourly_table(hourly: DataFrame, path: str) -> None:
     """Write the hourly revenue table partitioned by ``dt`` (the window's UTC
-    day), so reports on one day read one folder."""
-    (balanced(hourly.select("window_start", "confort", "cluster_id", "revenue_eur",
-                            F.to_date("window_start").alias("dt")), "dt")
-     .write.mode("overwrite").partitionBy("dt").parquet(path))
+    day), so reports on one day read one folder.
+
+    An earlier table at ``path`` stays in place until the new one is complete,
+    and may be what ``hourly`` is made from.
+    """
+    rows = balanced(hourly.select("window_start", "confort", "cluster_id", "revenue_eur",
+                                  F.to_date("window_start").alias("dt")), "dt")
+    versions.enter(hourly.sparkSession, path, lambda folder: rows.write.partitionBy("dt").parquet(folder))
 
 
 def replace_hourly_table(spark: SparkSession, path: str) -> None:
-    """Replace a stored hourly table (partitioned by ``dt``) with its merged
-    rows, one per hour, class and zone.  The merged rows are checkpointed to
-    the shared folder first, since the table is also the input."""
-    session.shared_dir(spark)
-    merged = merge_hourly(read_hourly_table(spark, path)).checkpoint(eager=True)
-    write_hourly_table(merged, path)
+    """Replace a stored hourly table with its merged rows, one per hour, class
+    and zone."""
+    write_hourly_table(merge_hourly(read_hourly_table(spark, path)), path)
 
 
 def read_hourly_table(spark: SparkSession, path: str, *, with_day: bool = False) -> DataFrame:
-    """The hourly revenue table; ``with_day`` keeps its ``dt`` partition
-    column so that day filters prune folders."""
+    """The hourly revenue table last written at ``path``; ``with_day`` keeps its
+    ``dt`` partition column so that day filters prune folders."""
     schema = T.StructType(list(HOURLY_REVENUE_SCHEMA.fields)
                           + [T.StructField("dt", T.DateType())])
     cols = ["window_start", "confort", "cluster_id", "revenue_eur"] + (["dt"] if with_day else [])
-    return spark.read.schema(schema).parquet(path).select(*cols)
+    return read_stored(spark, versions.latest(spark, path) or path, schema).select(*cols)
 
 
 # --- search index ---------------------------------------------------------------

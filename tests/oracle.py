@@ -191,4 +191,4 @@ def tile(lat, lon, z):
     p = math.radians(lat)
     x = math.floor((lon + 180) / 360 * n)
     y = math.floor((1 - math.log(math.tan(p) + 1 / math.cos(p)) / math.pi) / 2 * n)
-    return min(x, n - 1), min(y, n - 1)
+    return max(0, min(x, n - 1)), max(0, min(y, n - 1))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareline import session
-from fareline.functions.zones import centroid_array
+from fareline.functions.zones import with_nearest_zone, zone_grid
 from fareline.plans import jobs
 from fareline.streaming import delivery, pricing, rollups, runner, tables
 
@@ -78,7 +78,7 @@ def test_delivery_equals_replay_and_survives_a_failed_sink(spark, odd, scratch):
 
 
 def test_hourly_stream_equals_batch_and_restart_counts_nothing_twice(spark, odd, scratch):
-    zones = centroid_array(spark.read.parquet(f"{odd}/zone_centroids.parquet"))
+    zones = zone_grid(spark.read.parquet(f"{odd}/zone_centroids.parquet"))
     for _ in range(2):
         q = rollups.start_hourly_totals(spark, zones, f"{scratch}/hourly",
                                         checkpoint=f"{scratch}/ck",
@@ -140,12 +140,9 @@ def test_stream_zone_scoring_equals_batch(spark, odd):
     got = {(r.partition, r.offset): r.cluster_id
            for r in jobs.stream_assign_cluster(spark, odd).collect()}
     replay = jobs.delivery_replay(spark, odd)
-    zones = centroid_array(spark.read.parquet(f"{odd}/zone_centroids.parquet"))
-    from fareline.functions.zones import nearest_zone
-    want = {(r.partition, r.offset): r.cluster_id for r in replay.select(
-        "partition", "offset",
-        nearest_zone(F.col("client_location.lat"), F.col("client_location.lon"), zones)
-        .alias("cluster_id")).collect()}
+    zones = zone_grid(spark.read.parquet(f"{odd}/zone_centroids.parquet"))
+    want = {(r.partition, r.offset): r.cluster_id for r in with_nearest_zone(
+        replay, F.col("client_location.lat"), F.col("client_location.lon"), zones).collect()}
     assert got == want
 
 
@@ -221,7 +218,7 @@ def test_repeated_lake_lines_in_later_batches_count_once(spark, odd, scratch):
     lines = spark.read.parquet(f"{odd}/ride_lake.parquet")
     lines.where("object_name < 'rides/20250315'").coalesce(1).write.parquet(f"{lake_dir}/part=a")
     lines.coalesce(1).write.parquet(f"{lake_dir}/part=b")
-    zones = centroid_array(spark.read.parquet(f"{odd}/zone_centroids.parquet"))
+    zones = zone_grid(spark.read.parquet(f"{odd}/zone_centroids.parquet"))
     q = rollups.start_hourly_totals(spark, zones, f"{scratch}/hourly", checkpoint=f"{scratch}/ck",
                                     lake_path=lake_dir, available_now=True,
                                     max_files_per_trigger=1)
