@@ -8,22 +8,18 @@ reaches a threshold.  The join is a grouped prefix join:
    ``n`` (their prefix), so only prefixes are compared.
 2. Documents with the same prefix and size form one group, which is sent to
    its prefix shingles once.
-3. Groups that meet at a shingle are candidates when their sizes allow a link.
-   Where few groups meet, all pairs are; where many meet (a passage that many
-   documents share, or thousands of near copies), each is paired with one of
-   them only.
-4. Each set has parity bits: shingles are dealt to about as many places as there
-   are, and a bit says whether a place got an odd number.  Two sets differ in as many shingles as
-   bits at least, so most candidates that only share a passage are ruled out.
-   The others are verified on their whole shingle sets, and links are closed
-   to components.
-5. Groups that met in a crowded place and are still in different components are
-   then expanded and verified pair by pair, so no link between components is
-   missed.  Pairs inside one component could add nothing.
-
-A set's ``early`` shingles are a shorter prefix: the smaller of two linked sets
-of ``a`` and ``b`` shingles shares at least ``t / (1 + t) * (a + b)``, which is
-``2 * t / (1 + t)`` of its own, so it has a common shingle among them.
+3. Where few groups meet at a shingle, all pairs of them whose sizes allow a link
+   are candidates.  Each set has parity bits: shingles are dealt to about as many
+   places as there are, and a bit says whether a place got an odd number.  Two sets
+   differ in as many shingles as bits at least, so most candidates that only share a
+   passage are ruled out.  The others are expanded to their members' whole shingle
+   sets and verified.
+4. Where many meet (thousands of near copies, or a passage that many short
+   documents share), a table of all pairs would grow with the square of their number.
+   Groups that crowd at common shingles, and members of one group, form a town
+   instead.  A town's sets are compared in memory, in parts of bounded size, and only
+   links that join something new are verified and put out: fewer than there are sets.
+5. Links are closed to components.
 
 The order of shingles comes from exact counts over all documents.  Tasks know
 the most common ones, up to a fixed number; the rest count as equally rare,
@@ -50,10 +46,14 @@ _STRETCH = 1 << 21
 _COMMON = 1 << 20
 #: Shingles that one task counts or compares.
 _BIN = 1 << 21
-#: Groups at one shingle up to which all pairs are candidates at once.
+#: Groups at one shingle up to which all pairs are candidates.
 _FEW = 8
 #: Bytes of each shingle's hash that two sets are compared on.
 _COMPARED = 6
+#: Shingles of all sets in one part of a town.
+_PART = 1 << 22
+#: Places for parity bits, for each shingle of a town's sets.
+_PLACES = 4
 #: 64-bit words of the filter on sets that may be needed (a fixed 4 MB).
 _FILTER_WORDS = 1 << 19
 
@@ -80,8 +80,8 @@ def _parity_words(n: int) -> int:
     return 1 << max(0, (n - 1) // 64).bit_length()
 
 
-def _parity(shingles: np.ndarray) -> np.ndarray:
-    places = 64 * _parity_words(len(shingles))
+def _parity(shingles: np.ndarray, words: int | None = None) -> np.ndarray:
+    places = 64 * (words or _parity_words(len(shingles)))
     odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (places - 1), minlength=places) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -175,7 +175,6 @@ def _prefixes(width: int, percent: int, common, bins: int):
                 return
             group, size, member = np.array(groups, np.int64), np.array(sizes, np.int64), np.array(members, np.int64)
             every = np.concatenate(shingles)
-            early = np.concatenate([np.arange(len(x)) < _prefix_size(int(n), 200 * percent / (100 + percent)) for x, n in zip(shingles, sizes)])
             owner = np.repeat(np.arange(len(groups), dtype=np.uint32), [len(x) for x in shingles])
             to = (every % np.uint64(bins)).astype(np.int64)
             home = group % bins
@@ -187,7 +186,7 @@ def _prefixes(width: int, percent: int, common, bins: int):
                 own, index = np.unique(owner[part], return_inverse=True)
                 here = home == b
                 if len(part) or here.any():
-                    rows.append((b, every[part].tobytes(), index.astype(np.uint16 if len(own) < 65536 else np.uint32).tobytes(), group[own].tobytes(), size[own].astype(np.uint32).tobytes(), np.packbits(early[part]).tobytes(), np.stack([group[here], size[here], member[here]]).tobytes(), b"".join(parities[i].tobytes() for i in np.flatnonzero(here))))
+                    rows.append((b, every[part].tobytes(), index.astype(np.uint16 if len(own) < 65536 else np.uint32).tobytes(), group[own].tobytes(), size[own].astype(np.uint32).tobytes(), np.stack([group[here], size[here], member[here]]).tobytes(), b"".join(parities[i].tobytes() for i in np.flatnonzero(here))))
             columns = [pa.array(x, pa.int32() if not i else pa.binary()) for i, x in enumerate(zip(*rows))]
             for kept in (shingles, groups, sizes, members, parities):
                 kept.clear()
@@ -219,7 +218,7 @@ def _prefixes(width: int, percent: int, common, bins: int):
     return run
 
 
-_PACKED_NAMES = ["bin", "shingles", "owners", "groups", "sizes", "early", "members", "parities"]
+_PACKED_NAMES = ["bin", "shingles", "owners", "groups", "sizes", "members", "parities"]
 _MET = "kind string, x long, nx long, y long, ny long, bits array<long>"
 
 
@@ -232,21 +231,20 @@ def _meet(percent: int):
     """One bin: ``pair`` rows of groups where few meet, ``crowd`` rows (shingle, group) where many do, ``member`` rows (group, set)."""
 
     def run(packed: pa.Table) -> pa.Table:
-        shingles, groups, sizes, earlies, members, bits = [], [], [], [], [], {}
+        shingles, groups, sizes, members, bits = [], [], [], [], {}
         for row in packed.to_pylist():
             values = np.frombuffer(row["shingles"], np.uint64)
             own = np.frombuffer(row["owners"], np.uint16 if len(row["owners"]) == 2 * len(values) else np.uint32)
             shingles.append(values)
             groups.append(np.frombuffer(row["groups"], np.int64)[own])
             sizes.append(np.frombuffer(row["sizes"], np.uint32)[own])
-            earlies.append(np.unpackbits(np.frombuffer(row["early"], np.uint8), count=len(values)))
             members.append(np.frombuffer(row["members"], np.int64).reshape(3, -1))
             ends = np.cumsum([_parity_words(n) for n in members[-1][1].tolist()], dtype=np.int64)
             bits |= zip(members[-1][2].tolist(), np.split(np.frombuffer(row["parities"], np.int64), ends[:-1]))
-        shingle, group, size, early = (np.concatenate(x) for x in (shingles, groups, sizes, earlies))
+        shingle, group, size = (np.concatenate(x) for x in (shingles, groups, sizes))
         member = np.unique(np.concatenate(members, 1), axis=1)
         order = np.argsort(shingle, kind="stable")
-        shingle, group, size, early = shingle[order], group[order], size[order], early[order]
+        shingle, group, size = shingle[order], group[order], size[order]
         starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]])) if len(shingle) else np.zeros(0, np.int64)
         counts = np.diff(np.append(starts, len(shingle)))
         pairs = [np.zeros((4, 0), np.int64)]
@@ -261,7 +259,7 @@ def _meet(percent: int):
         many = np.repeat(counts > _FEW, counts)
         return pa.concat_tables([
             _met("pair", *pair),
-            _met("crowd", shingle[many].view(np.int64), size[many], group[many], early[many]),
+            _met("crowd", shingle[many].view(np.int64), size[many], group[many], size[many]),
             _met("member", member[0], member[1], member[2], member[1], [bits[one] for one in member[2].tolist()])])
 
     return run
@@ -304,25 +302,78 @@ def _possible(pairs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
     return fits.where(odd * (100 + percent) <= F.col("n") * (100 - percent)).select("a", "b").distinct()
 
 
-def _verified(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets' similarity reaches the threshold."""
-    sets = _needed_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), width)
+def _unpacked(shingles: bytes) -> np.ndarray:
+    out = np.zeros((len(shingles) // _COMPARED, 8), np.uint8)
+    out[:, :_COMPARED] = np.frombuffer(shingles, np.uint8).reshape(-1, _COMPARED)
+    return out.view(np.uint64).ravel()
+
+
+def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets' similarity reaches the threshold."""
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that are linked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                packed = np.frombuffer(x.as_py() + y.as_py(), np.uint8).reshape(-1, _COMPARED)
-                both = np.zeros((len(packed), 8), np.uint8)
-                both[:, :_COMPARED] = packed
-                both = np.sort(both.view(np.uint64).ravel(), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * common >= percent * (len(both) - common))
+            linked = [_linked(_unpacked(x.as_py()), _unpacked(y.as_py()), percent) for x, y in zip(batch.column("x"), batch.column("y"))]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return (pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(run, "a long, b long").distinct())
+            .select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
+
+
+def _spanning_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect whatever all links connect, as pairs of indexes.
+
+    Sets on both sides of ``side`` are compared across only, others all with each other.
+    """
+    across, order = len(set(side.tolist())) > 1, np.argsort([len(x) for x in sets], kind="stable")
+    sizes, heads, links = np.array([len(sets[i]) for i in order]), np.arange(len(sets)), []
+    first = 0
+    while first < len(order):
+        # Sets of up to twice the size have parity bits over the same places.
+        last = int(np.searchsorted(sizes, 2 * sizes[first]))
+        reach = int(np.searchsorted(sizes, 100 * sizes[last - 1] / percent, "right"))
+        words = _parity_words(_PLACES * int(sizes[last - 1]))
+        bits = np.stack([_parity(sets[i], words).view(np.uint64) for i in order[first:reach]])
+        for at in range(first, last):
+            x, end = order[at], int(np.searchsorted(sizes, 100 * sizes[at] / percent, "right"))
+            odd = np.bitwise_count(bits[at + 1 - first : end - first] ^ bits[at - first]).sum(1, dtype=np.int64)
+            fits = odd * (100 + percent) <= (sizes[at] + sizes[at + 1 : end]) * (100 - percent)
+            near = order[at + 1 : end][fits][np.argsort(odd[fits], kind="stable")]
+            if across:
+                near = near[side[near] != side[x]]
+            # Only a link to another component adds anything.
+            while len(near := near[heads[near] != heads[x]]):
+                if _linked(sets[x], sets[near[0]], percent):
+                    links.append((int(x), int(near[0])))
+                    heads[heads == heads[near[0]]] = heads[x]
+                near = near[1:]
+        first = last
+    return links
+
+
+def _town_links(towns: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect the linked sets of each town (``town, set, n``)."""
+
+    def run(town: pa.Table) -> pa.Table:
+        ids = town["set"].to_numpy()
+        links = _spanning_links([_unpacked(x) for x in town["shingles"].to_pylist()], town["side"].to_numpy(), percent)
+        pairs = ids[np.array(links, np.int64).reshape(-1, 2)]
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    parts = towns.groupBy("town").agg(F.ceil(F.sum("n") / _PART).cast("int").alias("parts"))
+    dealt = towns.join(parts, "town").withColumn("part", F.pmod(F.xxhash64("set"), "parts").cast("int"))
+    # Every part meets every other, and itself.
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = dealt.select("town", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), (F.col("part") > F.col("other")).cast("int").alias("side"), "set")
+    return met.join(sets, "set").groupBy("town", "p", "q").applyInArrow(run, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -341,43 +392,27 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     common = spark.sparkContext.broadcast(_common_shingles(documents, width, total // _BIN + 8))
     bins = _prefix_size(total, percent) // _BIN + 8
 
-    packed = documents.select("text").mapInArrow(_prefixes(width, percent, common, bins), "bin int, shingles binary, owners binary, groups binary, sizes binary, early binary, members binary, parities binary")
+    packed = documents.select("text").mapInArrow(_prefixes(width, percent, common, bins), "bin int, shingles binary, owners binary, groups binary, sizes binary, members binary, parities binary")
     met = stored(packed.groupBy("bin").applyInArrow(_meet(percent), _MET), "prefix-meetings")
     pairs = met.where("kind = 'pair'").select(F.col("x").alias("g"), F.col("y").alias("h")).distinct()
-    crowd = met.where("kind = 'crowd'").select(F.col("x").alias("shingle"), F.col("y").alias("group"), F.col("nx").alias("n"), F.col("ny").alias("early"))
+    crowd = met.where("kind = 'crowd'").select(F.col("x").alias("shingle"), F.col("y").alias("group"))
     members = met.where("kind = 'member'").select(F.col("x").alias("group"), F.col("y").alias("set"), F.col("nx").alias("n")).distinct()
     bits = met.where("kind = 'member'").select(F.col("y").alias("set"), "bits")
 
-    # First look: each group of a crowd against one of them, each member against its group's first.
-    hubs = crowd.groupBy("shingle").agg(F.min(F.struct("group", "n")).alias("hub")).select("shingle", F.col("hub.group").alias("h"), F.col("hub.n").alias("m"))
-    near_hub = crowd.join(hubs, "shingle").where(f"group <> h and 100 * least(n, m) >= {percent} * greatest(n, m)").select(F.col("h").alias("g"), F.col("group").alias("h")).distinct()
-    one = F.struct("set", "n")
-    firsts = members.groupBy("group").agg(F.min(one).alias("first"), F.count("*").alias("sets"))
-    first_pairs = (pairs.union(near_hub).distinct()
-                   .join(firsts.select(F.col("group").alias("g"), F.col("first").alias("a")), "g")
-                   .join(firsts.select(F.col("group").alias("h"), F.col("first").alias("b")), "h").select("a", "b")
-                   .union(members.join(firsts.where("sets > 1"), "group").select(F.col("first").alias("a"), one.alias("b"))))
-    first_pairs = stored(_possible(first_pairs, bits, percent), "first-pairs")
-    links = stored(_verified(documents, first_pairs, width, percent), "first-links")
-    parts = connected_components(links)
-
-    # Second look: what met but is still apart.
-    placed = stored(members.join(parts.withColumnRenamed("node", "set"), "set", "left").select("group", F.coalesce("component", "set").alias("part"), one.alias("one")), "placed-sets")
-    spread = placed.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    apart = (pairs.join(spread.toDF("g", "low", "high"), "g").join(spread.toDF("h", "low2", "high2"), "h")
-             .where("least(low, low2) < greatest(high, high2)").select("g", "h")
-             .union(spread.where("low < high").select(F.col("group").alias("g"), F.col("group").alias("h"))))
-    expanded = apart.join(placed.toDF("g", "p", "a"), "g").join(placed.toDF("h", "q", "b"), "h").where("p <> q").select("a", "b")
-    # Of two linked sets, the smaller has a common shingle among its first still (see ``early``), where common ones are rare.
-    crowded = crowd.select("shingle", "group", "early").join(placed, "group").select("shingle", "part", "one", "early")
-    parted = crowded.groupBy("shingle", "part").agg(F.max("early").alias("early"))
-    parted = parted.join(parted.groupBy("shingle").agg(F.count("*").alias("parts"), F.max("early").alias("any")).where("parts > 1 and any = 1"), "shingle", "left_semi")
-    facing = parted.where("early = 1").select("shingle", F.col("part").alias("p")).join(parted.select("shingle", F.col("part").alias("q")), "shingle").where("p <> q")
-    expanded = expanded.union(facing.join(crowded.where("early = 1").drop("early").toDF("shingle", "p", "a"), ["shingle", "p"])
-                              .join(crowded.drop("early").toDF("shingle", "q", "b"), ["shingle", "q"]).where("a.n <= b.n").select("a", "b"))
-    second_pairs = stored(_possible(expanded, bits, percent).join(first_pairs, ["a", "b"], "left_anti"), "second-pairs")
-    if not second_pairs.isEmpty():
-        parts = connected_components(links.union(stored(_verified(documents, second_pairs, width, percent), "second-links")))
+    groups = members.groupBy("group").agg(F.min(F.struct("set", "n")).alias("one"), F.count("*").alias("sets"))
+    pairs = stored(pairs.join(groups.toDF("g", "a", "m"), "g").join(groups.toDF("h", "b", "n"), "h"), "group-pairs")
+    possible = stored(_possible(pairs.where("m = 1 and n = 1"), bits, percent), "possible-pairs")
+
+    # Groups hang together by the first group of each crowd, and by pairs that would have to be expanded.
+    hubs = crowd.groupBy("shingle").agg(F.min("group").alias("hub"))
+    meetings = crowd.join(hubs, "shingle").select(F.col("hub").alias("a"), F.col("group").alias("b")).union(pairs.where("m > 1 or n > 1").select("g", "h"))
+    towns = connected_components(meetings).select(F.col("node").alias("group"), F.col("component").alias("town"))
+    towns = members.join(groups, "group").join(towns, "group", "left").where("town is not null or sets > 1")
+    towns = stored(towns.select(F.coalesce("town", "group").alias("town"), "set", "n"), "towns")
+
+    needed = possible.select(F.explode(F.array("a", "b")).alias("set")).union(towns.select("set"))
+    sets = stored(_needed_sets(documents, needed, width), "compared-sets")
+    parts = connected_components(_verified(possible, sets, percent).union(_town_links(towns, sets, percent)))
 
     smallest = sized.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc"))
     smallest = smallest.join(parts.withColumnRenamed("node", "set"), "set", "left").select("set", "doc", F.coalesce("component", "set").alias("part"))
