@@ -2,7 +2,8 @@
 
 Stages are functions of ``(spark, docs, tables_dir)``.  ``docs`` has the columns
 of ``documents`` (``doc_id, text, lang, source, n_chars``), and so has what a
-stage returns; the last adds the copy's number.  Further columns are passed on.
+stage returns; the last adds the copy's number.  Further columns are passed on,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes lines that many sources have; no document goes."""
+    """Removes lines that many sources have; no document goes, and null and empty texts stay as they are."""
     cleaned = remove_boilerplate(docs)
     text = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
     return cleaned.select(*(text.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
@@ -37,23 +38,30 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Documents without words are no duplicates, unless they repeat both id and text.
     """
     # Ids may repeat or be null, so rows are told apart by id and text.
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id").distinct()
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")).alias("first")
-    kept = groups.join(keyed.select("doc_id", "_key").distinct(), "_key").groupBy("component_id").agg(first).select("first._key")
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row"))
+    groups = near_duplicates(keyed.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id").distinct()
+    ids = keyed.select("document.doc_id", "row").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first).select("first.row")
+    return keyed.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that repeat a passage of the benchmark."""
+    """Drops documents that repeat a passage of the benchmark; null and empty texts repeat none."""
     return benchmark_hits(docs, table(spark, tables_dir, "benchmark")).where(F.size("hits") == 0).select("document.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that sources reach their share; ``copy`` numbers a document's copies from 1."""
+    """Repeats or leaves out documents so that sources reach their share; ``copy`` numbers a document's copies from 1.
+
+    It takes the place of an earlier column of that name.  Null and empty texts have
+    no words, so they add nothing to a source's share.
+    """
     # Rows that repeat an id are taken equally often.
-    taken = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0").withColumnRenamed("doc_id", "_id")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))
+    taken = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    packed = docs.select(F.struct("*").alias("document"))
+    copies = packed.join(taken, F.col("document.doc_id").eqNullSafe(F.col("doc_id")))
+    return copies.select(*(F.col("document")[c].alias(c) for c in docs.columns if c != "copy"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
 
 STAGES = [
