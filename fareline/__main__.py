@@ -1,9 +1,10 @@
 """Run one job from the command line.
 
-    python -m fareline <job> <tables_dir> [--output PATH] [--show N]
+    python -m fareline <job> <tables_dir> [--state PATH] [--output PATH] [--show N]
 
 The job's result is written as Parquet to ``--output`` and/or its first
-``--show`` rows are printed.  The Spark session comes from the environment
+``--show`` rows are printed.  Jobs that continue from their last run keep their
+position in ``--state``.  The Spark session comes from the environment
 (``spark-submit`` settings or the defaults of a local run).
 """
 
@@ -32,9 +33,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
+    parser.add_argument("--state", help="folder of a job that continues where its last run ended")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    if args.state and "state" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no state")
     spark = SparkSession.builder.appName(f"fareline-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **({"state": args.state} if args.state else {}))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show:

@@ -1,5 +1,7 @@
 """The command line runs a job and writes its result."""
 
+import pytest
+
 from fareline.__main__ import job_names, main
 
 
@@ -14,3 +16,9 @@ def test_cli_writes_the_result(spark, odd_dir, scratch, capsys):
     main(["revenue_by_comfort", odd_dir, "--output", out, "--show", "3"])
     assert spark.read.parquet(out).count() == 13
     assert "confort" in capsys.readouterr().out
+
+
+def test_only_jobs_that_continue_take_a_state(capsys):
+    with pytest.raises(SystemExit):
+        main(["lake_rides", "/data/tables", "--state", "/data/state"])
+    assert "keeps no state" in capsys.readouterr().err
