@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from fareline.llm import text_arrays
 from fareline.llm.tables import stored, table
 
-#: Longest piece used, and the stretch in which longer runs of letters are scored, in bytes.
-PIECE_BYTES, STRETCH_BYTES = 6, 48
-_SLOT_BITS = 20
+#: Runs of letters are scored in stretches of so many bytes, the last values of one being the first of the next.
+STRETCH_BYTES = 32
+#: Words scored at once, times languages.
+_BLOCK = 1 << 13
 _TINY = 1e-300
 #: Share of the background that is dealt evenly, for letters and pieces that no language has.
 _UNSEEN = 0.1
@@ -38,96 +39,144 @@ def read_pieces(path: str) -> list[bytes]:
     with open(path, "rb") as lines:
         ranked = [base64.b64decode(line.split()[0]).lstrip(b" ").lower() for line in lines if line.strip()]
     letters = [bytes([b]) for b in range(256) if text_arrays.ALPHABETIC[b] and not 65 <= b <= 90]
-    return [p for p in dict.fromkeys(letters + ranked) if 0 < len(p) <= PIECE_BYTES and text_arrays.ALPHABETIC[list(p)].all()]
-
-
-def _keys(letters: np.ndarray, size: int) -> np.ndarray:
-    """Each ``size`` letters in a row, packed into one number; PIECE_BYTES fit."""
-    width = letters.shape[1] - size + 1
-    key = np.zeros((len(letters), width), np.uint64)
-    for i in range(size):
-        key <<= np.uint64(8)
-        key |= letters[:, i : i + width]
-    return key
+    return [p for p in dict.fromkeys(letters + ranked) if p and text_arrays.ALPHABETIC[list(p)].all()]
 
 
 class Vocabulary:
-    """Piece numbers by a look-up table; 0 is no piece.
+    """Piece numbers by a 64-bit hash of the pieces' bytes; 0 is no piece.
 
-    A piece whose slot in the table is taken by a more common one is left out.
+    A piece whose slot in the look-up table is taken has the next free one.
     """
 
     def __init__(self, pieces: list[bytes]):
-        self.slots = np.zeros(1 << _SLOT_BITS, np.int32)
-        keys = [0]
-        for piece in pieces:
-            key = np.array([int.from_bytes(piece, "big")], np.uint64)
-            slot = self._slot(key)[0]
-            if not self.slots[slot]:
-                self.slots[slot] = len(keys)
-                keys.append(int(key[0]))
-        self.keys = np.array(keys, np.uint64)
-
-    @staticmethod
-    def _slot(keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
+        self.pieces = [b"", *pieces]
+        self.sizes = np.array([len(p) for p in self.pieces])
+        self.longest = int(self.sizes.max())
+        self.keys = np.zeros(len(self.pieces), np.uint64)
+        for size in np.unique(self.sizes[1:]):
+            own = np.flatnonzero(self.sizes == size)
+            self.keys[own] = self._hashes(np.frombuffer(b"".join(self.pieces[i] for i in own), np.uint8).reshape(-1, size))[-1][:, 0]
+        self.bits = 4 + len(self.pieces).bit_length()
+        self.slots = np.zeros(1 << self.bits, np.int32)
+        for number, slot in enumerate(self._slot(self.keys)[1:].tolist(), 1):
+            while self.slots[slot]:
+                slot = (slot + 1) % len(self.slots)
+            self.slots[slot] = number
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (text_arrays.mix(keys) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def _hashes(self, letters: np.ndarray) -> list[np.ndarray]:
+        """For each size from 1 to that of the longest piece, the hashes of so many letters from each place."""
+        letters, out = letters.astype(np.uint64) + np.uint64(1), []
+        for size in range(1, min(self.longest, letters.shape[1]) + 1):
+            ends = letters[:, size - 1 :]
+            out.append(out[-1][:, :-1] * np.uint64(0x5851F42D4C957F2D) + ends if out else ends)
+        return out
 
     def find(self, letters: np.ndarray) -> list[np.ndarray]:
-        """For each piece size from 1, the numbers of the pieces that begin at each place."""
+        """For each size from 1, the numbers of the pieces that begin at each place."""
         found = []
-        for size in range(1, min(PIECE_BYTES, letters.shape[1]) + 1):
-            keys = _keys(letters, size)
-            number = self.slots[self._slot(keys)]
-            number[self.keys[number] != keys] = 0
+        for keys in self._hashes(letters):
+            slot = self._slot(keys)
+            number = self.slots[slot]
+            other = np.nonzero(self.keys[number] * (number > 0) != keys * (number > 0))
+            while len(other[0]):
+                slot[other] = (slot[other] + 1) % len(self.slots)
+                number[other] = self.slots[slot[other]]
+                still = (number[other] > 0) & (self.keys[number[other]] != keys[other])
+                other = tuple(o[still] for o in other)
             found.append(number)
         return found
 
 
-def _forward(found: list[np.ndarray], chance: np.ndarray) -> np.ndarray:
-    """Probability of the first i letters of each word: (letters + 1, words, languages)."""
+def _forward(found: list[np.ndarray], chance: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Probability of each word up to each place: (letters + 1, words, languages), of which ``before`` has the first."""
     width = found[0].shape[1]
-    total = np.zeros((width + 1, len(found[0]), chance.shape[1]))
-    total[0] = 1
-    for end in range(1, width + 1):
+    total = np.zeros((width + 1, *before.shape[1:]))
+    total[: len(before)] = before
+    for end in range(len(before), width + 1):
         for size in range(1, min(len(found), end) + 1):
-            total[end] += total[end - size] * chance[found[size - 1][:, end - size]]
+            number = found[size - 1][:, end - size]
+            there = np.flatnonzero(number)
+            if len(there):
+                total[end, there] += total[end - size, there] * chance[number[there]]
     return total
 
 
-def _expected(found: list[np.ndarray], chance: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """Expected number of each piece in words that occur ``times``, in one language."""
-    width = found[0].shape[1]
-    before, after = _forward(found, chance)[:, :, 0], np.zeros((width + 1, len(times)))
-    after[width] = times / np.maximum(before[width], _TINY)
-    counts = np.zeros(len(chance))
-    for start in range(width - 1, -1, -1):
-        for size in range(1, min(len(found), width - start) + 1):
-            number = found[size - 1][:, start]
-            part = chance[number, 0] * after[start + size]
-            after[start] += part
-            counts += np.bincount(number, part * before[start], len(chance))
-    return counts
+@dataclass(frozen=True)
+class _Words:
+    """Runs of letters in ``buf``, longest first."""
+
+    buf: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def letters(self, n: int, first: int, last: int) -> np.ndarray:
+        """Letters ``first`` to ``last`` of the first ``n`` words; 0 after a word's end."""
+        place = np.arange(first, min(last, int(self.sizes[0])))
+        return np.where(place < self.sizes[:n, None], self.buf[np.minimum(self.starts[:n, None] + place, len(self.buf) - 1)], 0)
+
+    def stretches(self, vocabulary: Vocabulary, chance: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each stretch: where it begins, the values it begins with, what they were divided by, and those up to each place."""
+        n, first, at = len(self.sizes), 0, 0
+        before, scale = np.ones((1, n, chance.shape[1])), np.ones((n, chance.shape[1]))
+        while n:
+            total = _forward(vocabulary.find(self.letters(n, first, at + STRETCH_BYTES)), chance, before)
+            yield first, before, scale, total
+            at += STRETCH_BYTES
+            n = int(np.searchsorted(-self.sizes, -at, "left"))
+            carried = total[-vocabulary.longest - 1 :, :n]
+            scale = np.maximum(carried[-1], _TINY)
+            before, first = carried / scale, at + 1 - len(carried)
+
+    def log_chances(self, vocabulary: Vocabulary, chance: np.ndarray) -> np.ndarray:
+        """Natural log of each word's probability in each language."""
+        logs = np.zeros((len(self.sizes), chance.shape[1]))
+        for first, before, scale, total in self.stretches(vocabulary, chance):
+            n = len(scale)
+            logs[:n] += np.log(scale)
+            ended = np.flatnonzero(self.sizes[:n] - first < len(total))
+            logs[ended] += np.log(np.maximum(total[self.sizes[ended] - first, ended], _TINY))
+        return logs
+
+    def expected(self, vocabulary: Vocabulary, chance: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Expected number of each piece in the words, which occur ``times``, in one language."""
+        # Only what a stretch begins with is held; the rest is worked out again on the way back.
+        begun = [(first, before, scale) for first, before, scale, _ in self.stretches(vocabulary, chance)]
+        counts, carried = np.zeros(len(chance)), np.zeros((0, 0))
+        for first, before, scale in reversed(begun):
+            n = len(scale)
+            found = vocabulary.find(self.letters(n, first, first + len(before) - 1 + STRETCH_BYTES))
+            total = _forward(found, chance, before)[:, :, 0]
+            after = np.zeros(total.shape)
+            after[len(after) - len(carried) :, : carried.shape[1]] = carried
+            ended = np.flatnonzero((self.sizes[:n] - first < len(total)) & (self.sizes[:n] - first >= len(before)))
+            after[self.sizes[ended] - first, ended] = times[ended] / np.maximum(total[self.sizes[ended] - first, ended], _TINY)
+            for end in range(len(total) - 1, len(before) - 1, -1):
+                for size in range(1, min(len(found), end) + 1):
+                    number = found[size - 1][:, end - size]
+                    there = np.flatnonzero(number)
+                    part = chance[number[there], 0] * after[end, there]
+                    after[end - size, there] += part
+                    counts += np.bincount(number[there], part * total[end - size, there], len(chance)) if len(there) else 0
+            carried = after[: len(before)] / scale[:, 0]
+        return counts
 
 
 def _letter_runs(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' bytes in lower case, starts and ends of their runs of letters (long ones cut), and the text of each."""
+    """The texts' bytes in lower case, starts and ends of their runs of letters, and the text of each."""
     buf, at = text_arrays.joined(texts)
     starts, ends = text_arrays.word_spans(buf, text_arrays.ALPHABETIC)
-    cuts = -(-(ends - starts) // STRETCH_BYTES)
-    nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-    starts, ends = np.repeat(starts, cuts) + nth * STRETCH_BYTES, np.repeat(ends, cuts)
-    return buf, starts, np.minimum(ends, starts + STRETCH_BYTES), np.searchsorted(at, starts, "right") - 1
+    return buf, starts, ends, np.searchsorted(at, starts, "right") - 1
 
 
-def _by_length(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words of equal length as rows of letters, with their numbers."""
-    sizes = ends - starts
-    order = np.argsort(sizes, kind="stable")
-    cuts = np.searchsorted(sizes[order], np.arange(1, STRETCH_BYTES + 2))
-    for size in range(1, STRETCH_BYTES + 1):
-        for first in range(cuts[size - 1], cuts[size], 8192):
-            own = order[first : min(first + 8192, cuts[size])]
-            yield own, buf[starts[own, None] + np.arange(size)].astype(np.uint64)
+def _blocks(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray, languages: int) -> Iterator[tuple[np.ndarray, _Words]]:
+    """The words in blocks of similar length, with their numbers."""
+    order = np.argsort(starts - ends, kind="stable")
+    for own in np.split(order, range(max(64, _BLOCK // languages), len(order), max(64, _BLOCK // languages))):
+        if len(own):
+            yield own, _Words(buf, starts[own], (ends - starts)[own])
 
 
 @dataclass(frozen=True)
@@ -143,8 +192,8 @@ class LanguageModel:
         buf, starts, ends, text = _letter_runs(texts)
         _, first, which = np.unique(text_arrays.hash_spans(buf, starts, ends), return_index=True, return_inverse=True)
         score = np.zeros((len(first), len(self.languages)))
-        for own, letters in _by_length(buf, starts[first], ends[first]):
-            score[own] = np.log(np.maximum(_forward(self.vocabulary.find(letters), self.chance)[-1], _TINY))
+        for own, words in _blocks(buf, starts[first], ends[first], max(1, len(self.languages))):
+            score[own] = words.log_chances(self.vocabulary, self.chance)
         return np.stack([np.bincount(text, score[which, k], len(texts)) for k in range(len(self.languages))], 1) if self.languages else np.zeros((len(texts), 0))
 
     def with_background(self) -> LanguageModel:
@@ -156,12 +205,12 @@ class LanguageModel:
         """
         if not self.languages:
             return self
-        keys, common = self.vocabulary.keys, self.chance.mean(1)
-        letters = sum(np.bincount(((keys >> np.uint64(8 * i)) & np.uint64(255)).astype(np.int64), common, 256) for i in range(PIECE_BYTES))
-        single = np.flatnonzero((keys > 0) & (keys < 256))
-        often = letters[keys[single].astype(np.int64)]
-        unknown = (self.chance < 2 * self.chance[1:].min(0)).all(1) & (keys > 0)
-        background = np.where(unknown, np.maximum(2 * self.chance.max(1), _UNSEEN / len(keys)), 0.0)[:, None]
+        pieces, sizes = self.vocabulary.pieces, self.vocabulary.sizes
+        letters = np.bincount(np.frombuffer(b"".join(pieces), np.uint8), np.repeat(self.chance.mean(1), sizes), 256)
+        single = np.flatnonzero(sizes == 1)
+        often = letters[[pieces[i][0] for i in single]]
+        unknown = (self.chance < 2 * self.chance[1:].min(0)).all(1) & (sizes > 0)
+        background = np.where(unknown, np.maximum(2 * self.chance.max(1), _UNSEEN / len(pieces)), 0.0)[:, None]
         background[single, 0] = (1 - _UNSEEN) * often / often.sum() + _UNSEEN / len(single)
         return LanguageModel(self.vocabulary, [*self.languages, ""], np.hstack([self.chance, background]))
 
@@ -184,9 +233,8 @@ def train(labelled: DataFrame, pieces_path: str, max_rows: int = 2_500, passes:
     """
     vocabulary = Vocabulary(read_pieces(pieces_path))
     sample, languages = _sample(labelled, max_rows)
-    n = len(vocabulary.keys)
-    sizes = np.array([max(1, (int(k).bit_length() + 7) // 8) for k in vocabulary.keys])
-    chance = np.repeat((30.0 ** -sizes)[:, None], len(languages), 1)
+    n = len(vocabulary.pieces)
+    chance = np.repeat((30.0 ** -vocabulary.sizes)[:, None], len(languages), 1)
     chance[0] = 0
     for _ in range(passes):
         sent = sample.sparkSession.sparkContext.broadcast((vocabulary, languages, chance))
@@ -199,8 +247,8 @@ def train(labelled: DataFrame, pieces_path: str, max_rows: int = 2_500, passes:
                 for k in {languages.index(x) for x in lang}:
                     buf, starts, ends, _ = _letter_runs([t for t, x in zip(texts, lang) if x == languages[k]])
                     _, first, times = np.unique(text_arrays.hash_spans(buf, starts, ends), return_index=True, return_counts=True)
-                    for own, letters in _by_length(buf, starts[first], ends[first]):
-                        counts[:, k] += _expected(vocabulary.find(letters), chance[:, k : k + 1], times[own])
+                    for own, words in _blocks(buf, starts[first], ends[first], 1):
+                        counts[:, k] += words.expected(vocabulary, chance[:, k : k + 1], times[own])
             piece, language = np.nonzero(counts)
             yield pa.record_batch([pa.array(piece), pa.array(language), pa.array(counts[piece, language])], ["piece", "language", "times"])
 
