@@ -6,8 +6,7 @@ The class of a word is a bucket of its ending, so it needs no look-up; the
 end token has a class of its own.
 
 * Baum-Welch learns states from the class sequences of all training texts:
-  each task sums expected counts over its texts, Spark adds up the tasks'.
-  Texts are cut into stretches of ``STRETCH`` tokens for this.
+  each task sums expected counts over its whole texts, Spark adds up the tasks'.
 * Word counts cover all training texts.  The most common words are sent to the
   tasks; the others are joined.
 * Scores are exact: stretches become products of transition matrices at once,
@@ -70,31 +69,66 @@ class StateModel:
     following: np.ndarray
     emits: np.ndarray
 
-    def expected(self, rows: np.ndarray) -> np.ndarray:
-        """Expected numbers of first states, transitions and emissions in the rows, end to end."""
+    def _products(self, rows: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Chances of each row's classes and last state by the state before the row, scaled, and the logs of the scales."""
+        states, logs = len(self.first), np.zeros(len(rows))
+        # After a text's end states still follow each other, which leaves their sum as it is.
+        emits, following = self.emits.astype(float), self.following.astype(float)
+        following /= following.sum(1, keepdims=True)
+        product = np.where(begins[:, None, None], np.eye(states), following) * emits[rows[:, 0]][:, None]
+        for t in range(1, STRETCH):
+            product = (product.reshape(-1, states) @ following).reshape(product.shape)
+            product *= emits[rows[:, t]][:, None]
+            if t % 8 == 7:
+                top = product.max((1, 2))
+                product /= top[:, None, None]
+                logs += np.log(top)
+        return product, logs
+
+    def expected(self, rows: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Expected numbers of first states, transitions and emissions in whole texts, end to end.
+
+        Forward and backward values go from row to row of a text first; all rows are then counted at once.
+        """
+        begin = np.flatnonzero(begins)
+        length = np.diff(np.append(begin, len(rows)))
+        begin = begin[np.argsort(-length, kind="stable")]
+        length = -np.sort(-length)
+        before, after = np.repeat(self.first[None].astype(float), len(rows), 0), np.ones((len(rows), len(self.first)))
+        if length[0] > 1:
+            product = self._products(rows, begins)[0]
+            with_rows = [begin[: np.searchsorted(-length, -nth, "left")] + nth for nth in range(int(length[0]))]
+            share = lambda x: x / x.sum(1, keepdims=True)
+            for own in with_rows[1:]:
+                before[own] = share(np.einsum("ni,nij->nj", before[own - 1], product[own - 1]))
+            for own in reversed(with_rows[1:]):
+                after[own - 1] = share(np.einsum("nij,nj->ni", product[own], after[own]))
+        return sum(self._counts(rows[i : i + 1024], begins[i : i + 1024], before[i : i + 1024], after[i : i + 1024]) for i in range(0, len(rows), 1024))
+
+    def _counts(self, rows: np.ndarray, begins: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The counts of ``rows``, given the states before them and the chances of what follows by the last state."""
         states, n = len(self.first), len(rows)
-        columns = np.ascontiguousarray(rows.T)
+        before, columns = before.astype(np.float32), np.ascontiguousarray(rows.T)
         chance = self.emits[columns]
         ahead, scale = np.empty((STRETCH, n, states), np.float32), np.empty((STRETCH, n, 1), np.float32)
-        now = self.first * chance[0]
+        now = np.where(begins[:, None], before, before @ self.following) * chance[0]
         for t in range(STRETCH):
             if t:
                 now = (ahead[t - 1] @ self.following) * chance[t]
             np.dot(now, np.ones((states, 1), np.float32), out=scale[t])
             np.divide(now, scale[t], out=ahead[t])
-        back, moves = np.ones((n, states), np.float32), np.zeros((states, states))
+        back, moves = (after / (ahead[-1] * after).sum(1, keepdims=True)).astype(np.float32), np.zeros((states, states))
         chance /= scale
         seen = np.empty((states, STRETCH, n), np.float32)
         for t in range(STRETCH - 1, -1, -1):
             seen[:, t] = (ahead[t] * back).T
-            if t:
-                back *= chance[t]
-                moves += ahead[t - 1].T @ (back * (columns[t] >= 0)[:, None])
-                back = back @ self.following.T
+            back *= chance[t]
+            moves += (ahead[t - 1] if t else before).T @ (back * ((columns[t] >= 0) & (~begins | (t > 0)))[:, None])
+            back = back @ self.following.T
         # Class -1 comes last and is dropped: there is no token.
         place = np.where(columns >= 0, columns, CLASSES).ravel()
         emitted = [np.bincount(place, own.ravel(), CLASSES + 1)[:-1] for own in seen]
-        return np.concatenate([seen[:, 0].sum(1), (moves * self.following).ravel(), *emitted])
+        return np.concatenate([seen[:, 0, begins].sum(1), (moves * self.following).ravel(), *emitted])
 
     @staticmethod
     def of(counts: np.ndarray, states: int) -> StateModel:
@@ -106,18 +140,8 @@ class StateModel:
     def log_chances(self, classes: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each text's whole class sequence."""
         rows, text, begins = _stretches(classes, at)
-        states, logs = len(self.first), np.zeros(len(rows))
-        # After a text's end states still follow each other, which leaves their sum as it is.
-        emits, following, first = (x.astype(float) for x in (self.emits, self.following, self.first))
-        following /= following.sum(1, keepdims=True)
-        product = np.where(begins[:, None, None], np.eye(states), following) * emits[rows[:, 0]][:, None]
-        for t in range(1, STRETCH):
-            product = (product.reshape(-1, states) @ following).reshape(product.shape)
-            product *= emits[rows[:, t]][:, None]
-            if t % 8 == 7:
-                top = product.max((1, 2))
-                product /= top[:, None, None]
-                logs += np.log(top)
+        product, logs = self._products(rows, begins)
+        first = self.first.astype(float)
         total, now = np.bincount(text, logs, len(at) - 1), np.repeat(first[None] / first.sum(), len(at) - 1, 0)
         begin = np.flatnonzero(begins)
         length = np.diff(np.append(begin, len(rows)))
@@ -134,7 +158,7 @@ class StateModel:
 def learn_states(texts: DataFrame, states: int = 6, sweeps: int = 2) -> StateModel:
     """Baum-Welch over all rows of ``texts`` (column ``text``), ``sweeps`` times.
 
-    The stretches are dealt into parts.  After each part its expected counts
+    The texts are dealt into parts.  After each part its expected counts
     replace those of its last turn, and the model is made from the sum over
     parts, so it improves many times in one sweep.
     """
@@ -142,8 +166,9 @@ def learn_states(texts: DataFrame, states: int = 6, sweeps: int = 2) -> StateMod
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, own in text_arrays.pieces(batches):
             _, classes, at = _tokens(own)
-            rows = _stretches(classes, at)[0].astype(np.int16)
-            yield pa.record_batch([pa.array([rows[i::_PARTS].tobytes()], pa.binary()) for i in range(_PARTS)], names)
+            rows, text, begins = _stretches(classes, at)
+            marked = np.hstack([begins[:, None], rows]).astype(np.int16)
+            yield pa.record_batch([pa.array([marked[text % _PARTS == i].tobytes()], pa.binary()) for i in range(_PARTS)], names)
 
     names = [f"part_{i}" for i in range(_PARTS)]
     stretches = stored(texts.mapInArrow(sequences, ", ".join(f"{x} binary" for x in names)), "class-sequences")
@@ -159,9 +184,12 @@ def learn_states(texts: DataFrame, states: int = 6, sweeps: int = 2) -> StateMod
             total = np.zeros(size)
             for batch in batches:
                 for packed in batch.column(0):
-                    rows = np.frombuffer(packed.as_buffer(), np.int16).reshape(-1, STRETCH)
-                    for i in range(0, len(rows), 1024):
-                        total += sent.value.expected(rows[i : i + 1024])
+                    # The first number of a row tells whether it begins a text.
+                    rows = np.frombuffer(packed.as_buffer(), np.int16).reshape(-1, STRETCH + 1)
+                    begin = np.flatnonzero(rows[:, 0])
+                    cuts = np.unique(np.append(begin[np.searchsorted(begin, np.arange(0, begin[-1] + 1, 1024))], len(rows))) if len(rows) else []
+                    for a, b in zip(cuts[:-1], cuts[1:]):
+                        total += sent.value.expected(rows[a:b, 1:], rows[a:b, 0] > 0)
             there = np.flatnonzero(total)
             yield pa.record_batch([pa.array(there), pa.array(total[there])], ["place", "n"])
 
