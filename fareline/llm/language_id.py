@@ -28,7 +28,7 @@ from fareline.llm.tables import stored, table
 #: Runs of letters are scored in stretches of so many bytes, the last values of one being the first of the next.
 STRETCH_BYTES = 32
 #: Words scored at once, times languages.
-_BLOCK = 1 << 13
+_BLOCK = 1 << 12
 _TINY = 1e-300
 #: Share of the background that is dealt evenly, for letters and pieces that no language has.
 _UNSEEN = 0.1
@@ -55,7 +55,7 @@ class Vocabulary:
         self.keys = np.zeros(len(self.pieces), np.uint64)
         for size in np.unique(self.sizes[1:]):
             own = np.flatnonzero(self.sizes == size)
-            self.keys[own] = self._hashes(np.frombuffer(b"".join(self.pieces[i] for i in own), np.uint8).reshape(-1, size))[-1][:, 0]
+            self.keys[own] = self._hashes(np.frombuffer(b"".join(self.pieces[i] for i in own), np.uint8).reshape(-1, size).T)[-1][0]
         self.bits = 4 + len(self.pieces).bit_length()
         self.slots = np.zeros(1 << self.bits, np.int32)
         for number, slot in enumerate(self._slot(self.keys)[1:].tolist(), 1):
@@ -64,14 +64,14 @@ class Vocabulary:
             self.slots[slot] = number
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (text_arrays.mix(keys) >> np.uint64(64 - self.bits)).astype(np.int64)
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def _hashes(self, letters: np.ndarray) -> list[np.ndarray]:
-        """For each size from 1 to that of the longest piece, the hashes of so many letters from each place."""
+        """For each size from 1 to that of the longest piece, the hashes of so many letters from each place of each word."""
         letters, out = letters.astype(np.uint64) + np.uint64(1), []
-        for size in range(1, min(self.longest, letters.shape[1]) + 1):
-            ends = letters[:, size - 1 :]
-            out.append(out[-1][:, :-1] * np.uint64(0x5851F42D4C957F2D) + ends if out else ends)
+        for size in range(1, min(self.longest, len(letters)) + 1):
+            ends = letters[size - 1 :]
+            out.append(out[-1][:-1] * np.uint64(0x5851F42D4C957F2D) + ends if out else ends)
         return out
 
     def find(self, letters: np.ndarray) -> list[np.ndarray]:
@@ -80,24 +80,25 @@ class Vocabulary:
         for keys in self._hashes(letters):
             slot = self._slot(keys)
             number = self.slots[slot]
-            other = np.nonzero(self.keys[number] * (number > 0) != keys * (number > 0))
-            while len(other[0]):
-                slot[other] = (slot[other] + 1) % len(self.slots)
-                number[other] = self.slots[slot[other]]
-                still = (number[other] > 0) & (self.keys[number[other]] != keys[other])
-                other = tuple(o[still] for o in other)
+            there = np.nonzero(number)
+            while len(there[0]):
+                other = self.keys[number[there]] != keys[there]
+                there = tuple(t[other] for t in there)
+                slot[there] = (slot[there] + 1) % len(self.slots)
+                number[there] = self.slots[slot[there]]
+                there = tuple(t[number[there] > 0] for t in there)
             found.append(number)
         return found
 
 
 def _forward(found: list[np.ndarray], chance: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Probability of each word up to each place: (letters + 1, words, languages), of which ``before`` has the first."""
-    width = found[0].shape[1]
+    width = len(found[0])
     total = np.zeros((width + 1, *before.shape[1:]))
     total[: len(before)] = before
     for end in range(len(before), width + 1):
         for size in range(1, min(len(found), end) + 1):
-            number = found[size - 1][:, end - size]
+            number = found[size - 1][end - size]
             there = np.flatnonzero(number)
             if len(there):
                 total[end, there] += total[end - size, there] * chance[number[there]]
@@ -114,16 +115,17 @@ class _Words:
 
     def letters(self, n: int, first: int, last: int) -> np.ndarray:
         """Letters ``first`` to ``last`` of the first ``n`` words; 0 after a word's end."""
-        place = np.arange(first, min(last, int(self.sizes[0])))
-        return np.where(place < self.sizes[:n, None], self.buf[np.minimum(self.starts[:n, None] + place, len(self.buf) - 1)], 0)
+        place = np.arange(first, min(last, int(self.sizes[0])))[:, None]
+        return np.where(place < self.sizes[:n], self.buf[np.minimum(self.starts[:n] + place, len(self.buf) - 1)], 0)
 
-    def stretches(self, vocabulary: Vocabulary, chance: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each stretch: where it begins, the values it begins with, what they were divided by, and those up to each place."""
+    def stretches(self, vocabulary: Vocabulary, chance: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """For each stretch: where it begins, the values it begins with, what they were divided by, those up to each place, and the pieces there."""
         n, first, at = len(self.sizes), 0, 0
         before, scale = np.ones((1, n, chance.shape[1])), np.ones((n, chance.shape[1]))
         while n:
-            total = _forward(vocabulary.find(self.letters(n, first, at + STRETCH_BYTES)), chance, before)
-            yield first, before, scale, total
+            found = vocabulary.find(self.letters(n, first, at + STRETCH_BYTES))
+            total = _forward(found, chance, before)
+            yield first, before, scale, total, found
             at += STRETCH_BYTES
             n = int(np.searchsorted(-self.sizes, -at, "left"))
             carried = total[-vocabulary.longest - 1 :, :n]
@@ -133,7 +135,7 @@ class _Words:
     def log_chances(self, vocabulary: Vocabulary, chance: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability in each language."""
         logs = np.zeros((len(self.sizes), chance.shape[1]))
-        for first, before, scale, total in self.stretches(vocabulary, chance):
+        for first, before, scale, total, _ in self.stretches(vocabulary, chance):
             n = len(scale)
             logs[:n] += np.log(scale)
             ended = np.flatnonzero(self.sizes[:n] - first < len(total))
@@ -142,24 +144,31 @@ class _Words:
 
     def expected(self, vocabulary: Vocabulary, chance: np.ndarray, times: np.ndarray) -> np.ndarray:
         """Expected number of each piece in the words, which occur ``times``, in one language."""
-        # Only what a stretch begins with is held; the rest is worked out again on the way back.
-        begun = [(first, before, scale) for first, before, scale, _ in self.stretches(vocabulary, chance)]
+        # Of all but the last stretch only the first values are held; the rest is worked out again on the way back.
+        begun = []
+        for first, before, scale, total, found in self.stretches(vocabulary, chance):
+            begun.append((first, before, scale))
+        total = total[:, :, 0]
         counts, carried = np.zeros(len(chance)), np.zeros((0, 0))
         for first, before, scale in reversed(begun):
             n = len(scale)
-            found = vocabulary.find(self.letters(n, first, first + len(before) - 1 + STRETCH_BYTES))
-            total = _forward(found, chance, before)[:, :, 0]
-            after = np.zeros(total.shape)
+            if first != begun[-1][0]:
+                found = vocabulary.find(self.letters(n, first, first + len(before) - 1 + STRETCH_BYTES))
+                total = _forward(found, chance, before)[:, :, 0]
+            after, numbers, shares = np.zeros(total.shape), [], []
             after[len(after) - len(carried) :, : carried.shape[1]] = carried
             ended = np.flatnonzero((self.sizes[:n] - first < len(total)) & (self.sizes[:n] - first >= len(before)))
             after[self.sizes[ended] - first, ended] = times[ended] / np.maximum(total[self.sizes[ended] - first, ended], _TINY)
             for end in range(len(total) - 1, len(before) - 1, -1):
                 for size in range(1, min(len(found), end) + 1):
-                    number = found[size - 1][:, end - size]
+                    number = found[size - 1][end - size]
                     there = np.flatnonzero(number)
                     part = chance[number[there], 0] * after[end, there]
                     after[end - size, there] += part
-                    counts += np.bincount(number[there], part * total[end - size, there], len(chance)) if len(there) else 0
+                    if len(there):
+                        numbers.append(number[there])
+                        shares.append(part * total[end - size, there])
+            counts += np.bincount(np.concatenate(numbers), np.concatenate(shares), len(chance)) if numbers else 0
             carried = after[: len(before)] / scale[:, 0]
         return counts
 
@@ -222,7 +231,9 @@ def _sample(labelled: DataFrame, max_rows: int) -> tuple[DataFrame, list[str]]:
     # Counts err by 5 %; a language that may be small enough is taken whole.
     share = F.when(F.col("n") <= 1.2 * max_rows, 1.0).otherwise(max_rows / F.col("n"))
     chosen = labelled.join(F.broadcast(sizes), "lang").where(F.shiftrightunsigned("key", 11) / float(1 << 53) < share)
-    return stored(chosen.select("text", "lang", "key").distinct().select("text", "lang"), "language-sample"), sorted(r[0] for r in sizes.select("lang").collect())
+    # Each pass over the sample takes long for its size, so it is dealt to all cores.
+    rows = chosen.select("text", "lang", "key").distinct().select("text", "lang").repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    return stored(rows, "language-sample"), sorted(r[0] for r in sizes.select("lang").collect())
 
 
 def train(labelled: DataFrame, pieces_path: str, max_rows: int = 2_500, passes: int = 3) -> LanguageModel:

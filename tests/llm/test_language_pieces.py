@@ -50,5 +50,5 @@ def test_every_piece_is_found_though_slots_collide():
     draw = random.Random(4)
     pieces = list({bytes(draw.choices(b"abcdefghijklmnopqrstuvwxyz", k=draw.randint(1, 20))) for _ in range(20_000)})
     vocabulary = Vocabulary(pieces)
-    assert all(vocabulary.find(np.frombuffer(p, np.uint8)[None])[-1][0, 0] == i for i, p in enumerate(pieces, 1))
-    assert vocabulary.find(np.frombuffer(b"zzzzzzzzzzzzzzzzzzzzz", np.uint8)[None])[-1][0, 0] == 0
+    assert all(vocabulary.find(np.frombuffer(p, np.uint8)[:, None])[-1][0, 0] == i for i, p in enumerate(pieces, 1))
+    assert vocabulary.find(np.frombuffer(b"zzzzzzzzzzzzzzzzzzzzz", np.uint8)[:, None])[-1][0, 0] == 0
