@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fareline import session
 from fareline.functions.timefmt import archive_object_name
 from fareline.functions.zones import zone_grid
-from fareline.operators import archive, clustering, flatten, requests, revenue
+from fareline.operators import archive, clustering, flatten, release, requests, revenue
 from fareline.plans import reports
 from fareline.schemas import SEARCH_INDEX
 from fareline.sinks import files, search_index
@@ -216,6 +216,15 @@ def lake_distinct_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rides
 
 
+def open_ride_data(spark: SparkSession, tables_dir: str, k: int = 5, zoom: int = 16) -> DataFrame:
+    """Release the archived rides as open data: each once, without names, in
+    the finest map tile (up to ``zoom``) that ``k`` clients share on its day."""
+    _start(spark)
+    session.shared_dir(spark)
+    rides = archive.distinct_rides(_lake_rides(spark, tables_dir, "object_name", *flatten.FLAT_RIDE_FIELDS))
+    return release.open_rides(rides, k, zoom)
+
+
 def lake_relayout_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite lake rides as JSON lines partitioned by UTC day and read the
     new layout back."""
