@@ -29,6 +29,8 @@ from fareline.llm.tables import stored, table
 STRETCH_BYTES = 32
 #: Words scored at once, times languages.
 _BLOCK = 1 << 12
+#: Scores of words that a task keeps, times languages (8 bytes each).
+_KNOWN = 1 << 21
 _TINY = 1e-300
 #: Share of the background that is dealt evenly, for letters and pieces that no language has.
 _UNSEEN = 0.1
@@ -196,13 +198,27 @@ class LanguageModel:
     languages: list[str]
     chance: np.ndarray
 
-    def log_chances(self, texts: list[bytes | None]) -> np.ndarray:
-        """Natural log of each text's probability in each language."""
+    def log_chances(self, texts: list[bytes | None], known: dict[str, np.ndarray] | None = None) -> np.ndarray:
+        """Natural log of each text's probability in each language.
+
+        ``known`` keeps the scores of words for the next call with the same dictionary.
+        """
         buf, starts, ends, text = _letter_runs(texts)
-        _, first, which = np.unique(text_arrays.hash_spans(buf, starts, ends), return_index=True, return_inverse=True)
-        score = np.zeros((len(first), len(self.languages)))
-        for own, words in _blocks(buf, starts[first], ends[first], max(1, len(self.languages))):
-            score[own] = words.log_chances(self.vocabulary, self.chance)
+        hashes, first, which = np.unique(text_arrays.hash_spans(buf, starts, ends), return_index=True, return_inverse=True)
+        score, new = np.zeros((len(first), len(self.languages))), np.arange(len(first))
+        if known:
+            place = np.minimum(np.searchsorted(known["hashes"], hashes), len(known["hashes"]) - 1)
+            old = known["hashes"][place] == hashes
+            score[old], new = known["scores"][place[old]], np.flatnonzero(~old)
+        for own, words in _blocks(buf, starts[first[new]], ends[first[new]], max(1, len(self.languages))):
+            score[new[own]] = words.log_chances(self.vocabulary, self.chance)
+        if known is not None and len(hashes):
+            # All words so far, or only these once they would be too many.
+            if known and (len(known["hashes"]) + len(new)) * len(self.languages) <= _KNOWN:
+                at = np.searchsorted(known["hashes"], hashes[new])
+                known.update(hashes=np.insert(known["hashes"], at, hashes[new]), scores=np.insert(known["scores"], at, score[new], 0))
+            else:
+                known.update(hashes=hashes, scores=score)
         return np.stack([np.bincount(text, score[which, k], len(texts)) for k in range(len(self.languages))], 1) if self.languages else np.zeros((len(texts), 0))
 
     def with_background(self) -> LanguageModel:
@@ -284,9 +300,9 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     sent = documents.sparkSession.sparkContext.broadcast((model.languages, model.with_background()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, model = sent.value
+        (languages, model), words = sent.value, {}
         for batch, texts in text_arrays.pieces(batches):
-            logs, background = np.split(model.log_chances(texts), [len(languages)], 1)
+            logs, background = np.split(model.log_chances(texts, words), [len(languages)], 1)
             known = np.array([bool(t) and (bytes(t).isascii() and any(text_arrays.ALPHABETIC[list(set(t))]) or any(map(str.isalpha, set(t.decode())))) for t in texts], bool)
             if languages:
                 best = logs.argmax(1)

@@ -38,6 +38,14 @@ def test_words_of_any_length_sum_all_segmentations(words):
         assert one == pytest.approx(math.log(value.numerator) - math.log(value.denominator)) and two < one
 
 
+def test_known_words_keep_their_scores(words):
+    model = LanguageModel(Vocabulary(PIECES), ["one"], np.array([[0.0], *([float(s)] for s in SHARES)]))
+    known = {}
+    for texts in ([b" ".join(words[:9]), None], [b""], words, words[::-1]):
+        assert model.log_chances(texts, known) == pytest.approx(model.log_chances(texts))
+    assert len(known["hashes"]) == len(set(words)) and (np.diff(known["hashes"].astype(float)) > 0).all()
+
+
 def test_piece_counts_are_the_expected_ones(words):
     vocabulary, chance = Vocabulary(PIECES), np.array([[0.0], *([float(s)] for s in SHARES)])
     buf, starts, ends, _ = _letter_runs(words)
