@@ -21,9 +21,10 @@ reaches a threshold.  The join is a grouped prefix join:
    links that join something new are verified and put out: fewer than there are sets.
 5. Links are closed to components.
 
-The order of shingles comes from exact counts over all documents.  Tasks know
-the most common ones, up to a fixed number; the rest count as equally rare,
-which costs time, never a link.  Shingles and sets are identified by 64-bit hashes.
+The order of shingles comes from counts over all documents.  Tasks know the counts by
+the first bits of a shingle's hash, in a table of bounded size; a rare shingle that
+shares them with a common one counts as common, which costs time, never a link.
+Shingles and sets are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ from fareline.llm.tables import stored, table
 
 #: Shingles that a task gathers before it sends them on.
 _STRETCH = 1 << 21
-#: Most common shingles that the order of shingles knows (8 bytes each).
-_COMMON = 1 << 20
+#: Bits of a shingle by which tasks know how common it is, at most (64 MB).
+_KNOWN = 26
 #: Shingles that one task counts or compares.
 _BIN = 1 << 21
 #: Groups at one shingle up to which all pairs are candidates.
@@ -103,19 +104,19 @@ def _sizes(width: int):
 
 
 def _tallies(width: int, bins: int):
-    """Sends shingles, with the number of a task's sets that have them, to bins by range."""
-    edges = np.array([(b << 64) // bins for b in range(1, bins)], np.uint64)
+    """Sends the shingles of a task's sets to ``2 ** bins`` bins by their first bits, as the 32 bits that follow."""
+    edges = np.arange(1, 1 << bins, dtype=np.uint64) << np.uint64(64 - bins)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         seen: set[int] = set()
 
         def packed() -> pa.RecordBatch:
-            shingles, times = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
+            shingles = np.sort(np.concatenate([*held, np.zeros(0, np.uint64)]))
             held.clear()
-            at = np.searchsorted(shingles, edges)
-            rows = [(b, x.tobytes(), n.astype(np.uint32).tobytes()) for b, (x, n) in enumerate(zip(np.split(shingles, at), np.split(times, at))) if len(x)]
-            return pa.record_batch([pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(3)], ["bin", "shingles", "times"])
+            parts = np.split((shingles >> np.uint64(32 - bins)).astype(np.uint32), np.searchsorted(shingles, edges))
+            rows = [(b, x.tobytes()) for b, x in enumerate(parts) if len(x)]
+            return pa.record_batch([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["bin", "shingles"])
 
         for _, texts in text_arrays.pieces(batches):
             for shingles in _shingle_sets(texts, width):
@@ -129,40 +130,40 @@ def _tallies(width: int, bins: int):
     return run
 
 
-def _often(packed: pa.Table) -> pa.Table:
-    """The shingles of one bin that can crowd a place, with their counts."""
-    shingles = np.frombuffer(b"".join(packed["shingles"].to_pylist()), np.uint64)
-    times = np.frombuffer(b"".join(packed["times"].to_pylist()), np.uint32)
-    order = np.argsort(shingles, kind="stable")
-    shingles, times = shingles[order], times[order].astype(np.int64)
-    starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
-    total = np.add.reduceat(times, starts)
-    many = total > _FEW
-    return pa.table([pa.array(shingles[starts][many].view(np.int64)), pa.array(total[many])], ["id", "times"])
-
-
-def _common_shingles(documents: DataFrame, width: int, bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most common shingles, sorted, and how many sets have each: at most ``_COMMON``."""
-    tallies = documents.select("text").mapInArrow(_tallies(width, bins), "bin int, shingles binary, times binary")
-    often = stored(tallies.groupBy("bin").applyInArrow(_often, "id long, times long"), "common-shingles")
-    # Counts fall into a few hundred levels; as many of the highest are taken as fit.
-    level = F.floor(F.log2("times") * 4)
-    least, room = None, _COMMON
-    for at, n in often.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        if n > room:
-            break
-        least, room = at, room - n
-    known = often.where(level >= F.lit(least)).toArrow()
-    shingles, times = known["id"].to_numpy().view(np.uint64), known["times"].to_numpy()
-    order = np.argsort(shingles)
-    return shingles[order], times[order]
+def _levels(places: int):
+    """How common the shingles of one bin are, by the first ``places`` of their bits: 0 if they can't crowd a place."""
+
+    def run(key: tuple, packed: pa.Table) -> pa.Table:
+        shingles = np.sort(np.frombuffer(b"".join(packed["shingles"].to_pylist()), np.uint32))
+        starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+        times = np.diff(np.append(starts, len(shingles)))
+        many = times > _FEW
+        levels = np.zeros(1 << places, np.uint8)
+        at = shingles[starts[many]].astype(np.int64) >> (32 - places)
+        np.maximum.at(levels, at, np.minimum(255, 8 * np.log2(times[many])).astype(np.uint8))
+        return pa.table({"bin": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([levels.tobytes()], pa.binary())})
+
+    return run
+
+
+def _common_shingles(documents: DataFrame, width: int, total: int) -> np.ndarray:
+    """How common shingles are, in eighths of a doubling, by their first bits."""
+    bins = max(3, (total // _BIN).bit_length())
+    places = max(bins + 1, min(_KNOWN, (total // 16).bit_length()))
+    tallies = documents.select("text").mapInArrow(_tallies(width, bins), "bin int, shingles binary")
+    found = tallies.groupBy("bin").applyInArrow(_levels(places - bins), "bin int, levels binary").toArrow()
+    levels = np.zeros((1 << bins, 1 << places - bins), np.uint8)
+    for b, own in zip(found["bin"].to_pylist(), found["levels"].to_pylist()):
+        levels[b] = np.frombuffer(own, np.uint8)
+    return levels.ravel()
 
 
 def _prefixes(width: int, percent: int, common, bins: int):
     """Sends each group's prefix shingles to bins by shingle, and its members to the group's bin."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, rank = common.value
+        levels = common.value
+        first_bits = np.uint64(65 - len(levels).bit_length())
         seen: set[int] = set()
         shingles: list[np.ndarray] = []
         groups: list[int] = []
@@ -198,12 +199,8 @@ def _prefixes(width: int, percent: int, common, bins: int):
                 if not n or (one := _set_id(every)) in seen:
                     continue
                 seen.add(one)
-                at = np.minimum(np.searchsorted(known, every), max(0, len(known) - 1))
-                often = known[at] == every if len(known) else np.zeros(n, bool)
-                first = every[~often][: _prefix_size(n, percent)]
-                if len(first) < _prefix_size(n, percent):
-                    last = every[often][np.argsort(rank[at[often]], kind="stable")]
-                    first = np.concatenate([first, last[: _prefix_size(n, percent) - len(first)]])
+                # Sorted by level, then by hash.
+                first = every[np.argsort(levels[every >> first_bits], kind="stable")[: _prefix_size(n, percent)]]
                 group = _set_id(np.append(np.sort(first), np.uint64(n)))
                 members.append(one)
                 parities.append(_parity(every))
@@ -232,11 +229,21 @@ def _meet(percent: int):
 
     def run(packed: pa.Table) -> pa.Table:
         shingles, groups, sizes, members, bits = [], [], [], [], {}
-        for row in packed.to_pylist():
+        rows = packed.to_pylist()
+        # Copies of a document may come from many tasks; their group counts once.
+        every = np.frombuffer(b"".join(row["groups"] for row in rows), np.int64)
+        fresh = np.zeros(len(every), bool)
+        fresh[np.unique(every, return_index=True)[1]] = True
+        at = 0
+        for row in rows:
             values = np.frombuffer(row["shingles"], np.uint64)
             own = np.frombuffer(row["owners"], np.uint16 if len(row["owners"]) == 2 * len(values) else np.uint32)
-            shingles.append(values)
-            groups.append(np.frombuffer(row["groups"], np.int64)[own])
+            group = np.frombuffer(row["groups"], np.int64)
+            kept = fresh[at : at + len(group)][own]
+            at += len(group)
+            own = own[kept]
+            shingles.append(values[kept])
+            groups.append(group[own])
             sizes.append(np.frombuffer(row["sizes"], np.uint32)[own])
             members.append(np.frombuffer(row["members"], np.int64).reshape(3, -1))
             ends = np.cumsum([_parity_words(n) for n in members[-1][1].tolist()], dtype=np.int64)
@@ -389,7 +396,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     spark, documents = documents.sparkSession, documents.select("doc_id", "text")
     sized = stored(documents.mapInArrow(_sizes(width), "doc_id long, n_shingles long, set long"), "shingle-sets")
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
-    common = spark.sparkContext.broadcast(_common_shingles(documents, width, total // _BIN + 8))
+    common = spark.sparkContext.broadcast(_common_shingles(documents, width, total))
     bins = _prefix_size(total, percent) // _BIN + 8
 
     packed = documents.select("text").mapInArrow(_prefixes(width, percent, common, bins), "bin int, shingles binary, owners binary, groups binary, sizes binary, members binary, parities binary")

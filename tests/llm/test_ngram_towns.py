@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fareline.llm import ngram_join
@@ -47,3 +48,20 @@ def test_links_put_out_do_not_grow_with_the_square():
     for copies in (200, 400, 800):
         sets = [next(ngram_join._shingle_sets([t.encode()], 5)) for t in noisy_copies(5, copies)]
         assert len(ngram_join._spanning_links(sets, np.zeros(copies), 75)) < copies
+
+
+def test_copies_in_many_tasks_crowd_no_shingle(spark, monkeypatch):
+    met = {}
+    stored = ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", lambda df, name: met.setdefault(name, stored(df, name)))
+    texts = [noisy_copies(seed, 1)[0] for seed in range(20)] * 12
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(12, "doc_id"))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == [*range(20)] * 12
+    assert met["prefix-meetings"].where("kind <> 'member'").count() == 0
+
+
+def test_counting_sends_four_bytes_a_shingle():
+    texts = noisy_copies(6, 50)
+    batch = pa.record_batch([pa.array(texts)], ["text"])
+    sent = [x for out in ngram_join._tallies(5, 3)(iter([batch])) for x in out["shingles"].to_pylist()]
+    assert sum(map(len, sent)) == 4 * sum(len(shingles(t)) for t in texts)
