@@ -93,3 +93,19 @@ def test_ledger_keeps_ranges_however_batches_come(spark, scratch):
     ranges = own.handled(spark, 6).collect()
     assert {(r.topic, r.partition, o) for r in ranges for o in range(r.first, r.last + 1)} == seen
     assert all(a.last + 1 < b.first for a in ranges for b in ranges if a[:2] == b[:2] and a.first < b.first)
+
+
+def test_small_triggers_follow_at_once_and_run_few_jobs(spark, scratch, monkeypatch):
+    # Made-up requests, the last one a copy of the first.
+    request = '{"confort": "medium", "prix_base_per_km": 2, "properties-client": {"logitude": 2.3, "latitude": 48.8}, "properties-driver": {"logitude": 2.4, "latitude": 48.9}}'
+    made = spark.range(1, 25).selectExpr("id % 24 AS offset").selectExpr(
+        "cast(null AS binary) AS key", f"encode('{request}', 'UTF-8') AS value", "'source' AS topic", "0 AS partition", "offset",
+        "timestamp '2025-03-03 08:00:00' AS timestamp", "0 AS timestampType")
+    made.union(made.where("offset = 0")).coalesce(1).write.parquet(f"{scratch}/ride_requests.parquet")
+    queries, wait = [], runner.run_until_idle
+    monkeypatch.setattr(runner, "run_until_idle", lambda query, **how: (queries.append(query), wait(query, **how)))
+    priced = jobs.pricing_stream_rate_limited(spark, scratch, max_records=5)
+    assert sorted(r.offset for r in priced.collect()) == list(range(24))
+    triggers = [p for p in queries[-1].recentProgress if p["numInputRows"]]
+    assert len(triggers) == 5 and max(p["numInputRows"] for p in triggers) <= 5
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(queries[-1].runId))) <= 8 * len(triggers)
