@@ -1,6 +1,7 @@
 """Runs that continue from the last one, capped triggers and the message ledger."""
 
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from fareline.operators import revenue
 from fareline.plans import jobs
 from fareline.sinks import ledger
 from fareline.streaming import runner
-from fareline.streaming.delivery import DeliverySinks, start_delivery
+from fareline.streaming.delivery import DeliverySinks, deliver, start_delivery
 from fareline.streaming.feed import feed_topic, start_feed
 
 
@@ -109,3 +110,9 @@ def test_small_triggers_follow_at_once_and_run_few_jobs(spark, scratch, monkeypa
     triggers = [p for p in queries[-1].recentProgress if p["numInputRows"]]
     assert len(triggers) == 5 and max(p["numInputRows"] for p in triggers) <= 5
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(queries[-1].runId))) <= 8 * len(triggers)
+
+
+def test_sinks_of_a_batch_are_written_at_the_same_time(spark):
+    together = threading.Barrier(2, timeout=30)
+    rides = spark.createDataFrame([], "agent_timestamp timestamp")
+    deliver(rides, rides, DeliverySinks(extra={name: lambda rows, batch_id: together.wait() for name in "ab"}), 0)
