@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from fareline.llm import ngram_join
 from fareline.llm.ngram_join import near_duplicates
 
@@ -65,3 +66,13 @@ def test_counting_sends_four_bytes_a_shingle():
     batch = pa.record_batch([pa.array(texts)], ["text"])
     sent = [x for out in ngram_join._tallies(5, 3)(iter([batch])) for x in out["shingles"].to_pylist()]
     assert sum(map(len, sent)) == 4 * sum(len(shingles(t)) for t in texts)
+
+
+def test_removing_near_duplicates_crowds_no_shingle_with_copies(spark, monkeypatch):
+    met = {}
+    stored = ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", lambda df, name: met.setdefault(name, stored(df, name)))
+    texts = [noisy_copies(seed, 1)[0] for seed in range(10)] * 12
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(12, "doc_id")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == list(range(10))
+    assert met["prefix-meetings"].where("kind <> 'member'").count() == 0
