@@ -16,7 +16,7 @@ from fareline.llm.language_id import default_pieces, identify, train
 from fareline.llm.line_spread import remove_boilerplate
 from fareline.llm.ngram_join import near_duplicates
 from fareline.llm.source_mix import mix_sources
-from fareline.llm.tables import stored, table
+from fareline.llm.tables import FILTER_WORDS, id_filter, stored, table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,11 +39,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     # Ids may repeat or be null, so rows are told apart by id and text.
     keyed = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row"))
-    groups = near_duplicates(keyed.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id").distinct()
-    ids = keyed.select("document.doc_id", "row").distinct()
+    groups = near_duplicates(keyed.select(F.col("row").alias("doc_id"), "document.text")).groupBy(F.col("doc_id").alias("row"), "component_id").agg(F.count("*").alias("times"))
+    members = stored(groups.join(keyed.select("document.doc_id", "row").distinct(), "row"), "duplicate-groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
-    kept = groups.join(ids, "row").groupBy("component_id").agg(first).select("first.row")
-    return keyed.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
+    kept = members.groupBy("component_id").agg(first).select("first.row", F.lit(True).alias("kept"))
+    doubtful = stored(members.join(kept, "row", "left").where("kept is null or times > 1").select("row", "kept"), "repeated-documents")
+
+    # Most documents resemble no other.  A filter of fixed size lets them pass, so that only the others are dealt out anew.
+    marked = F.expr(f"pmod(shiftright(row, 6), {FILTER_WORDS}) = word and shiftright(bits, cast(row & 63 as int)) & 1 = 1")
+    marks = F.broadcast(id_filter(doubtful, "row"))
+    once = keyed.join(marks, marked, "left_semi").dropDuplicates(["row"]).join(doubtful.where("kept is null"), "row", "left_anti")
+    return keyed.join(marks, marked, "left_anti").unionByName(once.select("document", "row")).select("document.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

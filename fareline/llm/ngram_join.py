@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm import text_arrays
 from fareline.llm.components import connected_components
-from fareline.llm.tables import stored, table
+from fareline.llm.tables import FILTER_WORDS, id_filter, stored, table
 
 #: Shingles that a task gathers before it sends them on.
 _STRETCH = 1 << 21
@@ -51,12 +51,12 @@ _BIN = 1 << 21
 _FEW = 8
 #: Bytes of each shingle's hash that two sets are compared on.
 _COMPARED = 6
+#: Bytes of each shingle's hash by which groups meet in a bin; a chance meeting costs time, never a link.
+_MET_BY = 5
 #: Shingles of all sets in one part of a town.
 _PART = 1 << 22
 #: Places for parity bits, for each shingle of a town's sets.
 _PLACES = 4
-#: 64-bit words of the filter on sets that may be needed (a fixed 4 MB).
-_FILTER_WORDS = 1 << 19
 
 
 def _shingle_sets(texts: list[bytes | None], width: int) -> Iterator[np.ndarray]:
@@ -92,6 +92,26 @@ def _prefix_size(n: int, percent: float) -> int:
     return n - int(np.ceil(percent * n / 100 - 1e-9)) + 1
 
 
+def _packed(hashes: np.ndarray, size: int) -> bytes:
+    """The lower ``size`` bytes of each hash."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
+
+
+def _unpacked(hashes: bytes, size: int = _COMPARED) -> np.ndarray:
+    out = np.zeros((len(hashes) // size, 8), np.uint8)
+    out[:, :size] = np.frombuffer(hashes, np.uint8).reshape(-1, size)
+    return out.view(np.uint64).ravel()
+
+
+def _short(numbers: np.ndarray) -> bytes:
+    """Numbers in 2 bytes each if all fit, else in 4."""
+    return numbers.astype(np.uint16 if numbers.max(initial=0) < 65536 else np.uint32).tobytes()
+
+
+def _long(numbers: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(numbers, np.uint16 if len(numbers) == 2 * n else np.uint32).astype(np.uint32)
+
+
 def _sizes(width: int):
     """Per document the size and id of its set."""
 
@@ -104,7 +124,11 @@ def _sizes(width: int):
 
 
 def _tallies(width: int, bins: int):
-    """Sends the shingles of a task's sets to ``2 ** bins`` bins by their first bits, as the 32 bits that follow."""
+    """Sends the shingles of a task's sets to ``2 ** bins`` bins by their first bits, as the 24 bits that follow.
+
+    Sorted numbers lie close together, so their distances are sent, byte by byte: the
+    upper bytes are zeros, which take no room in a compressed shuffle.
+    """
     edges = np.arange(1, 1 << bins, dtype=np.uint64) << np.uint64(64 - bins)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,8 +138,8 @@ def _tallies(width: int, bins: int):
         def packed() -> pa.RecordBatch:
             shingles = np.sort(np.concatenate([*held, np.zeros(0, np.uint64)]))
             held.clear()
-            parts = np.split((shingles >> np.uint64(32 - bins)).astype(np.uint32), np.searchsorted(shingles, edges))
-            rows = [(b, x.tobytes()) for b, x in enumerate(parts) if len(x)]
+            parts = np.split((shingles >> np.uint64(40 - bins)).astype(np.uint32) & np.uint32(0xFFFFFF), np.searchsorted(shingles, edges))
+            rows = [(b, np.diff(x, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()) for b, x in enumerate(parts) if len(x)]
             return pa.record_batch([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["bin", "shingles"])
 
         for _, texts in text_arrays.pieces(batches):
@@ -134,12 +158,13 @@ def _levels(places: int):
     """How common the shingles of one bin are, by the first ``places`` of their bits: 0 if they can't crowd a place."""
 
     def run(key: tuple, packed: pa.Table) -> pa.Table:
-        shingles = np.sort(np.frombuffer(b"".join(packed["shingles"].to_pylist()), np.uint32))
+        distances = (np.frombuffer(x, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel() for x in packed["shingles"].to_pylist())
+        shingles = np.sort(np.concatenate([np.cumsum(x, dtype=np.uint32) for x in distances]))
         starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
         times = np.diff(np.append(starts, len(shingles)))
         many = times > _FEW
         levels = np.zeros(1 << places, np.uint8)
-        at = shingles[starts[many]].astype(np.int64) >> (32 - places)
+        at = shingles[starts[many]].astype(np.int64) >> (24 - places)
         np.maximum.at(levels, at, np.minimum(255, 8 * np.log2(times[many])).astype(np.uint8))
         return pa.table({"bin": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([levels.tobytes()], pa.binary())})
 
@@ -187,7 +212,7 @@ def _prefixes(width: int, percent: int, common, bins: int):
                 own, index = np.unique(owner[part], return_inverse=True)
                 here = home == b
                 if len(part) or here.any():
-                    rows.append((b, every[part].tobytes(), index.astype(np.uint16 if len(own) < 65536 else np.uint32).tobytes(), group[own].tobytes(), size[own].astype(np.uint32).tobytes(), np.stack([group[here], size[here], member[here]]).tobytes(), b"".join(parities[i].tobytes() for i in np.flatnonzero(here))))
+                    rows.append((b, _packed(every[part] >> np.uint64(64 - 8 * _MET_BY), _MET_BY), _short(index), group[own].tobytes(), _short(size[own]), np.stack([group[here], size[here], member[here]]).tobytes(), b"".join(parities[i].tobytes() for i in np.flatnonzero(here))))
             columns = [pa.array(x, pa.int32() if not i else pa.binary()) for i, x in enumerate(zip(*rows))]
             for kept in (shingles, groups, sizes, members, parities):
                 kept.clear()
@@ -236,15 +261,15 @@ def _meet(percent: int):
         fresh[np.unique(every, return_index=True)[1]] = True
         at = 0
         for row in rows:
-            values = np.frombuffer(row["shingles"], np.uint64)
-            own = np.frombuffer(row["owners"], np.uint16 if len(row["owners"]) == 2 * len(values) else np.uint32)
+            values = _unpacked(row["shingles"], _MET_BY)
+            own = _long(row["owners"], len(values))
             group = np.frombuffer(row["groups"], np.int64)
             kept = fresh[at : at + len(group)][own]
             at += len(group)
             own = own[kept]
             shingles.append(values[kept])
             groups.append(group[own])
-            sizes.append(np.frombuffer(row["sizes"], np.uint32)[own])
+            sizes.append(_long(row["sizes"], len(group))[own])
             members.append(np.frombuffer(row["members"], np.int64).reshape(3, -1))
             ends = np.cumsum([_parity_words(n) for n in members[-1][1].tolist()], dtype=np.int64)
             bits |= zip(members[-1][2].tolist(), np.split(np.frombuffer(row["parities"], np.int64), ends[:-1]))
@@ -266,7 +291,7 @@ def _meet(percent: int):
         many = np.repeat(counts > _FEW, counts)
         return pa.concat_tables([
             _met("pair", *pair),
-            _met("crowd", shingle[many].view(np.int64), size[many], group[many], size[many]),
+            _met("crowd", shingle[many].view(np.int64) + (rows[0]["bin"] << 8 * _MET_BY), size[many], group[many], size[many]),
             _met("member", member[0], member[1], member[2], member[1], [bits[one] for one in member[2].tolist()])])
 
     return run
@@ -277,8 +302,8 @@ def _needed_sets(documents: DataFrame, needed: DataFrame, width: int) -> DataFra
 
     A filter of fixed size keeps most other sets out.
     """
-    words = needed.groupBy(F.expr(f"pmod(shiftright(set, 6), {_FILTER_WORDS})").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(set & 63 as int)))").alias("bits")).toArrow()
-    bits = np.zeros(_FILTER_WORDS, np.int64)
+    words = id_filter(needed, "set").toArrow()
+    bits = np.zeros(FILTER_WORDS, np.int64)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
     wanted = documents.sparkSession.sparkContext.broadcast(bits)
 
@@ -287,9 +312,9 @@ def _needed_sets(documents: DataFrame, needed: DataFrame, width: int) -> DataFra
         for _, texts in text_arrays.pieces(batches):
             rows = []
             for every in _shingle_sets(texts, width):
-                if len(every) and (one := _set_id(every)) not in seen and int(filter_[(one >> 6) % _FILTER_WORDS]) >> (one & 63) & 1:
+                if len(every) and (one := _set_id(every)) not in seen and int(filter_[(one >> 6) % FILTER_WORDS]) >> (one & 63) & 1:
                     seen.add(one)
-                    rows.append((one, every.view(np.uint8).reshape(-1, 8)[:, :_COMPARED].tobytes()))
+                    rows.append((one, _packed(every, _COMPARED)))
             yield pa.record_batch([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["set", "shingles"])
 
     return documents.select("text").mapInArrow(run, "set long, shingles binary").groupBy("set").agg(F.first("shingles").alias("shingles"))
@@ -309,12 +334,6 @@ def _possible(pairs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
     return fits.where(odd * (100 + percent) <= F.col("n") * (100 - percent)).select("a", "b").distinct()
 
 
-def _unpacked(shingles: bytes) -> np.ndarray:
-    out = np.zeros((len(shingles) // _COMPARED, 8), np.uint8)
-    out[:, :_COMPARED] = np.frombuffer(shingles, np.uint8).reshape(-1, _COMPARED)
-    return out.view(np.uint64).ravel()
-
-
 def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     """Whether two sets' similarity reaches the threshold."""
     both = np.sort(np.concatenate([x, y]), kind="stable")

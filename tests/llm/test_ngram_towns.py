@@ -76,3 +76,23 @@ def test_removing_near_duplicates_crowds_no_shingle_with_copies(spark, monkeypat
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(12, "doc_id")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == list(range(10))
     assert met["prefix-meetings"].where("kind <> 'member'").count() == 0
+
+
+def test_counted_shingles_take_little_room_when_compressed():
+    texts = [noisy_copies(seed, 1, 500)[0] for seed in range(400)]
+    sent = [x for out in ngram_join._tallies(5, 3)(iter([pa.record_batch([pa.array(texts)], ["text"])])) for x in out["shingles"].to_pylist()]
+    assert sum(len(pa.compress(x, "lz4_raw", asbytes=True)) for x in sent) < 2.1 * sum(len(shingles(t)) for t in texts)
+
+
+def test_groups_meet_by_five_bytes_a_shingle(spark):
+    texts = [noisy_copies(seed, 1, 200)[0] for seed in range(50)]
+    common = spark.sparkContext.broadcast(np.zeros(16, np.uint8))
+    sent = next(ngram_join._prefixes(5, 75, common, 8)(iter([pa.record_batch([pa.array(texts)], ["text"])])))
+    assert sum(map(len, sent["shingles"].to_pylist())) == 5 * sum(ngram_join._prefix_size(len(shingles(t)), 75) for t in texts)
+
+
+def test_documents_unlike_any_other_stay_in_their_task(spark):
+    texts = [noisy_copies(seed, 1)[0] for seed in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (60, texts[7]), (7, texts[7])], "doc_id long, text string").coalesce(1)
+    kept = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert kept == [*(i for i in range(60) if i != 7), 7]
